@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adscope import presets
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
     cond = None
@@ -67,7 +67,7 @@ def complete_labels(df: DataFrame, entity: Sequence[str], label: str, fill: Mapp
               .select(*entity, F.explode(label_array(df, label, max_labels)).alias("_l"))
               .select(*entity, F.col("_l.v").alias(label)))
     marked = df.withColumn("_present", F.lit(True))
-    out = _null_safe_join(grid, marked, entity + [label], "left")
+    out = null_safe_join(grid, marked, entity + [label], "left")
     return _fill(out, fill, "_present").select(*df.columns)
 
 
@@ -81,9 +81,9 @@ def complete_labels_within(df: DataFrame, group: Sequence[str], entity: Sequence
     group, entity = list(group), list(entity)
     labels = df.select(*group, label).distinct()
     entities = df.select(*group, *entity).distinct()
-    grid = _null_safe_join(entities, labels, group, "inner")
+    grid = null_safe_join(entities, labels, group, "inner")
     marked = df.withColumn("_present", F.lit(True))
-    out = _null_safe_join(grid, marked, group + entity + [label], "left")
+    out = null_safe_join(grid, marked, group + entity + [label], "left")
     return _fill(out, fill, "_present").select(*df.columns)
 
 
@@ -101,5 +101,5 @@ def complete_dates(df: DataFrame, entity: Sequence[str], date: str, fill: Mappin
     days = F.sequence(lo, hi, F.expr(f"INTERVAL {int(step_days)} DAYS"))
     grid = df.select(*entity).distinct().select(*entity, F.explode(days).alias(date))
     marked = df.withColumn("_present", F.lit(True))
-    out = _null_safe_join(grid, marked, entity + [date], "left")
+    out = null_safe_join(grid, marked, entity + [date], "left")
     return _fill(out, fill, "_present").select(*df.columns)

@@ -25,8 +25,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def list_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version names under ``root``, oldest first."""
+def list_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[str]:
+    """Committed version names under ``root``, oldest first.
+
+    A version counts once its commit ``marker`` (a path inside the version
+    folder) exists.
+    """
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -34,7 +38,7 @@ def list_versions(spark: SparkSession, root: str) -> list[str]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 names.append(name)
     return sorted(names)
 
@@ -62,11 +66,35 @@ def write_version(df: DataFrame, root: str, refreshed_at: dt.datetime | None = N
     return path
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The newest committed version, or ``None`` when there is none."""
-    versions = list_versions(spark, root)
+def read_latest(spark: SparkSession, root: str, schema=None, marker: str = "_SUCCESS") -> DataFrame | None:
+    """The newest committed version, or ``None`` when there is none.
+
+    With a ``schema`` a missing table reads as an empty table of that schema.
+    """
+    versions = list_versions(spark, root, marker)
     if not versions:
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
     return spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}")
+
+
+def epoch_committed(spark: SparkSession, root: str, epoch: int) -> bool:
+    """True when a version for this streaming epoch has been committed."""
+    prefix = f"{VERSION_PREFIX}{epoch:012d}-"
+    return any(v.startswith(prefix) for v in list_versions(spark, root))
+
+
+def write_epoch_version(df: DataFrame, root: str, epoch: int) -> str:
+    """Write the table state after a streaming epoch as a new version.
+
+    Each attempt writes under its own name, so a retried epoch never touches
+    the files of an earlier attempt; readers see only committed versions.
+    """
+    import uuid
+
+    name = f"{VERSION_PREFIX}{epoch:012d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/{name}"
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    df.withColumn("refreshed_at", F.lit(now).cast("timestamp")).write.mode("errorifexists").parquet(path)
+    return path
