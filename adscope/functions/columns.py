@@ -36,6 +36,16 @@ def to_fraction(c: str | Column) -> Column:
     return F.when(~F.isnan(v), v)
 
 
+def to_exact_share(c: str | Column, scale: int = 18) -> Column:
+    """Text share to an exact decimal; unparseable text and ``NaN`` give null.
+
+    Sums of exact decimals do not depend on the order rows are added in, so
+    a share rounded after summing is the same however the rows are
+    partitioned.
+    """
+    return _col(c).try_cast(f"decimal(38,{scale})")
+
+
 def floor_zero(c: str | Column, eps: float = presets.ZERO_FLOOR) -> Column:
     """Replace an exact zero by a small positive amount; nulls stay null."""
     v = _col(c)
@@ -86,7 +96,12 @@ def keyed_whole_number(lo: int, hi: int, *cols: str | Column) -> Column:
     """A whole number in ``[lo, hi]`` fixed by the given key columns.
 
     Equal keys always give the same number, so repeated delivery of a row or a
-    re-run cannot change results that depend on it.
+    re-run cannot change results that depend on it.  The key columns are
+    written as text with a marker for null, joined by a unit separator, and
+    the first 32 bits of their MD5 digest pick the number; any SQL engine
+    with ``md5`` can reproduce it.
     """
-    h = F.xxhash64(F.to_json(F.struct(*[_col(c) for c in cols]), {"ignoreNullFields": "false"}))
+    parts = [F.coalesce(F.concat(F.lit("v:"), _col(c).cast("string")), F.lit("null")) for c in cols]
+    digest = F.md5(F.concat_ws("\u001f", *parts))
+    h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
     return (F.pmod(h, F.lit(hi - lo + 1)) + F.lit(lo)).cast("double")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adscope import presets
-from adscope.functions.columns import batch_key, day_from_text, floor_zero, to_double, to_fraction
+from adscope.functions.columns import batch_key, day_from_text, floor_zero, to_double, to_exact_share, to_fraction
 from adscope.operators.aggregates import (
     approx_or_exact_median, strict_mean, strict_median, strict_sum,
 )
@@ -140,12 +140,14 @@ def excluded_cell(cols: tuple[str, ...], patterns=presets.AUDIENCE_EXCLUDED) ->
 def demographic_cells(library_ads: DataFrame, since=presets.LIBRARY_SINCE, outer: bool = False) -> DataFrame:
     """One row per dated ad and demographic cell (id, page_name, gender, age, pct).
 
-    With ``outer`` an ad without any cell keeps one row of nulls.
+    ``pct`` is an exact decimal so that per-ad sums, which are rounded to two
+    decimals afterwards, do not depend on summation order.  With ``outer`` an
+    ad without any cell keeps one row of nulls.
     """
     archive = dated_archive(library_ads, keep=("page_name", "demographic_distribution"), since=since)
     gen = F.inline_outer if outer else F.inline
     return (archive.select("id", "page_name", gen("demographic_distribution"))
-            .select("id", "page_name", "gender", "age", to_fraction("percentage").alias("pct")))
+            .select("id", "page_name", "gender", "age", to_exact_share("percentage").alias("pct")))
 
 
 def region_cells(library_ads: DataFrame, since=presets.LIBRARY_SINCE) -> DataFrame:

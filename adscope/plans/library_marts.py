@@ -194,7 +194,7 @@ def build_audience_by_gender(library_ads: DataFrame) -> DataFrame:
              .where(~excluded_cell(("gender", "age")) & F.col("gender").isNotNull()))
     sums = cells.groupBy("page_name", "id", "gender").agg(strict_sum("pct").alias("pct"))
     per_id = (complete_labels_within(sums, ["page_name"], ["id"], "gender", {"pct": 0.0})
-              .withColumn("percentage", F.bround(F.col("pct") * 100, 2)))
+              .withColumn("percentage", F.bround(F.col("pct") * 100, 2).cast("double")))
     batches = assign_batches(measured_ads(library_ads))
     return _per_batch_share(per_id, batches, "gender", _descriptors(library_ads))
 
@@ -212,7 +212,7 @@ def build_audience_by_age(library_ads: DataFrame) -> DataFrame:
     # label goes away.
     per_id = complete_labels_within(sums, ["page_name"], ["id"], "age", {"pct": 0.0})
     per_id = (per_id.where(F.col("age").isNotNull())
-              .withColumn("percentage", F.bround(F.col("pct") * 100, 2)))
+              .withColumn("percentage", F.bround(F.col("pct") * 100, 2).cast("double")))
     batches = assign_batches(measured_ads(library_ads))
     return _per_batch_share(per_id, batches, "age", _descriptors(library_ads))
 

@@ -14,10 +14,10 @@ WITH rows AS (
            TRY_CAST(struct_extract(impressions, 'upper_bound') AS DOUBLE) AS impressions_upper,
            TRY_CAST(struct_extract(potential_reach, 'lower_bound') AS DOUBLE) AS reach_lower,
            TRY_CAST(struct_extract(potential_reach, 'upper_bound') AS DOUBLE) AS reach_upper,
-           coalesce(list_bool_or(list_transform(demographic_distribution, x ->
+           coalesce(list_bool_or(list_transform(demographic_distribution, lambda x:
                coalesce(NOT (TRY_CAST(x.percentage AS DOUBLE) BETWEEN 0 AND 1)
                         OR isnan(TRY_CAST(x.percentage AS DOUBLE)), true))), false) AS bad_demo,
-           coalesce(list_bool_or(list_transform(region_distribution, x ->
+           coalesce(list_bool_or(list_transform(region_distribution, lambda x:
                coalesce(NOT (TRY_CAST(x.percentage AS DOUBLE) BETWEEN 0 AND 1)
                         OR isnan(TRY_CAST(x.percentage AS DOUBLE)), true))), false) AS bad_region
     FROM rows
