@@ -96,8 +96,11 @@ def complete_dates(df: DataFrame, entity: Sequence[str], date: str, fill: Mappin
     entity is generated on the executors.
     """
     entity = list(entity)
-    lo = F.lit(start) if start is not None else df.select(F.min(date)).scalar()
-    hi = F.lit(end) if end is not None else df.select(F.max(date)).scalar()
+    if start is None or end is None:
+        # One scalar subquery gives both limits.
+        span = df.select(F.struct(F.min(date).alias("lo"), F.max(date).alias("hi"))).scalar()
+    lo = F.lit(start) if start is not None else span["lo"]
+    hi = F.lit(end) if end is not None else span["hi"]
     days = F.sequence(lo, hi, F.expr(f"INTERVAL {int(step_days)} DAYS"))
     grid = df.select(*entity).distinct().select(*entity, F.explode(days).alias(date))
     marked = df.withColumn("_present", F.lit(True))

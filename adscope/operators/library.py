@@ -1,27 +1,36 @@
-"""Ad-library transforms: archive, measured ads, unique-ad batches.
+"""Ad-library transforms: archive, measured ads, unique-ad batches, audience cells.
 
 A *unique ad* (batch) is the set of ad ids that share body text, link title,
 page name and page id.  Platforms report spend and impressions as ranges, so
 a batch's figures are the median of its ids' bounds times its number of ids.
 
+Every result starts from the *archive*: the latest pull of each ad id.  It
+is built once per result table by :func:`ad_archive`, with all the columns
+that table needs, and every later step (dated ads, measured ads, batches,
+audience cells) is derived from that one DataFrame.  Spark then shuffles the
+pulls once and reuses that exchange for every branch of the plan, instead of
+re-reading and re-shuffling the largest table per branch.
+
 Per-row work (date parsing, bound parsing, the batch key) is done before the
 archive's shuffle, so the shuffle carries doubles and a 64-character key
-instead of ad texts of up to ten thousand characters.
+instead of ad texts of up to ten thousand characters, unless a table asks
+for the texts themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adscope import presets
 from adscope.functions.columns import batch_key, day_from_text, floor_zero, to_double, to_exact_share, to_fraction
-from adscope.operators.aggregates import (
-    approx_or_exact_median, strict_mean, strict_median, strict_sum,
-)
+from adscope.operators.aggregates import approx_or_exact_median, strict_median, strict_sum
 from adscope.operators.dedupe import latest_per_key
 
 BATCH_KEYS = ("ad_creative_body", "ad_creative_link_title", "page_name", "page_id")
+DESCRIPTOR_COLUMNS = ("page_id", "ad_creative_body", "ad_creative_link_title")
 MEASURES = ("spend_lower", "spend_upper", "spend_mid",
             "impressions_lower", "impressions_upper", "impressions_mid", "reach_lower")
 RANGE_OUTPUTS = {
@@ -31,7 +40,7 @@ RANGE_OUTPUTS = {
 }
 
 
-def library_archive(library_ads: DataFrame, *derived, keep: tuple[str, ...] = ()) -> DataFrame:
+def library_archive(library_ads: DataFrame, *derived: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Latest pull of every ad id, with only the columns asked for.
 
     ``derived`` are named column expressions computed on each pulled row
@@ -41,58 +50,68 @@ def library_archive(library_ads: DataFrame, *derived, keep: tuple[str, ...] = ()
     return latest_per_key(library_ads.select(*cols), ["id"], ["pulled_at"])
 
 
-def start_day() -> F.Column:
-    return day_from_text("ad_delivery_start_time").alias("start_day")
+def ad_archive(library_ads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The archive with parsed start day, bounds and batch key, plus ``keep`` columns.
 
-
-def dated_archive(library_ads: DataFrame, *derived, keep: tuple[str, ...] = (),
-                  since=presets.LIBRARY_SINCE) -> DataFrame:
-    """Archive rows whose start day is on or after ``since``."""
-    return (library_archive(library_ads, start_day(), *derived, keep=keep)
-            .where(F.col("start_day") >= F.lit(since)))
-
-
-def measured_ads(library_ads: DataFrame, since=presets.LIBRARY_SINCE, keep_text: bool = False) -> DataFrame:
-    """Dated archive rows with numeric bounds and their batch key.
-
-    Spend and impression lower bounds of exactly 0 become 0.01; rows without
-    both impression bounds are dropped.  Columns: id, page_name, page_id,
-    start_day, batch_id, the seven measures, and with ``keep_text`` the ad
-    body and link title.
+    Columns: id, pulled_at, page_name, page_id, the ``keep`` columns,
+    start_day, batch_id, spend_lower, spend_upper, impressions_lower,
+    impressions_upper, reach_lower.
     """
-    keep = ("page_name", "page_id") + (("ad_creative_body", "ad_creative_link_title") if keep_text else ())
-    archive = dated_archive(
+    keep = [c for c in keep if c not in ("page_name", "page_id")]
+    return library_archive(
         library_ads,
+        day_from_text("ad_delivery_start_time").alias("start_day"),
         batch_key(*BATCH_KEYS).alias("batch_id"),
         to_double(F.col("spend.lower_bound")).alias("spend_lower"),
         to_double(F.col("spend.upper_bound")).alias("spend_upper"),
         to_double(F.col("impressions.lower_bound")).alias("impressions_lower"),
         to_double(F.col("impressions.upper_bound")).alias("impressions_upper"),
         to_double(F.col("potential_reach.lower_bound")).alias("reach_lower"),
-        keep=keep, since=since)
-    measured = (archive
-                .where(F.col("impressions_lower").isNotNull() & F.col("impressions_upper").isNotNull())
-                .withColumn("spend_lower", floor_zero("spend_lower"))
-                .withColumn("impressions_lower", floor_zero("impressions_lower")))
-    return (measured
+        keep=["page_name", "page_id", *keep])
+
+
+def dated(archive: DataFrame, since=presets.LIBRARY_SINCE) -> DataFrame:
+    """Archive rows whose start day is on or after ``since``."""
+    return archive.where(F.col("start_day") >= F.lit(since))
+
+
+def measured(archive: DataFrame, since=presets.LIBRARY_SINCE) -> DataFrame:
+    """Dated archive rows with both impression bounds, zero lower bounds floored, and midpoints.
+
+    Spend and impression lower bounds of exactly 0 become 0.01.
+    """
+    return (dated(archive, since)
+            .where(F.col("impressions_lower").isNotNull() & F.col("impressions_upper").isNotNull())
+            .withColumn("spend_lower", floor_zero("spend_lower"))
+            .withColumn("impressions_lower", floor_zero("impressions_lower"))
             .withColumn("spend_mid", (F.col("spend_lower") + F.col("spend_upper")) / 2)
-            .withColumn("impressions_mid", (F.col("impressions_lower") + F.col("impressions_upper")) / 2)
-            .drop("pulled_at"))
+            .withColumn("impressions_mid", (F.col("impressions_lower") + F.col("impressions_upper")) / 2))
 
 
-def batch_sizes(measured: DataFrame) -> DataFrame:
+def measured_ads(library_ads: DataFrame, since=presets.LIBRARY_SINCE, keep_text: bool = False) -> DataFrame:
+    """Measured ads straight from the pulls (builds its own archive)."""
+    keep = ("ad_creative_body", "ad_creative_link_title") if keep_text else ()
+    return measured(ad_archive(library_ads, keep), since)
+
+
+def batch_sizes(measured_rows: DataFrame) -> DataFrame:
     """Number of ids per batch (partially aggregated before the shuffle)."""
-    return measured.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_size"))
+    return measured_rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_size"))
+
 
+def assign_batches(measured_rows: DataFrame) -> DataFrame:
+    """One row per measured id with its batch key and batch size.
 
-def assign_batches(measured: DataFrame) -> DataFrame:
-    """One row per measured id with its batch key and batch size."""
-    return (measured.select("id", "batch_id")
-            .join(batch_sizes(measured), "batch_id", "inner")
+    The sizes are joined back on the batch key; a batch holding a large share
+    of all ids is a skewed join key, which adaptive execution splits (or the
+    small size table is broadcast once its measured size allows).
+    """
+    return (measured_rows.select("id", "batch_id")
+            .join(batch_sizes(measured_rows), "batch_id", "inner")
             .select("id", "batch_id", F.col("batch_size").cast("bigint")))
 
 
-def batch_medians(measured: DataFrame, approx: bool = False,
+def batch_medians(measured_rows: DataFrame, approx: bool = False,
                   min_size: int = presets.APPROX_MEDIAN_MIN_BATCH,
                   accuracy: int = presets.APPROX_MEDIAN_ACCURACY) -> DataFrame:
     """Per batch: its id count, first start day and the median of each measure.
@@ -100,9 +119,9 @@ def batch_medians(measured: DataFrame, approx: bool = False,
     A null measure in any id makes that batch median null.  With ``approx``
     batches of ``min_size`` ids or more use an approximate median.
     """
-    src = measured
+    src = measured_rows
     if approx:
-        src = measured.join(batch_sizes(measured), "batch_id", "inner")
+        src = measured_rows.join(batch_sizes(measured_rows), "batch_id", "inner")
     aggs = [F.count(F.lit(1)).alias("n_ids"), F.min("start_day").alias("first_day")]
     for m in MEASURES:
         med = (approx_or_exact_median(m, "batch_size", min_size, accuracy) if approx
@@ -111,25 +130,28 @@ def batch_medians(measured: DataFrame, approx: bool = False,
     return src.groupBy("page_name", "batch_id").agg(*aggs)
 
 
-def weighted_totals(per_batch: DataFrame, by: tuple[str, ...] = ("page_name",)) -> DataFrame:
+def weighted_totals(per_batch: DataFrame, by: Sequence[str] = ("page_name",)) -> DataFrame:
     """Sum of batch median × id count per group; ``n`` counts batches."""
     aggs = [F.count(F.lit(1)).cast("bigint").alias("n")]
     for m in MEASURES:
         aggs.append(strict_sum(F.col(m) * F.col("n_ids")).alias(RANGE_OUTPUTS[m]))
-    out = per_batch.groupBy(*by).agg(*aggs).withColumnRenamed("page_name", "advertiser_name")
-    return out
+    return per_batch.groupBy(*by).agg(*aggs).withColumnRenamed("page_name", "advertiser_name")
 
 
-def batch_descriptors(measured_with_text: DataFrame) -> DataFrame:
-    """One row per batch: its four key values and id count."""
-    return (measured_with_text
-            .groupBy("batch_id", "page_name", "page_id", "ad_creative_body", "ad_creative_link_title")
-            .agg(F.count(F.lit(1)).alias("n_ids"),
-                 strict_median("reach_lower").alias("potential_reach_min")))
+def batch_descriptors(measured_rows: DataFrame) -> DataFrame:
+    """One row per batch: its key, page name and the three other key texts.
+
+    All ids of a batch share these values, so any row will do; the pick is
+    aggregated map-side, so a batch with many ids is reduced before the
+    shuffle.
+    """
+    return (measured_rows.groupBy("batch_id")
+            .agg(F.first("page_name").alias("page_name"),
+                 *[F.first(c).alias(c) for c in DESCRIPTOR_COLUMNS]))
 
 
-def excluded_cell(cols: tuple[str, ...], patterns=presets.AUDIENCE_EXCLUDED) -> F.Column:
-    """True when any of the columns contains one of the excluded texts."""
+def excluded_cell(cols: Sequence[str], patterns=presets.AUDIENCE_EXCLUDED) -> Column:
+    """True when any of the columns contains one of the excluded texts (null never does)."""
     cond = F.lit(False)
     for c in cols:
         for p in patterns:
@@ -137,28 +159,23 @@ def excluded_cell(cols: tuple[str, ...], patterns=presets.AUDIENCE_EXCLUDED) ->
     return cond
 
 
-def demographic_cells(library_ads: DataFrame, since=presets.LIBRARY_SINCE, outer: bool = False) -> DataFrame:
+def demographic_cells(archive: DataFrame, since=presets.LIBRARY_SINCE, outer: bool = False) -> DataFrame:
     """One row per dated ad and demographic cell (id, page_name, gender, age, pct).
 
-    ``pct`` is an exact decimal so that per-ad sums, which are rounded to two
-    decimals afterwards, do not depend on summation order.  With ``outer`` an
-    ad without any cell keeps one row of nulls.
+    ``archive`` must keep ``demographic_distribution``.  ``pct`` is an exact
+    decimal so that per-ad sums, which are rounded to two decimals
+    afterwards, do not depend on summation order.  With ``outer`` an ad
+    without any cell keeps one row of nulls.
     """
-    archive = dated_archive(library_ads, keep=("page_name", "demographic_distribution"), since=since)
     gen = F.inline_outer if outer else F.inline
-    return (archive.select("id", "page_name", gen("demographic_distribution"))
+    return (dated(archive, since).select("id", "page_name", gen("demographic_distribution"))
             .select("id", "page_name", "gender", "age", to_exact_share("percentage").alias("pct")))
 
 
-def region_cells(library_ads: DataFrame, since=presets.LIBRARY_SINCE) -> DataFrame:
-    """One row per dated ad and region cell (id, page_name, region, pct)."""
-    archive = dated_archive(library_ads, keep=("page_name", "region_distribution"), since=since)
-    return (archive.select("id", "page_name", F.inline("region_distribution"))
-            .select("id", "page_name", "region", to_fraction("percentage").alias("pct")))
-
+def region_cells(archive: DataFrame, since=presets.LIBRARY_SINCE) -> DataFrame:
+    """One row per dated ad and region cell (id, page_name, region, pct).
 
-__all__ = [
-    "BATCH_KEYS", "MEASURES", "library_archive", "dated_archive", "measured_ads", "assign_batches",
-    "batch_sizes", "batch_medians", "weighted_totals", "batch_descriptors", "demographic_cells",
-    "region_cells", "excluded_cell", "strict_mean",
-]
+    ``archive`` must keep ``region_distribution``.
+    """
+    return (dated(archive, since).select("id", "page_name", F.inline("region_distribution"))
+            .select("id", "page_name", "region", to_fraction("percentage").alias("pct")))

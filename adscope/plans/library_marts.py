@@ -11,13 +11,17 @@ from adscope.operators.aggregates import strict_mean, strict_median, strict_sum
 from adscope.operators.completion import complete_dates, complete_labels, complete_labels_within
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.library import (
-    RANGE_OUTPUTS, assign_batches, batch_descriptors, batch_medians, demographic_cells,
-    excluded_cell, measured_ads, region_cells, weighted_totals,
+    DESCRIPTOR_COLUMNS, ad_archive, assign_batches, batch_descriptors, batch_medians, demographic_cells,
+    excluded_cell, measured, region_cells, weighted_totals,
 )
 from adscope.operators.ranking import global_rank
+from adscope.operators.staging import cut_lineage
 from adscope.operators.windows import running_totals
 from adscope.sources.tables import LIBRARY_ADS, REGIONS, read_dimension, read_table
 
+# Batch key texts carried through the archive when a table shows them.
+TEXT_KEYS = ("ad_creative_body", "ad_creative_link_title")
+
 RANGE_COLUMNS = ["spend_range_min", "spend_range_mid", "spend_range_max",
                  "impressions_range_min", "impressions_range_mid", "impressions_range_max",
                  "potential_reach_min"]
@@ -112,7 +116,7 @@ def merge_ad_archive(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- unique ads
 
 def build_unique_ad_batches(library_ads: DataFrame) -> DataFrame:
-    return assign_batches(measured_ads(library_ads))
+    return assign_batches(measured(ad_archive(library_ads)))
 
 
 def unique_ad_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +125,7 @@ def unique_ad_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_unique_ad_totals(library_ads: DataFrame, approx: bool = False) -> DataFrame:
-    per_batch = batch_medians(measured_ads(library_ads), approx=approx)
+    per_batch = batch_medians(measured(ad_archive(library_ads)), approx=approx)
     return weighted_totals(per_batch).select("advertiser_name", "n", *RANGE_COLUMNS)
 
 
@@ -136,9 +140,12 @@ def unique_ad_totals_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_unique_ad_timeline(library_ads: DataFrame) -> DataFrame:
-    per_batch = batch_medians(measured_ads(library_ads))
+    per_batch = batch_medians(measured(ad_archive(library_ads)))
     daily = (weighted_totals(per_batch, by=("page_name", "first_day"))
              .withColumnRenamed("first_day", "date_range_start"))
+    # The gap fill reads the daily table three times (advertisers, span, rows);
+    # the cut keeps the pulls to one read.
+    daily = cut_lineage(daily)
     fill = {"n": 0, **{c: 0.0 for c in RANGE_COLUMNS if c != "potential_reach_min"}}
     out = complete_dates(daily, ["advertiser_name"], "date_range_start", fill)
     return out.select("advertiser_name", "date_range_start", "n", *RANGE_COLUMNS)
@@ -159,9 +166,11 @@ def cumulative_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_reach_by_unique_ad(library_ads: DataFrame) -> DataFrame:
-    return (batch_descriptors(measured_ads(library_ads, keep_text=True))
-            .select(F.col("page_name").alias("advertiser_name"), "page_id", "ad_creative_body",
-                    "ad_creative_link_title", "potential_reach_min", F.col("n_ids").cast("bigint")))
+    rows = measured(ad_archive(library_ads, keep=TEXT_KEYS))
+    per_batch = rows.groupBy("batch_id").agg(
+        F.first("page_name").alias("advertiser_name"), *[F.first(c).alias(c) for c in DESCRIPTOR_COLUMNS],
+        strict_median("reach_lower").alias("potential_reach_min"), F.count(F.lit(1)).cast("bigint").alias("n_ids"))
+    return per_batch.select("advertiser_name", *DESCRIPTOR_COLUMNS, "potential_reach_min", "n_ids")
 
 
 def reach_by_unique_ad(spark: SparkSession, root: str) -> DataFrame:
@@ -171,32 +180,32 @@ def reach_by_unique_ad(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- audiences
 
-def _per_batch_share(per_id: DataFrame, batches: DataFrame, label: str, descriptors: DataFrame) -> DataFrame:
-    """Median per advertiser, batch and label; then every batch gets every label."""
-    per_batch = (per_id.join(batches.select("id", "batch_id"), "id", "inner")
+def _per_batch_share(per_id: DataFrame, measured_rows: DataFrame, label: str) -> DataFrame:
+    """Median per advertiser, batch and label; then every batch gets every label.
+
+    ``per_id`` has one row per measured or unmeasured id and label; only ids
+    of measured ads count.  The batch's key texts are attached last, to one
+    row per batch and label.
+    """
+    per_batch = (per_id.join(measured_rows.select("id", "batch_id"), "id", "inner")
                  .groupBy("page_name", "batch_id", label)
                  .agg(strict_median("percentage").alias("percentage"))
                  .where(F.col(label).isNotNull()))
     full = complete_labels(per_batch, ["page_name", "batch_id"], label, {"percentage": 0.0})
-    return (full.join(descriptors, ["batch_id", "page_name"], "inner")
-                .select(F.col("page_name").alias("advertiser_name"), "page_id", "ad_creative_body",
-                        "ad_creative_link_title", label, "percentage"))
-
-
-def _descriptors(library_ads: DataFrame) -> DataFrame:
-    m = measured_ads(library_ads, keep_text=True)
-    return m.select("batch_id", "page_name", "page_id", "ad_creative_body",
-                    "ad_creative_link_title").dropDuplicates(["batch_id"])
+    return (full.join(batch_descriptors(measured_rows).drop("page_name"), "batch_id", "inner")
+                .select(F.col("page_name").alias("advertiser_name"), *DESCRIPTOR_COLUMNS, label, "percentage"))
 
 
 def build_audience_by_gender(library_ads: DataFrame) -> DataFrame:
-    cells = (demographic_cells(library_ads)
+    # Cells, batches and batch texts all come from this archive, and label
+    # completion reads it from scalar subqueries: write it once.
+    archive = cut_lineage(ad_archive(library_ads, keep=TEXT_KEYS + ("demographic_distribution",)))
+    cells = (demographic_cells(archive)
              .where(~excluded_cell(("gender", "age")) & F.col("gender").isNotNull()))
     sums = cells.groupBy("page_name", "id", "gender").agg(strict_sum("pct").alias("pct"))
     per_id = (complete_labels_within(sums, ["page_name"], ["id"], "gender", {"pct": 0.0})
               .withColumn("percentage", F.bround(F.col("pct") * 100, 2).cast("double")))
-    batches = assign_batches(measured_ads(library_ads))
-    return _per_batch_share(per_id, batches, "gender", _descriptors(library_ads))
+    return _per_batch_share(per_id, measured(archive), "gender")
 
 
 def audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +214,10 @@ def audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_audience_by_age(library_ads: DataFrame) -> DataFrame:
-    cells = demographic_cells(library_ads, outer=True).where(~excluded_cell(("gender", "age")))
+    # Cells, batches and batch texts all come from this archive, and label
+    # completion reads it from scalar subqueries: write it once.
+    archive = cut_lineage(ad_archive(library_ads, keep=TEXT_KEYS + ("demographic_distribution",)))
+    cells = demographic_cells(archive, outer=True).where(~excluded_cell(("gender", "age")))
     sums = cells.groupBy("page_name", "id", "age").agg(strict_sum("pct").alias("pct"))
     # Ads without any cell hold one null-age row: completion within the
     # advertiser gives them zero in every age seen there, then the null age
@@ -213,8 +225,7 @@ def build_audience_by_age(library_ads: DataFrame) -> DataFrame:
     per_id = complete_labels_within(sums, ["page_name"], ["id"], "age", {"pct": 0.0})
     per_id = (per_id.where(F.col("age").isNotNull())
               .withColumn("percentage", F.bround(F.col("pct") * 100, 2).cast("double")))
-    batches = assign_batches(measured_ads(library_ads))
-    return _per_batch_share(per_id, batches, "age", _descriptors(library_ads))
+    return _per_batch_share(per_id, measured(archive), "age")
 
 
 def audience_by_age(spark: SparkSession, root: str) -> DataFrame:
@@ -222,13 +233,18 @@ def audience_by_age(spark: SparkSession, root: str) -> DataFrame:
     return build_audience_by_age(read_table(spark, root, LIBRARY_ADS))
 
 
-def build_domestic_regions(library_ads: DataFrame, k: int = presets.DOMESTIC_REGION_COUNT) -> DataFrame:
-    counts = region_cells(library_ads).groupBy("region").agg(F.count(F.lit(1)).alias("n_cells"))
+def _top_regions(cells: DataFrame, k: int) -> DataFrame:
+    counts = cells.groupBy("region").agg(F.count(F.lit(1)).alias("n_cells"))
     top = counts.orderBy(F.col("n_cells").desc(), F.col("region").asc_nulls_last()).limit(k)
+    # At most k rows reach this window.
     w = Window.orderBy(F.col("n_cells").desc(), F.col("region").asc_nulls_last())
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def build_domestic_regions(library_ads: DataFrame, k: int = presets.DOMESTIC_REGION_COUNT) -> DataFrame:
+    return _top_regions(region_cells(ad_archive(library_ads, keep=("region_distribution",))), k)
+
+
 def domestic_regions(spark: SparkSession, root: str) -> DataFrame:
     """The 12 regions with the most cells in ad region breakdowns."""
     return build_domestic_regions(read_table(spark, root, LIBRARY_ADS))
@@ -237,13 +253,15 @@ def domestic_regions(spark: SparkSession, root: str) -> DataFrame:
 def build_audience_by_region(library_ads: DataFrame, regions: DataFrame,
                              k: int = presets.DOMESTIC_REGION_COUNT,
                              renames: dict[str, str] = presets.REGION_RENAMES) -> DataFrame:
-    cells = region_cells(library_ads)
-    main = build_domestic_regions(library_ads, k).select("region")
+    archive = cut_lineage(ad_archive(library_ads, keep=("region_distribution",)))
+    cells = region_cells(archive)
+    main = _top_regions(cells, k).select("region")
+    # ``main`` has at most k rows, so broadcasting it is bounded.
     kept = cells.join(F.broadcast(main), "region", "left_semi")
     sums = kept.groupBy("page_name", "id", "region").agg(strict_sum("pct").alias("pct"))
     per_id = complete_labels(sums, ["page_name", "id"], "region", {"pct": 0.0})
-    batches = assign_batches(measured_ads(library_ads))
-    per_batch = (per_id.join(batches.select("id", "batch_id"), "id", "inner")
+    batches = measured(archive).select("id", "batch_id")
+    per_batch = (per_id.join(batches, "id", "inner")
                  .groupBy("page_name", "batch_id", "region").agg(strict_mean("pct").alias("share")))
     per_adv = per_batch.groupBy("page_name", "region").agg(F.median("share").alias("share"))
     mapping = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv]) if renames else None
@@ -285,13 +303,12 @@ def vanished_ads(spark: SparkSession, root: str) -> DataFrame:
 
 def build_snapshot_coverage(library_ads: DataFrame) -> DataFrame:
     last_day = _latest_pull_day(library_ads)
-    rows = library_ads.select("id", "pulled_at", day_from_text("ad_delivery_start_time").alias("start_day"),
-                              F.to_date("pulled_at").alias("_day"))
-    old = latest_per_key(rows.where(F.col("_day") < last_day).drop("_day"), ["id"], ["pulled_at"])
-    new = latest_per_key(rows.where(F.col("_day") == last_day).drop("_day"), ["id"], ["pulled_at"])
-    both = (old.select(F.lit("old").alias("collection"), "start_day", "id")
-            .unionByName(new.select(F.lit("new").alias("collection"), "start_day", "id")))
-    return both.groupBy("collection", "start_day").agg(F.count_distinct("id").cast("bigint").alias("n_ads"))
+    collection = F.when(F.to_date("pulled_at") == last_day, F.lit("new")).otherwise(F.lit("old"))
+    rows = library_ads.select("id", "pulled_at", collection.alias("collection"),
+                              day_from_text("ad_delivery_start_time").alias("start_day"))
+    # Latest row per id within each collection, in one shuffle of the pulls.
+    latest = latest_per_key(rows, ["id", "collection"], ["pulled_at"])
+    return latest.groupBy("collection", "start_day").agg(F.count_distinct("id").cast("bigint").alias("n_ads"))
 
 
 def snapshot_coverage(spark: SparkSession, root: str) -> DataFrame:
