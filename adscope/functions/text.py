@@ -23,3 +23,16 @@ def bigrams(toks: str | Column) -> Column:
     a = F.col(toks) if isinstance(toks, str) else toks
     n = F.greatest(F.size(a) - 1, F.lit(0))
     return F.zip_with(F.slice(a, 1, n), F.slice(a, 2, n), lambda x, y: F.concat_ws(" ", x, y))
+
+
+def ngrams(toks: str | Column, n: int = 2) -> Column:
+    """Runs of ``n`` adjacent tokens joined by one space, never across texts."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    a = F.col(toks) if isinstance(toks, str) else toks
+    if n == 1:
+        return a
+    k = F.greatest(F.size(a) - (n - 1), F.lit(0))
+    starts = F.sequence(F.lit(1), F.greatest(k, F.lit(1)))
+    joined = F.transform(starts, lambda i: F.array_join(F.slice(a, i, n), " "))
+    return F.when(k > 0, joined).otherwise(F.array().cast("array<string>"))

@@ -10,6 +10,7 @@ from adscope.functions.columns import floor_zero, week_start_sunday
 from adscope.operators.aggregates import share_of_group, strict_sum
 from adscope.operators.completion import complete_dates, complete_labels
 from adscope.operators.dedupe import latest_per_key
+from adscope.operators.reshape import recode_values
 from adscope.sources.tables import CREATIVE_STATS, WEEKLY_SPEND, read_table
 
 CREATIVE_COLUMNS = ["ad_id", "bundle_date", "advertiser_id", "advertiser_name", "impressions",
@@ -19,15 +20,6 @@ RANGE_COLUMNS = ["spend_range_min", "spend_range_mid", "spend_range_max",
                  "impressions_range_min", "impressions_range_mid", "impressions_range_max"]
 
 
-def recode(c: str | Column, mapping: dict[str, str]) -> Column:
-    """Exact-match replacement; other values (and nulls) stay as they are."""
-    col = F.col(c) if isinstance(c, str) else c
-    if not mapping:
-        return col
-    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.coalesce(F.try_element_at(m, col), col)
-
-
 def build_search_ads(creative_stats: DataFrame, archive: DataFrame | None = None,
                      country: str = presets.COUNTRY_CODE, since=presets.SEARCH_SINCE,
                      aliases: dict[str, str] = presets.SEARCH_ALIASES) -> DataFrame:
@@ -41,7 +33,7 @@ def build_search_ads(creative_stats: DataFrame, archive: DataFrame | None = None
     if archive is not None:
         rows = archive.select(*CREATIVE_COLUMNS).unionByName(rows)
     merged = latest_per_key(rows, ["ad_id"], ["bundle_date"])
-    return merged.withColumn("advertiser_name", recode("advertiser_name", aliases)).select(*CREATIVE_COLUMNS)
+    return merged.withColumn("advertiser_name", recode_values("advertiser_name", aliases)).select(*CREATIVE_COLUMNS)
 
 
 def merge_creative_bundles(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +49,7 @@ def build_weekly_spend(weekly: DataFrame, search_ads: DataFrame, since=presets.S
     two advertiser ids keeps both rows of a week.
     """
     names = search_ads.select("advertiser_name").distinct()
-    rows = (weekly.select(recode("advertiser_name", aliases).alias("advertiser_name"),
+    rows = (weekly.select(recode_values("advertiser_name", aliases).alias("advertiser_name"),
                           F.col("week_start_date").alias("date_range_start"),
                           floor_zero("spend_eur").alias("spend_eur"))
             .where(F.col("date_range_start") >= F.lit(since))

@@ -10,6 +10,7 @@ from adscope.functions.columns import batch_key
 from adscope.functions.rules import collect_rules, rules_expression
 from adscope.functions.text import bigrams, tokens
 from adscope.operators.dedupe import first_per_key, latest_per_key
+from adscope.operators.reshape import filter_members
 from adscope.sources.tables import LIBRARY_ADS, PARTY_RULES, STOP_TERMS, read_dimension, read_table
 
 
@@ -24,7 +25,7 @@ def party_texts(library_ads: DataFrame, rules: list[tuple[str, str]]) -> DataFra
 
 def _drop_parties(df: DataFrame, excluded) -> DataFrame:
     # A deny-list keeps rows without a party: unattributed text is its own group.
-    return df.where(~F.coalesce(F.col("party").isin(list(excluded)), F.lit(False)))
+    return filter_members(df, "party", excluded, negate=True)
 
 
 def _one_per_text(df: DataFrame) -> DataFrame:

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscope.operators.boxstats import box_stats
+from adscope.operators.decorate import FALLBACK_COLORS, attach_advertiser_id, attach_attribute
+from adscope.operators.library import ad_archive, batch_medians, measured, weighted_totals
 from adscope.operators.dedupe import latest_per_key
+from adscope.operators.reshape import recode_values
 from adscope.operators.windows import rank_within, running_totals
 from adscope.plans import library_marts as lib
 from adscope.plans import search_marts as search
@@ -87,6 +90,31 @@ def advertiser_directory(spark: SparkSession, root: str) -> DataFrame:
     return build_advertiser_directory(read_table(spark, root, LIBRARY_ADS), ads)
 
 
+# --------------------------------------------------------------------------- decorated totals
+
+def build_decorated_unique_ad_totals(library_ads: DataFrame, parties: DataFrame,
+                                     fallback=FALLBACK_COLORS) -> DataFrame:
+    """Unique-ad totals with each advertiser's colour and library id.
+
+    Listed parties keep their colour; other advertisers get a fallback colour
+    fixed by their name.  The id is the smallest page id of the name in the
+    archive; totals and ids come from the same archive, so the pulls are
+    shuffled once.
+    """
+    archive = ad_archive(library_ads)
+    totals = weighted_totals(batch_medians(measured(archive))).select("advertiser_name", "n", *lib.RANGE_COLUMNS)
+    ids = (archive.groupBy("page_name").agg(F.min("page_id").alias("advertiser_id"))
+           .select(F.lit("library").alias("platform"), F.col("page_name").alias("advertiser_name"), "advertiser_id"))
+    out = attach_attribute(totals, parties, "advertiser_name", "color", fallback)
+    return attach_advertiser_id(out, ids, "library").select(
+        "advertiser_name", "advertiser_id", "color", "n", *lib.RANGE_COLUMNS)
+
+
+def decorated_unique_ad_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per advertiser: unique-ad totals with colour and library id, as dashboards show them."""
+    return build_decorated_unique_ad_totals(read_table(spark, root, LIBRARY_ADS), read_dimension(spark, root, PARTIES))
+
+
 # --------------------------------------------------------------------------- side by side
 
 def build_party_platform_summary(parties: DataFrame, library_totals: DataFrame, search_totals: DataFrame) -> DataFrame:
@@ -271,7 +299,7 @@ def build_metric_view(spark: SparkSession, root: str, platform: str, metric: str
         mix = search.age_targeting_mix(spark, root)
         labels = {"18-24, 25-34": "18-34", "35-44, 45-54": "35-54", "55-64, ≥65": "55+",
                   "18-24, 25-34, 35-44, 45-54": "18-54"}
-        return keep(mix.withColumn("age_targeting", search.recode("age_targeting", labels)))
+        return keep(mix.withColumn("age_targeting", recode_values("age_targeting", labels)))
     if key == ("search", "geo", "distribution"):
         return keep(search.geo_targeting_mix(spark, root).where(F.col("n") != 0))
     raise ValueError(f"no view for platform={platform!r}, metric={metric!r}, view={view!r}")

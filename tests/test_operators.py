@@ -138,3 +138,49 @@ def test_box_stats_interpolated_quartiles(spark):
     df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4, 100]], "g string, v double")
     r = box_stats(df, ["g"], "v", method="interpolate").first()
     assert (r["q1"], r["q2"], r["q3"], r["n_outliers"], r["whisker_high"]) == (2.0, 3.0, 4.0, 1, 4.0)
+
+
+def test_normalize_columns_snake_cases_without_losing_columns(spark):
+    from adscope.operators.reshape import normalize_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "`Page ID` int, `Amount spent (EUR)` int, `page id` int")
+    assert normalize_columns(df).columns == ["page_id", "amount_spent_eur", "page_id_2"]
+
+
+def test_filters(spark):
+    from adscope.operators.reshape import drop_incomplete, filter_matching, filter_members, filter_since
+
+    df = spark.createDataFrame([("a", 1), ("b", None), (None, 3), ("PvDA", 4)], "p string, v int")
+    assert sorted(r["v"] for r in filter_since(df, "v", 3).collect()) == [3, 4]
+    assert sorted(r["p"] or "" for r in filter_members(df, "p", ["a"], negate=True).collect()) == ["", "PvDA", "b"]
+    assert [r["p"] for r in filter_members(df, "p", ["a"]).collect()] == ["a"]
+    assert [r["p"] for r in filter_matching(df, "p", ["PvD.", "^z"]).collect()] == ["PvDA"]
+    assert drop_incomplete(df, ["p", "v"]).count() == 2
+
+
+def test_attach_attribute_falls_back_by_key(spark):
+    from adscope.operators.decorate import FALLBACK_COLORS, attach_attribute
+
+    df = spark.createDataFrame([("A", 1), ("B", 2), ("B", 3), (None, 4)], "advertiser_name string, n int")
+    dim = spark.createDataFrame([("A", "#000000")], "advertiser_name string, color string")
+    got = {(r["advertiser_name"], r["n"]): r["color"] for r in attach_attribute(df, dim, "advertiser_name", "color").collect()}
+    assert got[("A", 1)] == "#000000"
+    assert got[("B", 2)] == got[("B", 3)] and got[("B", 2)] in FALLBACK_COLORS
+    assert got[(None, 4)] in FALLBACK_COLORS
+
+
+def test_fill_down_up(spark):
+    from adscope.operators.windows import fill_down_up
+
+    df = spark.createDataFrame([("a", 1, None), ("a", 2, "x"), ("a", 3, None), ("a", 4, "y"), ("b", 1, None)],
+                               "g string, t int, v string")
+    got = sorted(tuple(r) for r in fill_down_up(df, ["g"], ["t"], ["v"]).collect())
+    assert got == [("a", 1, "x"), ("a", 2, "x"), ("a", 3, "x"), ("a", 4, "y"), ("b", 1, None)]
+
+
+def test_ngrams(spark):
+    from adscope.functions.text import ngrams
+
+    df = spark.createDataFrame([(["a", "b", "c", "d"],), (["a", "b"],), ([],)], "t array<string>")
+    assert [r[0] for r in df.select(ngrams("t", 3)).collect()] == [["a b c", "b c d"], [], []]
+    assert [r[0] for r in df.select(ngrams("t", 2)).collect()] == [["a b", "b c", "c d"], ["a b"], []]
