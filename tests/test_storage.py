@@ -71,3 +71,34 @@ def test_stream_restart_neither_loses_nor_doubles(spark, small_dir):
     again = rows(stream_daily_spend(spark, small_dir))
     batch = rows(spend.daily_spend(spark, small_dir))
     assert first == again == batch
+
+
+def test_report_file_ingest_reads_each_file_once(spark, scratch):
+    import csv
+
+    from adscope.streaming.report_files import run_report_file_ingest
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def land(name, rows):
+        with open(os.path.join(landing, name), "w", newline="", encoding="utf-8") as f:
+            w = csv.writer(f)
+            w.writerow(["Page ID", "Page name", "Disclaimer", "Amount spent (EUR)", "Number of ads in Library"])
+            w.writerows(rows)
+
+    # Invented report rows.
+    land("AdLibraryReport_2020-12-02_NL_yesterday_advertisers.csv", [["1", "Vonk", "Vonk", "≤100", "2"]])
+    args = (os.path.join(scratch, "rows"), os.path.join(scratch, "bad"), os.path.join(scratch, "ck"), [("Vonk", "Vonk")])
+    run_report_file_ingest(spark, landing, *args)
+    land("AdLibraryReport_2020-12-03_NL_yesterday_advertisers.csv", [["1", "Vonk", "Vonk", "300", "2"],
+                                                                     ["2", "Stem1", None, "100", "1"]])
+    land("AdLibraryReport_undated_NL_yesterday_advertisers.csv", [["3", "X", "", "5", "1"]])
+    run_report_file_ingest(spark, landing, *args)
+    run_report_file_ingest(spark, landing, *args)
+    rows = spark.read.parquet(args[0])
+    got = sorted((str(r["report_date"]), r["page_id"], r["amount_eur"], r["censored"], r["party"]) for r in rows.collect())
+    assert got == [("2020-12-02", "1", None, True, "Vonk"), ("2020-12-03", "1", 300.0, False, "Vonk"),
+                   ("2020-12-03", "2", 100.0, False, None)]
+    bad = spark.read.parquet(args[1]).collect()
+    assert [(r["page_id"], r["reason"]) for r in bad] == [("3", "no date in file name")]
