@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,16 +101,29 @@ def build_marts(spark: SparkSession, root: str, archive: DataFrame, search_ads:
     }
 
 
-def run_refresh(spark: SparkSession, root: str, out: str, refreshed_at: dt.datetime | None = None) -> str:
-    """Run one refresh of the data folder ``root`` into ``out``; returns the bundle path."""
+def _write_mart(spark: SparkSession, name: str, df: DataFrame, bundle: str,
+                refreshed_at: dt.datetime) -> tuple[str, str, int]:
+    path = f"{bundle}/{name}"
+    df.withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")).write.mode("errorifexists").parquet(path)
+    # The row count comes from the Parquet footers just written.
+    return name, path, spark.read.parquet(path).count()
+
+
+def run_refresh(spark: SparkSession, root: str, out: str, refreshed_at: dt.datetime | None = None,
+                parallel_writes: int = 4) -> str:
+    """Run one refresh of the data folder ``root`` into ``out``; returns the bundle path.
+
+    The result tables are independent Spark jobs over the written archives;
+    up to ``parallel_writes`` of them are submitted at once so that small
+    tables do not leave the cluster idle while a large one finishes.
+    """
     refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     archive, search_ads = merge_archives(spark, root, out, refreshed_at)
     bundle = f"{out}/bundles/{versioned.new_version_name(refreshed_at)}"
-    entries = []
-    for name, df in build_marts(spark, root, archive, search_ads).items():
-        path = f"{bundle}/{name}"
-        df.withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")).write.mode("errorifexists").parquet(path)
-        entries.append((name, path, spark.read.parquet(path).count()))
+    marts = build_marts(spark, root, archive, search_ads)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        entries = list(pool.map(lambda item: _write_mart(spark, item[0], item[1], bundle, refreshed_at),
+                                marts.items()))
     manifest = spark.createDataFrame(entries, "mart string, path string, n_rows bigint").withColumn(
         "refreshed_at", F.lit(refreshed_at).cast("timestamp"))
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{bundle}/{MANIFEST}")

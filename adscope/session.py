@@ -9,11 +9,18 @@ from pyspark.sql import SparkSession
 # Settings every session of the library relies on: UTC wall clock so that
 # dates taken from timestamps do not move, and adaptive execution so that
 # shuffle partition counts and skewed joins are re-planned at run time.
+# Shuffles start wide and are coalesced to partitions of about 128 MB; a
+# partition five times the median and over 256 MB is split in skewed joins.
+# Scans cut files into 256 MB splits.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
