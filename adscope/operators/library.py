@@ -50,6 +50,18 @@ def library_archive(library_ads: DataFrame, *derived: Column, keep: Sequence[str
     return latest_per_key(library_ads.select(*cols), ["id"], ["pulled_at"])
 
 
+def _derived_columns() -> list[Column]:
+    return [
+        day_from_text("ad_delivery_start_time").alias("start_day"),
+        batch_key(*BATCH_KEYS).alias("batch_id"),
+        to_double(F.col("spend.lower_bound")).alias("spend_lower"),
+        to_double(F.col("spend.upper_bound")).alias("spend_upper"),
+        to_double(F.col("impressions.lower_bound")).alias("impressions_lower"),
+        to_double(F.col("impressions.upper_bound")).alias("impressions_upper"),
+        to_double(F.col("potential_reach.lower_bound")).alias("reach_lower"),
+    ]
+
+
 def ad_archive(library_ads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The archive with parsed start day, bounds and batch key, plus ``keep`` columns.
 
@@ -58,16 +70,17 @@ def ad_archive(library_ads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     impressions_upper, reach_lower.
     """
     keep = [c for c in keep if c not in ("page_name", "page_id")]
-    return library_archive(
-        library_ads,
-        day_from_text("ad_delivery_start_time").alias("start_day"),
-        batch_key(*BATCH_KEYS).alias("batch_id"),
-        to_double(F.col("spend.lower_bound")).alias("spend_lower"),
-        to_double(F.col("spend.upper_bound")).alias("spend_upper"),
-        to_double(F.col("impressions.lower_bound")).alias("impressions_lower"),
-        to_double(F.col("impressions.upper_bound")).alias("impressions_upper"),
-        to_double(F.col("potential_reach.lower_bound")).alias("reach_lower"),
-        keep=["page_name", "page_id", *keep])
+    return library_archive(library_ads, *_derived_columns(), keep=["page_name", "page_id", *keep])
+
+
+def prepare_archive(latest: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """As :func:`ad_archive` for rows that already hold one row per id (a stored archive).
+
+    Only a projection: no shuffle, and later steps read only the columns
+    they use from the stored files.
+    """
+    keep = [c for c in keep if c not in ("page_name", "page_id")]
+    return latest.select("id", "pulled_at", "page_name", "page_id", *keep, *_derived_columns())
 
 
 def dated(archive: DataFrame, since=presets.LIBRARY_SINCE) -> DataFrame:

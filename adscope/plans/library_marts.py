@@ -115,8 +115,23 @@ def merge_ad_archive(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- unique ads
 
-def build_unique_ad_batches(library_ads: DataFrame) -> DataFrame:
-    return assign_batches(measured(ad_archive(library_ads)))
+def _archive(library_ads: DataFrame, archive: DataFrame | None, keep: tuple[str, ...] = (),
+             cut: bool = False) -> DataFrame:
+    """The prepared archive given by the caller, else one built from the pulls.
+
+    A caller that already stores the archive (the refresh) passes it through
+    :func:`prepare_archive`, which saves the keep-latest shuffle.  With
+    ``cut`` a freshly built archive is checkpointed, for tables that read it
+    from several branches.
+    """
+    if archive is not None:
+        return archive
+    built = ad_archive(library_ads, keep=keep)
+    return cut_lineage(built) if cut else built
+
+
+def build_unique_ad_batches(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
+    return assign_batches(measured(_archive(library_ads, archive)))
 
 
 def unique_ad_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +139,9 @@ def unique_ad_batches(spark: SparkSession, root: str) -> DataFrame:
     return build_unique_ad_batches(read_table(spark, root, LIBRARY_ADS))
 
 
-def build_unique_ad_totals(library_ads: DataFrame, approx: bool = False) -> DataFrame:
-    per_batch = batch_medians(measured(ad_archive(library_ads)), approx=approx)
+def build_unique_ad_totals(library_ads: DataFrame, approx: bool = False,
+                           archive: DataFrame | None = None) -> DataFrame:
+    per_batch = batch_medians(measured(_archive(library_ads, archive)), approx=approx)
     return weighted_totals(per_batch).select("advertiser_name", "n", *RANGE_COLUMNS)
 
 
@@ -139,8 +155,8 @@ def unique_ad_totals_approx(spark: SparkSession, root: str) -> DataFrame:
     return build_unique_ad_totals(read_table(spark, root, LIBRARY_ADS), approx=True)
 
 
-def build_unique_ad_timeline(library_ads: DataFrame) -> DataFrame:
-    per_batch = batch_medians(measured(ad_archive(library_ads)))
+def build_unique_ad_timeline(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
+    per_batch = batch_medians(measured(_archive(library_ads, archive)))
     daily = (weighted_totals(per_batch, by=("page_name", "first_day"))
              .withColumnRenamed("first_day", "date_range_start"))
     # The gap fill reads the daily table three times (advertisers, span, rows);
@@ -165,8 +181,8 @@ def cumulative_timeline(spark: SparkSession, root: str) -> DataFrame:
     return build_cumulative_timeline(unique_ad_timeline(spark, root))
 
 
-def build_reach_by_unique_ad(library_ads: DataFrame) -> DataFrame:
-    rows = measured(ad_archive(library_ads, keep=TEXT_KEYS))
+def build_reach_by_unique_ad(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
+    rows = measured(_archive(library_ads, archive, TEXT_KEYS))
     per_batch = rows.groupBy("batch_id").agg(
         F.first("page_name").alias("advertiser_name"), *[F.first(c).alias(c) for c in DESCRIPTOR_COLUMNS],
         strict_median("reach_lower").alias("potential_reach_min"), F.count(F.lit(1)).cast("bigint").alias("n_ids"))
@@ -196,10 +212,10 @@ def _per_batch_share(per_id: DataFrame, measured_rows: DataFrame, label: str) ->
                 .select(F.col("page_name").alias("advertiser_name"), *DESCRIPTOR_COLUMNS, label, "percentage"))
 
 
-def build_audience_by_gender(library_ads: DataFrame) -> DataFrame:
+def build_audience_by_gender(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     # Cells, batches and batch texts all come from this archive, and label
     # completion reads it from scalar subqueries: write it once.
-    archive = cut_lineage(ad_archive(library_ads, keep=TEXT_KEYS + ("demographic_distribution",)))
+    archive = _archive(library_ads, archive, TEXT_KEYS + ("demographic_distribution",), cut=True)
     cells = (demographic_cells(archive)
              .where(~excluded_cell(("gender", "age")) & F.col("gender").isNotNull()))
     sums = cells.groupBy("page_name", "id", "gender").agg(strict_sum("pct").alias("pct"))
@@ -213,10 +229,10 @@ def audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return build_audience_by_gender(read_table(spark, root, LIBRARY_ADS))
 
 
-def build_audience_by_age(library_ads: DataFrame) -> DataFrame:
+def build_audience_by_age(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     # Cells, batches and batch texts all come from this archive, and label
     # completion reads it from scalar subqueries: write it once.
-    archive = cut_lineage(ad_archive(library_ads, keep=TEXT_KEYS + ("demographic_distribution",)))
+    archive = _archive(library_ads, archive, TEXT_KEYS + ("demographic_distribution",), cut=True)
     cells = demographic_cells(archive, outer=True).where(~excluded_cell(("gender", "age")))
     sums = cells.groupBy("page_name", "id", "age").agg(strict_sum("pct").alias("pct"))
     # Ads without any cell hold one null-age row: completion within the
@@ -241,8 +257,9 @@ def _top_regions(cells: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def build_domestic_regions(library_ads: DataFrame, k: int = presets.DOMESTIC_REGION_COUNT) -> DataFrame:
-    return _top_regions(region_cells(ad_archive(library_ads, keep=("region_distribution",))), k)
+def build_domestic_regions(library_ads: DataFrame, k: int = presets.DOMESTIC_REGION_COUNT,
+                           archive: DataFrame | None = None) -> DataFrame:
+    return _top_regions(region_cells(_archive(library_ads, archive, ("region_distribution",))), k)
 
 
 def domestic_regions(spark: SparkSession, root: str) -> DataFrame:
@@ -252,8 +269,9 @@ def domestic_regions(spark: SparkSession, root: str) -> DataFrame:
 
 def build_audience_by_region(library_ads: DataFrame, regions: DataFrame,
                              k: int = presets.DOMESTIC_REGION_COUNT,
-                             renames: dict[str, str] = presets.REGION_RENAMES) -> DataFrame:
-    archive = cut_lineage(ad_archive(library_ads, keep=("region_distribution",)))
+                             renames: dict[str, str] = presets.REGION_RENAMES,
+                             archive: DataFrame | None = None) -> DataFrame:
+    archive = _archive(library_ads, archive, ("region_distribution",), cut=True)
     cells = region_cells(archive)
     main = _top_regions(cells, k).select("region")
     # ``main`` has at most k rows, so broadcasting it is bounded.

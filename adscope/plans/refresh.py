@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscope.functions.rules import collect_rules
+from adscope.operators.library import prepare_archive
 from adscope.plans import library_marts as lib
 from adscope.plans import search_marts as search
 from adscope.plans import snap_marts as snap
@@ -72,15 +73,18 @@ def build_marts(spark: SparkSession, root: str, archive: DataFrame, search_ads:
     regional = spend.build_regional_spend(spend.build_region_report_rows(read_table(spark, root, REGION_REPORTS), rules))
     snap_ads = snap.build_snap_ads(read_table(spark, root, SNAP_ADS))
     texts = text.party_texts(archive, rules)
+    # The stored archive already holds one row per id: derive the parsed
+    # columns by projection instead of shuffling it again per table.
+    prepared = prepare_archive(archive, keep=lib.TEXT_KEYS + ("demographic_distribution", "region_distribution"))
     return {
-        "unique_ad_batches": lib.build_unique_ad_batches(archive),
-        "unique_ad_totals": lib.build_unique_ad_totals(archive),
-        "unique_ad_timeline": lib.build_unique_ad_timeline(archive),
-        "reach_by_unique_ad": lib.build_reach_by_unique_ad(archive),
-        "audience_by_gender": lib.build_audience_by_gender(archive),
-        "audience_by_age": lib.build_audience_by_age(archive),
-        "audience_by_region": lib.build_audience_by_region(archive, regions),
-        "domestic_regions": lib.build_domestic_regions(archive),
+        "unique_ad_batches": lib.build_unique_ad_batches(archive, archive=prepared),
+        "unique_ad_totals": lib.build_unique_ad_totals(archive, archive=prepared),
+        "unique_ad_timeline": lib.build_unique_ad_timeline(archive, archive=prepared),
+        "reach_by_unique_ad": lib.build_reach_by_unique_ad(archive, archive=prepared),
+        "audience_by_gender": lib.build_audience_by_gender(archive, archive=prepared),
+        "audience_by_age": lib.build_audience_by_age(archive, archive=prepared),
+        "audience_by_region": lib.build_audience_by_region(archive, regions, archive=prepared),
+        "domestic_regions": lib.build_domestic_regions(archive, archive=prepared),
         "search_ads": search_ads,
         "weekly_spend": weekly,
         "creative_totals": search.build_creative_totals(search_ads, weekly),
