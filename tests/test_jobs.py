@@ -197,3 +197,37 @@ def test_vanished_ads_are_not_in_the_latest_pull(spark, small_dir):
     latest = {r["id"] for r in ads.where(F.to_date("pulled_at") == last).select("id").collect()}
     every = {r["id"] for r in ads.select("id").collect()}
     assert gone == every - latest
+
+
+def test_advertiser_directory_matches_brute_force(spark, small_dir):
+    from adscope.plans.search_marts import merge_creative_bundles
+
+    got = {(r["platform"], r["advertiser_id"]): (r["advertiser_name"], r["n_ads"])
+           for r in views.advertiser_directory(spark, small_dir).collect()}
+    pulls = read_table(spark, small_dir, "library_ads").select("id", "pulled_at", "page_id", "page_name").toPandas()
+    latest = pulls.sort_values(["id", "pulled_at"]).groupby("id").tail(1)
+    expected = {}
+    for page, rows in latest.groupby("page_id"):
+        name = rows.sort_values("pulled_at").iloc[-1]["page_name"]
+        expected[("library", page)] = (name, rows["id"].nunique())
+    ads = merge_creative_bundles(spark, small_dir).toPandas()
+    for adv, rows in ads.groupby("advertiser_id"):
+        expected[("search", adv)] = (rows.sort_values("bundle_date").iloc[-1]["advertiser_name"], rows["ad_id"].nunique())
+    assert got == expected
+
+
+def test_metric_view_cumulative_spend_matches_brute_force(spark, small_dir):
+    view = views.build_metric_view(spark, small_dir, "library", "spend", "cumulative", "max").toPandas()
+    timeline = lib.unique_ad_timeline(spark, small_dir).toPandas().sort_values(["advertiser_name", "date_range_start"])
+    expected = {}
+    for name, rows in timeline.groupby("advertiser_name"):
+        running, broken = 0.0, False
+        for d, v in zip(rows["date_range_start"], rows["spend_range_max"]):
+            broken = broken or v is None or (isinstance(v, float) and math.isnan(v))
+            running = None if broken else running + v
+            expected[(name, d)] = running
+    got = {(r.advertiser_name, r.date_range_start): r.value for r in view.itertuples()}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        g = got[k]
+        assert (v is None and (g is None or math.isnan(g))) or math.isclose(g, v, rel_tol=1e-9), k
