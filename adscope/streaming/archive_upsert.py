@@ -1,9 +1,17 @@
 """Keeping the ad archive current as pulls arrive as a stream.
 
-Each micro-batch is merged into a versioned archive table: per ad id the row
-with the greatest ``pulled_at`` wins whole, so late rows (older pulls) do not
-replace newer ones and repeated rows change nothing.  The final archive
-equals the batch merge of all pulls, whatever the order and split of arrival.
+Each micro-batch appends its rows, reduced to the latest row per ad id, to a
+log of committed epoch folders; the archive is the latest row per id over the
+whole log.  Writing an epoch costs as much as the epoch, not the archive, and
+the log can grow for a long time before a compaction is worth it.
+
+* Late rows (an older pull of an id) are stored but never win on read.
+* A replayed epoch after a restart is skipped once committed; a half-written
+  attempt has no commit marker and is never read; a second committed copy of
+  an epoch only repeats rows, which keep-latest collapses.
+
+The final archive equals the batch merge of all pulls, whatever the order
+and split of arrival.
 """
 
 from __future__ import annotations
@@ -13,29 +21,46 @@ from pyspark.sql import functions as F
 
 from adscope.operators.dedupe import latest_per_key
 from adscope.sources.tables import LIBRARY_ADS
-from adscope.streaming.common import read_state, run_available_now, table_stream, versioned_state_sink, work_folder
+from adscope.sources.versioned import epoch_committed, list_versions, write_epoch_version
+from adscope.streaming.common import run_available_now, table_stream, work_folder
 
 STREAM_ARCHIVE_COLUMNS = ["id", "pulled_at", "page_id", "page_name", "ad_creative_body", "spend", "impressions"]
 
 
-def merge_pulls(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-    fresh = batch.select(*STREAM_ARCHIVE_COLUMNS)
-    both = fresh if current is None else current.select(*STREAM_ARCHIVE_COLUMNS).unionByName(fresh)
-    return latest_per_key(both, ["id"], ["pulled_at"])
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select(*STREAM_ARCHIVE_COLUMNS), ["id"], ["pulled_at"])
+
+
+def log_sink(log_root: str):
+    """A ``foreachBatch`` function appending each epoch's latest rows per id to the log."""
+    def sink(batch: DataFrame, epoch: int) -> None:
+        if epoch_committed(batch.sparkSession, log_root, epoch):
+            return
+        write_epoch_version(_latest(batch), log_root, epoch)
+    return sink
+
+
+def read_archive(spark: SparkSession, log_root: str, schema) -> DataFrame:
+    """The archive: latest row per id over every committed epoch of the log."""
+    versions = list_versions(spark, log_root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(*[f"{log_root.rstrip('/')}/{v}" for v in versions])
+    return _latest(log)
 
 
 def run_archive_upsert(pulls: DataFrame, folder: str) -> str:
-    """Upsert a stream of pulls into the archive under ``folder``; returns the archive path."""
-    archive = f"{folder}/archive"
+    """Upsert a stream of pulls into the archive log under ``folder``; returns the log path."""
+    log_root = f"{folder}/archive_log"
     rows = pulls.withColumn("pulled_at", F.col("pulled_at").cast("timestamp")).select(*STREAM_ARCHIVE_COLUMNS)
-    run_available_now(rows, versioned_state_sink(archive, merge_pulls), f"{folder}/checkpoint", "append")
-    return archive
+    run_available_now(rows, log_sink(log_root), f"{folder}/checkpoint", "append")
+    return log_root
 
 
 def stream_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The archive after streaming every pull of the library table through the upsert."""
     pulls = table_stream(spark, root, LIBRARY_ADS)
     folder = work_folder(spark, "archive_upsert", root)
-    archive = run_archive_upsert(pulls, folder)
+    log_root = run_archive_upsert(pulls, folder)
     schema = pulls.select(*STREAM_ARCHIVE_COLUMNS).withColumn("pulled_at", F.col("pulled_at").cast("timestamp")).schema
-    return read_state(spark, archive, schema).select(*STREAM_ARCHIVE_COLUMNS)
+    return read_archive(spark, log_root, schema)

@@ -102,3 +102,33 @@ def test_report_file_ingest_reads_each_file_once(spark, scratch):
                    ("2020-12-03", "2", 100.0, False, None)]
     bad = spark.read.parquet(args[1]).collect()
     assert [(r["page_id"], r["reason"]) for r in bad] == [("3", "no date in file name")]
+
+
+def test_archive_log_keeps_the_latest_row_whatever_the_arrival(spark, scratch):
+    from adscope.streaming.archive_upsert import STREAM_ARCHIVE_COLUMNS, log_sink, read_archive
+
+    schema = ("id string, pulled_at timestamp, page_id string, page_name string, ad_creative_body string, "
+              "spend struct<lower_bound:string,upper_bound:string>, impressions struct<lower_bound:string,upper_bound:string>")
+    t1, t2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+
+    def rows(*items):
+        return spark.createDataFrame([(i, t, "p", "P", body, None, None) for i, t, body in items], schema)
+
+    log = os.path.join(scratch, "log")
+    sink = log_sink(log)
+    sink(rows(("1", t2, "new"), ("2", t1, "b")), 0)
+    sink(rows(("1", t1, "old late row"), ("3", t1, "c")), 1)
+    sink(rows(("1", t1, "ignored replay")), 1)  # a replayed epoch is skipped
+    got = sorted((r["id"], r["ad_creative_body"]) for r in read_archive(spark, log, schema).collect())
+    assert got == [("1", "new"), ("2", "b"), ("3", "c")]
+    assert read_archive(spark, os.path.join(scratch, "none"), schema).columns == STREAM_ARCHIVE_COLUMNS
+
+
+def test_archive_stream_restart_neither_loses_nor_doubles(spark, small_dir):
+    from adscope.streaming.archive_upsert import stream_archive_upsert
+
+    first = stream_archive_upsert(spark, small_dir)
+    again = stream_archive_upsert(spark, small_dir)
+    n_ids = read_table(spark, small_dir, "library_ads").select("id").distinct().count()
+    assert first.count() == again.count() == n_ids
+    assert again.select("id").distinct().count() == n_ids
