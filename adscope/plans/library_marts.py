@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adscope import presets
-from adscope.functions.columns import day_from_text, to_double, to_fraction
+from adscope.functions.columns import day_from_text, to_double, to_exact_share, to_fraction
 from adscope.operators.aggregates import strict_mean, strict_median, strict_sum
-from adscope.operators.completion import complete_dates, complete_labels, complete_labels_within
+from adscope.operators.completion import complete_dates, complete_labels, null_safe_join
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.library import (
-    DESCRIPTOR_COLUMNS, ad_archive, assign_batches, batch_descriptors, batch_medians, demographic_cells,
-    excluded_cell, measured, region_cells, weighted_totals,
+    DESCRIPTOR_COLUMNS, ad_archive, assign_batches, batch_descriptors, batch_medians, dated, measured,
+    region_cells, weighted_totals,
 )
 from adscope.operators.ranking import global_rank
 from adscope.operators.staging import cut_lineage
@@ -196,32 +196,78 @@ def reach_by_unique_ad(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- audiences
 
+SHARE_DECIMAL = "decimal(38,18)"
+
+
+def _is_excluded(text: Column) -> Column:
+    cond = F.lit(False)
+    for p in presets.AUDIENCE_EXCLUDED:
+        cond = cond | F.coalesce(text.contains(p), F.lit(False))
+    return cond
+
+
+def _audience_shares(archive: DataFrame, label: str, keep_without_cells: bool) -> DataFrame:
+    """Per measured id and every ``label`` value seen for its advertiser: the id's share in percent.
+
+    An ad's cells are one array on its archive row, so its per-label sums are
+    computed in the row with higher-order functions, and its batch key is on
+    the same row: no id-level shuffle.  The only join attaches each
+    advertiser's set of labels, a table of one row per advertiser.
+
+    Cells whose gender or age contains an excluded text are dropped (the
+    gender table also drops cells without a gender).  An ad keeps a row when
+    cells remain, or, with ``keep_without_cells``, when it had no cells at
+    all; it then counts 0 for every label.  A label the ad lacks counts 0; an
+    unparseable share makes the ad's sum null.  Sums are exact decimals,
+    rounded half-even to two decimals after scaling to percent.
+    """
+    def kept_cell(c: Column) -> Column:
+        ok = ~_is_excluded(c["gender"]) & ~_is_excluded(c["age"])
+        return ok & c["gender"].isNotNull() if label == "gender" else ok
+
+    cells = F.filter("demographic_distribution", kept_cell)
+    n_kept = F.coalesce(F.size(cells), F.lit(0))
+    keep = n_kept > 0
+    if keep_without_cells:
+        keep = keep | (F.coalesce(F.size("demographic_distribution"), F.lit(0)) == 0)
+    is_measured = F.col("impressions_lower").isNotNull() & F.col("impressions_upper").isNotNull()
+    rows = (dated(archive)
+            .select("id", "page_name", "batch_id", is_measured.alias("is_measured"),
+                    F.coalesce(cells, F.array().cast(archive.schema["demographic_distribution"].dataType))
+                    .alias("cells"))
+            .where(keep))
+    own_labels = F.filter(F.array_distinct(F.transform("cells", lambda c: c[label])), lambda x: x.isNotNull())
+    # Distinct (advertiser, label) pairs are reduced map-side before the
+    # shuffle, so an advertiser with many ads sends a handful of rows.
+    label_sets = (rows.select("page_name", F.explode(own_labels).alias(label)).distinct()
+                  .groupBy("page_name").agg(F.collect_set(label).alias("_labels")))
+    zero = F.lit(0).cast(SHARE_DECIMAL)
+    total = F.aggregate(F.filter("cells", lambda c: c[label] == F.col(label)), zero,
+                        lambda acc, c: (acc + to_exact_share(c["percentage"])).cast(SHARE_DECIMAL))
+    per_id = (null_safe_join(rows.where("is_measured"), label_sets, ["page_name"], "inner")
+              .select("id", "page_name", "batch_id", "cells", F.explode("_labels").alias(label)))
+    return per_id.select("id", "page_name", "batch_id", label,
+                         F.bround(total * 100, 2).cast("double").alias("percentage"))
+
+
 def _per_batch_share(per_id: DataFrame, measured_rows: DataFrame, label: str) -> DataFrame:
     """Median per advertiser, batch and label; then every batch gets every label.
 
-    ``per_id`` has one row per measured or unmeasured id and label; only ids
-    of measured ads count.  The batch's key texts are attached last, to one
-    row per batch and label.
+    ``per_id`` holds measured ids with their batch key.  The batch's key
+    texts are attached last, to one row per batch and label.
     """
-    per_batch = (per_id.join(measured_rows.select("id", "batch_id"), "id", "inner")
-                 .groupBy("page_name", "batch_id", label)
-                 .agg(strict_median("percentage").alias("percentage"))
-                 .where(F.col(label).isNotNull()))
+    per_batch = (per_id.groupBy("page_name", "batch_id", label)
+                 .agg(strict_median("percentage").alias("percentage")))
     full = complete_labels(per_batch, ["page_name", "batch_id"], label, {"percentage": 0.0})
     return (full.join(batch_descriptors(measured_rows).drop("page_name"), "batch_id", "inner")
                 .select(F.col("page_name").alias("advertiser_name"), *DESCRIPTOR_COLUMNS, label, "percentage"))
 
 
 def build_audience_by_gender(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    # Cells, batches and batch texts all come from this archive, and label
-    # completion reads it from scalar subqueries: write it once.
+    # Shares, batch texts and the label list (a scalar subquery) all read this
+    # archive: write it once.
     archive = _archive(library_ads, archive, TEXT_KEYS + ("demographic_distribution",), cut=True)
-    cells = (demographic_cells(archive)
-             .where(~excluded_cell(("gender", "age")) & F.col("gender").isNotNull()))
-    sums = cells.groupBy("page_name", "id", "gender").agg(strict_sum("pct").alias("pct"))
-    per_id = (complete_labels_within(sums, ["page_name"], ["id"], "gender", {"pct": 0.0})
-              .withColumn("percentage", F.bround(F.col("pct") * 100, 2).cast("double")))
-    return _per_batch_share(per_id, measured(archive), "gender")
+    return _per_batch_share(_audience_shares(archive, "gender", False), measured(archive), "gender")
 
 
 def audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
@@ -230,18 +276,8 @@ def audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_audience_by_age(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    # Cells, batches and batch texts all come from this archive, and label
-    # completion reads it from scalar subqueries: write it once.
     archive = _archive(library_ads, archive, TEXT_KEYS + ("demographic_distribution",), cut=True)
-    cells = demographic_cells(archive, outer=True).where(~excluded_cell(("gender", "age")))
-    sums = cells.groupBy("page_name", "id", "age").agg(strict_sum("pct").alias("pct"))
-    # Ads without any cell hold one null-age row: completion within the
-    # advertiser gives them zero in every age seen there, then the null age
-    # label goes away.
-    per_id = complete_labels_within(sums, ["page_name"], ["id"], "age", {"pct": 0.0})
-    per_id = (per_id.where(F.col("age").isNotNull())
-              .withColumn("percentage", F.bround(F.col("pct") * 100, 2).cast("double")))
-    return _per_batch_share(per_id, measured(archive), "age")
+    return _per_batch_share(_audience_shares(archive, "age", True), measured(archive), "age")
 
 
 def audience_by_age(spark: SparkSession, root: str) -> DataFrame:
