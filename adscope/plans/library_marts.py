@@ -307,15 +307,20 @@ def build_audience_by_region(library_ads: DataFrame, regions: DataFrame,
                              k: int = presets.DOMESTIC_REGION_COUNT,
                              renames: dict[str, str] = presets.REGION_RENAMES,
                              archive: DataFrame | None = None) -> DataFrame:
+    # The main-region list (a scalar subquery) and the shares both read the
+    # archive: write it once.
     archive = _archive(library_ads, archive, ("region_distribution",), cut=True)
-    cells = region_cells(archive)
-    main = _top_regions(cells, k).select("region")
-    # ``main`` has at most k rows, so broadcasting it is bounded.
-    kept = cells.join(F.broadcast(main), "region", "left_semi")
-    sums = kept.groupBy("page_name", "id", "region").agg(strict_sum("pct").alias("pct"))
-    per_id = complete_labels(sums, ["page_name", "id"], "region", {"pct": 0.0})
-    batches = measured(archive).select("id", "batch_id")
-    per_batch = (per_id.join(batches, "id", "inner")
+    main = _top_regions(region_cells(archive), k).select(F.collect_list("region")).scalar()
+    # Per ad, in its row: the cells of main regions, then one sum per main
+    # region (0 where the ad has none, null if a share is unparseable).
+    cells = F.filter("region_distribution", lambda c: F.array_contains(F.col("_main"), c["region"]))
+    is_measured = F.col("impressions_lower").isNotNull() & F.col("impressions_upper").isNotNull()
+    rows = (dated(archive).where(is_measured).withColumn("_main", main)
+            .where(F.coalesce(F.size(cells), F.lit(0)) > 0)
+            .select("page_name", "batch_id", cells.alias("cells"), F.explode("_main").alias("region")))
+    total = F.aggregate(F.filter("cells", lambda c: c["region"] == F.col("region")), F.lit(0.0),
+                        lambda acc, c: acc + to_fraction(c["percentage"]))
+    per_batch = (rows.select("page_name", "batch_id", "region", total.alias("pct"))
                  .groupBy("page_name", "batch_id", "region").agg(strict_mean("pct").alias("share")))
     per_adv = per_batch.groupBy("page_name", "region").agg(F.median("share").alias("share"))
     mapping = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv]) if renames else None
