@@ -17,6 +17,7 @@ from adscope.operators.library import (
 from adscope.operators.ranking import global_rank
 from adscope.operators.staging import cut_lineage
 from adscope.operators.windows import running_totals
+from adscope.sources import versioned
 from adscope.sources.tables import LIBRARY_ADS, REGIONS, read_dimension, read_table
 
 # Batch key texts carried through the archive when a table shows them.
@@ -108,6 +109,23 @@ def build_ad_archive(pulls: DataFrame, archive: DataFrame | None = None,
     return latest_per_key(both, ["id"], ["pulled_at"])
 
 
+def update_ad_archive(pulls: DataFrame, archive_root: str, refreshed_at=None) -> DataFrame:
+    """Merge ``pulls`` into the latest version under ``archive_root`` and write a new version.
+
+    The merge reads the newest committed version (none counts as empty) and
+    writes the result as a new version folder stamped with ``refreshed_at``;
+    nothing is overwritten, so a stopped run leaves the previous version as
+    the current one and a re-run produces the same archive.  Returns the new
+    version as read back from storage.
+    """
+    spark = pulls.sparkSession
+    current = versioned.read_latest(spark, archive_root)
+    merged = build_ad_archive(pulls, None if current is None else current.drop("refreshed_at"),
+                              columns=pulls.columns)
+    path = versioned.write_version(merged, archive_root, refreshed_at)
+    return spark.read.parquet(path).drop("refreshed_at")
+
+
 def merge_ad_archive(spark: SparkSession, root: str) -> DataFrame:
     """The ad archive after merging every pull of the library table."""
     return build_ad_archive(read_table(spark, root, LIBRARY_ADS))

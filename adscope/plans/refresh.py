@@ -42,20 +42,10 @@ MANIFEST = "_manifest"
 
 def merge_archives(spark: SparkSession, root: str, out: str, refreshed_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Merge the new library pulls and search bundles into new archive versions."""
-    pulls = read_table(spark, root, LIBRARY_ADS)
-    lib_root = f"{out}/library_archive"
-    current = versioned.read_latest(spark, lib_root)
-    merged = lib.build_ad_archive(pulls, None if current is None else current.drop("refreshed_at"),
-                                  columns=pulls.columns)
-    lib_path = versioned.write_version(merged, lib_root, refreshed_at)
-
-    bundles = read_table(spark, root, CREATIVE_STATS)
-    search_root = f"{out}/search_archive"
-    current = versioned.read_latest(spark, search_root)
-    ads = search.build_search_ads(bundles, None if current is None else current.drop("refreshed_at"))
-    search_path = versioned.write_version(ads, search_root, refreshed_at)
-    return (spark.read.parquet(lib_path).drop("refreshed_at"),
-            spark.read.parquet(search_path).drop("refreshed_at"))
+    archive = lib.update_ad_archive(read_table(spark, root, LIBRARY_ADS), f"{out}/library_archive", refreshed_at)
+    search_ads = search.update_search_archive(read_table(spark, root, CREATIVE_STATS), f"{out}/search_archive",
+                                              refreshed_at)
+    return archive, search_ads
 
 
 def build_marts(spark: SparkSession, root: str, archive: DataFrame, search_ads: DataFrame) -> dict[str, DataFrame]:

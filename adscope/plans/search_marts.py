@@ -11,6 +11,7 @@ from adscope.operators.aggregates import share_of_group, strict_sum
 from adscope.operators.completion import complete_dates, complete_labels
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.reshape import recode_values
+from adscope.sources import versioned
 from adscope.sources.tables import CREATIVE_STATS, WEEKLY_SPEND, read_table
 
 CREATIVE_COLUMNS = ["ad_id", "bundle_date", "advertiser_id", "advertiser_name", "impressions",
@@ -36,6 +37,19 @@ def build_search_ads(creative_stats: DataFrame, archive: DataFrame | None = None
     return merged.withColumn("advertiser_name", recode_values("advertiser_name", aliases)).select(*CREATIVE_COLUMNS)
 
 
+def update_search_archive(bundles: DataFrame, archive_root: str, refreshed_at=None) -> DataFrame:
+    """Merge creative ``bundles`` into the latest archive version and write a new version.
+
+    A missing archive counts as empty; adding an older bundle again changes
+    nothing.  Returns the new version as read back from storage.
+    """
+    spark = bundles.sparkSession
+    current = versioned.read_latest(spark, archive_root)
+    ads = build_search_ads(bundles, None if current is None else current.drop("refreshed_at"))
+    path = versioned.write_version(ads, archive_root, refreshed_at)
+    return spark.read.parquet(path).drop("refreshed_at")
+
+
 def merge_creative_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Search-platform ads for the country and period, one row per ad id."""
     return build_search_ads(read_table(spark, root, CREATIVE_STATS))

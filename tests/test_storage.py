@@ -132,3 +132,17 @@ def test_archive_stream_restart_neither_loses_nor_doubles(spark, small_dir):
     n_ids = read_table(spark, small_dir, "library_ads").select("id").distinct().count()
     assert first.count() == again.count() == n_ids
     assert again.select("id").distinct().count() == n_ids
+
+
+def test_search_archive_update_is_idempotent(spark, small_dir, scratch):
+    from adscope.plans.search_marts import merge_creative_bundles, update_search_archive
+
+    root = os.path.join(scratch, "search")
+    bundles = read_table(spark, small_dir, "creative_stats")
+    first = update_search_archive(bundles, root, dt.datetime(2021, 1, 1))
+    older = bundles.where(F.col("bundle_date") == F.lit(dt.date(2020, 11, 2)))
+    second = update_search_archive(older, root, dt.datetime(2021, 1, 2))
+    expected = sorted(map(tuple, merge_creative_bundles(spark, small_dir).collect()), key=repr)
+    assert sorted(map(tuple, first.collect()), key=repr) == expected
+    assert sorted(map(tuple, second.collect()), key=repr) == expected
+    assert len(versioned.list_versions(spark, root)) == 2
