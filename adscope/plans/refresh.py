@@ -62,7 +62,6 @@ def build_marts(spark: SparkSession, root: str, archive: DataFrame, search_ads:
     cumulative = spend.build_cumulative_spend(baseline, daily, parties)
     regional = spend.build_regional_spend(spend.build_region_report_rows(read_table(spark, root, REGION_REPORTS), rules))
     snap_ads = snap.build_snap_ads(read_table(spark, root, SNAP_ADS))
-    texts = text.party_texts(archive, rules)
     # The stored archive already holds one row per id: derive the parsed
     # columns by projection instead of shuffling it again per table.
     prepared = prepare_archive(archive, keep=lib.TEXT_KEYS + ("demographic_distribution", "region_distribution"))
@@ -90,8 +89,8 @@ def build_marts(spark: SparkSession, root: str, archive: DataFrame, search_ads:
         "cumulative_spend": cumulative,
         "regional_spend": regional,
         "regional_budget_share": spend.build_regional_budget_share(regional, parties),
-        "top_words": text.build_top_words(texts, stop),
-        "top_bigrams": text.build_top_bigrams(texts, stop),
+        "top_words": text.build_top_words(archive, rules, stop),
+        "top_bigrams": text.build_top_bigrams(archive, rules, stop),
     }
 
 

@@ -14,13 +14,18 @@ from adscope.operators.reshape import filter_members
 from adscope.sources.tables import LIBRARY_ADS, PARTY_RULES, STOP_TERMS, read_dimension, read_table
 
 
-def party_texts(library_ads: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """Archive rows (latest pull per id, any date) with a body: id, party, body and a body key."""
-    rows = library_ads.select("id", "pulled_at", "funding_entity", "ad_creative_body")
+def text_keys(library_ads: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """Archive rows (latest pull per id, any date) with a body, narrow: id, party, body key.
+
+    The 256-bit key of the body is computed on every pull row before the
+    shuffle, so choosing the latest pull per id moves keys, not texts.
+    """
+    rows = library_ads.select("id", "pulled_at", "funding_entity",
+                              F.col("ad_creative_body").isNotNull().alias("has_body"),
+                              batch_key("ad_creative_body").alias("body_key"))
     archive = latest_per_key(rows, ["id"], ["pulled_at"])
-    return (archive.where(F.col("ad_creative_body").isNotNull())
-            .select("id", rules_expression(rules, "funding_entity").alias("party"), "ad_creative_body",
-                    batch_key("ad_creative_body").alias("body_key")))
+    return (archive.where("has_body")
+            .select("id", rules_expression(rules, "funding_entity").alias("party"), "body_key"))
 
 
 def _drop_parties(df: DataFrame, excluded) -> DataFrame:
@@ -28,13 +33,19 @@ def _drop_parties(df: DataFrame, excluded) -> DataFrame:
     return filter_members(df, "party", excluded, negate=True)
 
 
-def _one_per_text(df: DataFrame) -> DataFrame:
-    """One row per distinct body text: the row with the smallest id.
+def _one_per_text(keys: DataFrame) -> DataFrame:
+    """One row per distinct body key: the row with the smallest id (narrow rows only)."""
+    return first_per_key(keys, ["body_key"], ["id"])
+
+
+def chosen_texts(library_ads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The body of each chosen id's latest pull, with the chosen row's party.
 
-    Grouping is on a 256-bit key of the text, so the shuffle key stays short
-    even for long texts.
+    Pulls are joined to the chosen ids and reduced to the latest pull per id
+    on the same id partitioning, so each text crosses the network once.
     """
-    return first_per_key(df, ["body_key"], ["id"])
+    pulls = library_ads.select("id", "pulled_at", "ad_creative_body").join(chosen.select("id", "party"), "id", "inner")
+    return latest_per_key(pulls, ["id"], ["pulled_at"]).select("id", "party", "ad_creative_body")
 
 
 def _top_terms(terms: DataFrame, term: str, k: int) -> DataFrame:
@@ -44,10 +55,10 @@ def _top_terms(terms: DataFrame, term: str, k: int) -> DataFrame:
                   .where(F.col("rank") <= k).select("party", term, "n", "rank"))
 
 
-def build_top_words(texts: DataFrame, stop_terms: DataFrame, k: int = presets.TOP_TERMS,
-                    excluded=presets.TEXT_EXCLUDED_PARTIES) -> DataFrame:
+def build_top_words(library_ads: DataFrame, rules: list[tuple[str, str]], stop_terms: DataFrame,
+                    k: int = presets.TOP_TERMS, excluded=presets.TEXT_EXCLUDED_PARTIES) -> DataFrame:
     """Per party the ``k`` most frequent words; excluded parties go before texts are deduplicated."""
-    kept = _one_per_text(_drop_parties(texts, excluded))
+    kept = chosen_texts(library_ads, _one_per_text(_drop_parties(text_keys(library_ads, rules), excluded)))
     words = kept.select("party", F.explode(tokens("ad_creative_body")).alias("word"))
     stop = stop_terms.where(F.col("kind") == "word").select(F.col("term").alias("word"))
     return _top_terms(words.join(stop, "word", "left_anti"), "word", k)
@@ -56,14 +67,13 @@ def build_top_words(texts: DataFrame, stop_terms: DataFrame, k: int = presets.TO
 def top_words(spark: SparkSession, root: str) -> DataFrame:
     """Per party, the ten most frequent words in ad texts, stop words removed."""
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
-    return build_top_words(party_texts(read_table(spark, root, LIBRARY_ADS), rules),
-                           read_dimension(spark, root, STOP_TERMS))
+    return build_top_words(read_table(spark, root, LIBRARY_ADS), rules, read_dimension(spark, root, STOP_TERMS))
 
 
-def build_top_bigrams(texts: DataFrame, stop_terms: DataFrame, k: int = presets.TOP_TERMS,
-                      excluded=presets.TEXT_EXCLUDED_PARTIES) -> DataFrame:
+def build_top_bigrams(library_ads: DataFrame, rules: list[tuple[str, str]], stop_terms: DataFrame,
+                      k: int = presets.TOP_TERMS, excluded=presets.TEXT_EXCLUDED_PARTIES) -> DataFrame:
     """Per party the ``k`` most frequent word pairs; texts are deduplicated before parties are excluded."""
-    kept = _drop_parties(_one_per_text(texts), excluded)
+    kept = chosen_texts(library_ads, _drop_parties(_one_per_text(text_keys(library_ads, rules)), excluded))
     pairs = kept.select("party", F.explode(bigrams(tokens("ad_creative_body"))).alias("bigram"))
     stop = stop_terms.where(F.col("kind") == "phrase").select(F.col("term").alias("bigram"))
     return _top_terms(pairs.join(stop, "bigram", "left_anti"), "bigram", k)
@@ -72,5 +82,4 @@ def build_top_bigrams(texts: DataFrame, stop_terms: DataFrame, k: int = presets.
 def top_bigrams(spark: SparkSession, root: str) -> DataFrame:
     """Per party, the ten most frequent word pairs in ad texts, stop phrases removed."""
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
-    return build_top_bigrams(party_texts(read_table(spark, root, LIBRARY_ADS), rules),
-                             read_dimension(spark, root, STOP_TERMS))
+    return build_top_bigrams(read_table(spark, root, LIBRARY_ADS), rules, read_dimension(spark, root, STOP_TERMS))
