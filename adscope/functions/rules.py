@@ -17,13 +17,13 @@ from adscope import presets
 def collect_rules(rules: DataFrame, max_rules: int = presets.MAX_DIMENSION_ROWS) -> list[tuple[str, str]]:
     """The rules as ``(pattern, party)`` pairs in rule order.
 
-    The rule table is a small dimension; its size is checked before it is
-    brought to the driver.
+    The rule table is a small dimension; at most ``max_rules + 1`` rows are
+    brought to the driver, and more than ``max_rules`` is an error.
     """
-    n = rules.count()
-    if n > max_rules:
-        raise ValueError(f"rule table has {n} rows, more than the limit of {max_rules}")
-    rows = rules.select("rule_order", "pattern", "party").orderBy("rule_order").collect()
+    rows = rules.select("rule_order", "pattern", "party").limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise ValueError(f"rule table has more than the limit of {max_rules} rows")
+    rows = sorted(rows, key=lambda r: (r["rule_order"] is None, r["rule_order"]))
     return [(r["pattern"], r["party"]) for r in rows]
 
 

@@ -163,12 +163,17 @@ def batch_descriptors(measured_rows: DataFrame) -> DataFrame:
                  *[F.first(c).alias(c) for c in DESCRIPTOR_COLUMNS]))
 
 
-def excluded_cell(cols: Sequence[str], patterns=presets.AUDIENCE_EXCLUDED) -> Column:
-    """True when any of the columns contains one of the excluded texts (null never does)."""
+def excluded_cell(cols: Sequence[str | Column], patterns=presets.AUDIENCE_EXCLUDED) -> Column:
+    """True when any of the columns contains one of the excluded texts (null never does).
+
+    Columns may be names or expressions, such as fields of an array element
+    inside a higher-order function.
+    """
     cond = F.lit(False)
     for c in cols:
+        col = F.col(c) if isinstance(c, str) else c
         for p in patterns:
-            cond = cond | F.coalesce(F.col(c).contains(p), F.lit(False))
+            cond = cond | F.coalesce(col.contains(p), F.lit(False))
     return cond
 
 

@@ -11,8 +11,8 @@ from adscope.operators.aggregates import strict_mean, strict_median, strict_sum
 from adscope.operators.completion import complete_dates, complete_labels, null_safe_join
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.library import (
-    DESCRIPTOR_COLUMNS, ad_archive, assign_batches, batch_descriptors, batch_medians, dated, measured,
-    region_cells, weighted_totals,
+    DESCRIPTOR_COLUMNS, ad_archive, assign_batches, batch_descriptors, batch_medians, dated, excluded_cell,
+    measured, region_cells, weighted_totals,
 )
 from adscope.operators.ranking import global_rank
 from adscope.operators.staging import cut_lineage
@@ -217,13 +217,6 @@ def reach_by_unique_ad(spark: SparkSession, root: str) -> DataFrame:
 SHARE_DECIMAL = "decimal(38,18)"
 
 
-def _is_excluded(text: Column) -> Column:
-    cond = F.lit(False)
-    for p in presets.AUDIENCE_EXCLUDED:
-        cond = cond | F.coalesce(text.contains(p), F.lit(False))
-    return cond
-
-
 def _audience_shares(archive: DataFrame, label: str, keep_without_cells: bool) -> DataFrame:
     """Per measured id and every ``label`` value seen for its advertiser: the id's share in percent.
 
@@ -240,7 +233,7 @@ def _audience_shares(archive: DataFrame, label: str, keep_without_cells: bool) -
     rounded half-even to two decimals after scaling to percent.
     """
     def kept_cell(c: Column) -> Column:
-        ok = ~_is_excluded(c["gender"]) & ~_is_excluded(c["age"])
+        ok = ~excluded_cell([c["gender"], c["age"]])
         return ok & c["gender"].isNotNull() if label == "gender" else ok
 
     cells = F.filter("demographic_distribution", kept_cell)
