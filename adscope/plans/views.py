@@ -17,7 +17,8 @@ from adscope.operators.decorate import FALLBACK_COLORS, attach_advertiser_id, at
 from adscope.operators.library import ad_archive, batch_medians, measured, weighted_totals
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.reshape import recode_values
-from adscope.operators.windows import rank_within, running_totals
+from adscope.operators.ranking import rank_in_groups
+from adscope.operators.windows import running_totals
 from adscope.plans import library_marts as lib
 from adscope.plans import search_marts as search
 from adscope.plans import spend_marts as spend
@@ -161,9 +162,10 @@ def _ranked(rows: DataFrame, advertisers: Sequence[str] | None = None, drop_null
         rows = rows.where(F.col("advertiser_name").isin(list(advertisers)))
     if drop_nulls:
         rows = rows.where(F.col("value").isNotNull())
-    # One row per advertiser and platform: the window partitions hold
-    # aggregated advertisers, not ads.
-    return rank_within(rows, ["platform"], "value", "advertiser_name").withColumn("rank", F.col("rank").cast("int"))
+    # Ranks within platform come from a distributed sort, so the number of
+    # advertisers never has to fit one task.
+    order = [F.col("value").desc_nulls_last(), F.col("advertiser_name").asc_nulls_first()]
+    return rank_in_groups(rows, ["platform"], order).withColumn("rank", F.col("rank").cast("int"))
 
 
 def build_ranked_ad_counts(library_totals: DataFrame, search_totals: DataFrame,

@@ -184,3 +184,16 @@ def test_ngrams(spark):
     df = spark.createDataFrame([(["a", "b", "c", "d"],), (["a", "b"],), ([],)], "t array<string>")
     assert [r[0] for r in df.select(ngrams("t", 3)).collect()] == [["a b c", "b c d"], [], []]
     assert [r[0] for r in df.select(ngrams("t", 2)).collect()] == [["a b", "b c", "c d"], ["a b"], []]
+
+
+def test_rank_in_groups_matches_brute_force(spark):
+    from adscope.operators.ranking import rank_in_groups
+
+    random.seed(11)
+    rows = [(random.choice(["a", "b", None]), f"n{i}", random.choice([None, 1.0, 2.0, 5.0])) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, name string, v double").repartition(5)
+    got = {(r["g"], r["name"]): r["rank"] for r in
+           rank_in_groups(df, ["g"], [F.col("v").desc_nulls_last(), F.col("name").asc()]).collect()}
+    for g in ("a", "b", None):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2] is None, -(r[2] or 0), r[1]))
+        assert [got[(g, r[1])] for r in members] == list(range(1, len(members) + 1))
