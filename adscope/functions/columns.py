@@ -36,14 +36,19 @@ def to_fraction(c: str | Column) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-def to_exact_share(c: str | Column, scale: int = 18) -> Column:
-    """Text share to an exact decimal; unparseable text and ``NaN`` give null.
+SHARE_DECIMAL = "decimal(24,18)"
+
+
+def to_exact_share(c: str | Column) -> Column:
+    """Text share to an exact decimal(24,18); unparseable text and ``NaN`` give null.
 
     Sums of exact decimals do not depend on the order rows are added in, so
     a share rounded after summing is the same however the rows are
-    partitioned.
+    partitioned.  Six integer digits leave room for sums of many shares while
+    keeping additions and products within Spark's 38-digit limit, so no
+    step drops a decimal.
     """
-    return _col(c).try_cast(f"decimal(38,{scale})")
+    return _col(c).try_cast(SHARE_DECIMAL)
 
 
 def floor_zero(c: str | Column, eps: float = presets.ZERO_FLOOR) -> Column:

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adscope import presets
-from adscope.functions.columns import day_from_text, to_double, to_exact_share, to_fraction
-from adscope.operators.aggregates import strict_mean, strict_median, strict_sum
+from adscope.functions.columns import SHARE_DECIMAL, day_from_text, to_double, to_exact_share, to_fraction
+from adscope.operators.aggregates import all_present, strict_mean, strict_median, strict_sum
 from adscope.operators.completion import complete_dates, complete_labels, null_safe_join
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.library import (
     DESCRIPTOR_COLUMNS, ad_archive, assign_batches, batch_descriptors, batch_medians, dated, excluded_cell,
     measured, region_cells, weighted_totals,
 )
-from adscope.operators.ranking import global_rank
+from adscope.operators.ranking import global_rank, middle_values
 from adscope.operators.staging import cut_lineage
 from adscope.operators.windows import running_totals
 from adscope.sources import versioned
@@ -214,9 +214,6 @@ def reach_by_unique_ad(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- audiences
 
-SHARE_DECIMAL = "decimal(38,18)"
-
-
 def _audience_shares(archive: DataFrame, label: str, keep_without_cells: bool) -> DataFrame:
     """Per measured id and every ``label`` value seen for its advertiser: the id's share in percent.
 
@@ -329,15 +326,24 @@ def build_audience_by_region(library_ads: DataFrame, regions: DataFrame,
     rows = (dated(archive).where(is_measured).withColumn("_main", main)
             .where(F.coalesce(F.size(cells), F.lit(0)) > 0)
             .select("page_name", "batch_id", cells.alias("cells"), F.explode("_main").alias("region")))
-    total = F.aggregate(F.filter("cells", lambda c: c["region"] == F.col("region")), F.lit(0.0),
-                        lambda acc, c: acc + to_fraction(c["percentage"]))
+    zero = F.lit(0).cast(SHARE_DECIMAL)
+    total = F.aggregate(F.filter("cells", lambda c: c["region"] == F.col("region")), zero,
+                        lambda acc, c: (acc + to_exact_share(c["percentage"])).cast(SHARE_DECIMAL))
+    # Exact decimals throughout: the batch mean is rounded once at 18
+    # decimals, and the median of two middle means is scaled to percent
+    # before rounding, so ties at two decimals do not depend on summation
+    # order.  The median over batches is taken from ranked rows, so an
+    # advertiser with most of the batches is not held by one task.
     per_batch = (rows.select("page_name", "batch_id", "region", total.alias("pct"))
-                 .groupBy("page_name", "batch_id", "region").agg(strict_mean("pct").alias("share")))
-    per_adv = per_batch.groupBy("page_name", "region").agg(F.median("share").alias("share"))
+                 .groupBy("page_name", "batch_id", "region")
+                 .agg(F.when(all_present("pct"), (F.sum("pct") / F.count(F.lit(1))).cast(SHARE_DECIMAL))
+                      .alias("share")))
+    mids = middle_values(per_batch, ["page_name", "region"], "share")
+    per_adv = mids.select("page_name", "region", ((F.col("lo") + F.col("hi")) * 50).alias("pct"))
     mapping = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv]) if renames else None
     name = F.coalesce(F.try_element_at(mapping, F.col("region")), F.col("region")) if renames else F.col("region")
     shares = per_adv.select(name.alias("region"), F.col("page_name").alias("advertiser_name"),
-                            F.bround(F.col("share") * 100, 2).alias("percentage"))
+                            F.bround(F.col("pct"), 2).cast("double").alias("percentage"))
     dims = regions.select(F.col("name").alias("region")).distinct()
     return dims.join(shares, "region", "left").select("region", "advertiser_name", "percentage")
 

@@ -197,3 +197,21 @@ def test_rank_in_groups_matches_brute_force(spark):
     for g in ("a", "b", None):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2] is None, -(r[2] or 0), r[1]))
         assert [got[(g, r[1])] for r in members] == list(range(1, len(members) + 1))
+
+
+def test_middle_values_give_the_median(spark):
+    import statistics
+
+    from adscope.operators.ranking import middle_values
+
+    random.seed(5)
+    rows = [(g, random.choice([None, 1.0, 2.0, 2.5, 7.0, 9.0])) for g in ("a", "b", "c") for _ in range(random.randint(1, 30))]
+    rows += [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {r["g"]: (r["lo"], r["hi"]) for r in middle_values(df, ["g"], "v").collect()}
+    for g in ("a", "b", "c", "d"):
+        vals = [v for k, v in rows if k == g and v is not None]
+        if not vals:
+            assert got[g] == (None, None)
+        else:
+            assert (got[g][0] + got[g][1]) / 2 == statistics.median(vals)
