@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,21 +79,20 @@ def ingest_library_pulls(spark: SparkSession, root: str) -> DataFrame:
     return build_ingested_pulls(read_table(spark, root, LIBRARY_ADS)).select(*INGEST_COLUMNS)
 
 
-def write_ingested_pulls(ingested: DataFrame, out: str, quarantine: str) -> None:
+def write_ingested_pulls(ingested: DataFrame, out: str, quarantine: str, refreshed_at=None) -> tuple[str, str]:
     """Write valid rows to ``out`` and invalid rows, with the reason, to ``quarantine``.
 
-    Both tables are partitioned by pull day and written with dynamic
-    partition overwrite, so re-running after a stop rewrites the same days
-    instead of losing or doubling pulls.
+    Each run writes a new committed version of both tables (valid rows
+    partitioned by pull day), stamped with the same refresh time; earlier
+    versions are never touched.  A stopped run leaves no committed version,
+    so re-running neither loses nor doubles pulls.  Returns both paths.
     """
-    day = F.to_date("pulled_at").alias("pull_day")
-    staged = ingested.withColumn("pull_day", day)
-    (staged.where("is_valid").drop("invalid_reason")
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("pull_day").parquet(out))
-    (staged.where(~F.col("is_valid"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("pull_day").parquet(quarantine))
+    refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    staged = ingested.withColumn("pull_day", F.to_date("pulled_at"))
+    good = versioned.write_version(staged.where("is_valid").drop("invalid_reason"), out, refreshed_at,
+                                   partition_by=["pull_day"])
+    bad = versioned.write_version(staged.where(~F.col("is_valid")), quarantine, refreshed_at)
+    return good, bad
 
 
 # --------------------------------------------------------------------------- archive

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscope import presets
 from adscope.operators.aggregates import strict_sum
 from adscope.operators.completion import complete_dates
+from adscope.sources import versioned
 from adscope.sources.tables import SNAP_ADS, read_table
 
 
@@ -28,10 +31,10 @@ def ingest_snap_ads(spark: SparkSession, root: str) -> DataFrame:
     return build_snap_ads(read_table(spark, root, SNAP_ADS))
 
 
-def write_snap_ads(ads: DataFrame, out: str) -> None:
-    """Write the typed list, partitioned by start day (re-runs rewrite the same days)."""
-    (ads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_day").parquet(out))
+def write_snap_ads(ads: DataFrame, out: str, refreshed_at=None) -> str:
+    """Write the typed list as a new committed version, partitioned by start day."""
+    refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return versioned.write_version(ads, out, refreshed_at, partition_by=["start_day"])
 
 
 def build_snap_daily_activity(ads: DataFrame) -> DataFrame:

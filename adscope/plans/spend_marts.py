@@ -8,6 +8,8 @@ imputes a whole number from 1 to 100 fixed by the row's file and page.
 
 from __future__ import annotations
 
+import datetime as dt
+
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from adscope.functions.rules import collect_rules, rules_expression
 from adscope.operators.aggregates import lenient_sum
 from adscope.operators.completion import complete_dates, complete_labels
 from adscope.operators.windows import latest_per_group, running_totals
+from adscope.sources import versioned
 from adscope.sources.tables import (
     LIBRARY_ADS, PARTIES, PARTY_RULES, REGION_REPORTS, SPEND_REPORTS, read_dimension, read_table,
 )
@@ -63,18 +66,19 @@ def ingest_spend_reports(spark: SparkSession, root: str) -> DataFrame:
     return build_spend_report_rows(read_table(spark, root, SPEND_REPORTS), rules)
 
 
-def write_spend_report_rows(rows: DataFrame, out: str, quarantine: str) -> None:
+def write_spend_report_rows(rows: DataFrame, out: str, quarantine: str, refreshed_at=None) -> tuple[str, str]:
     """Write dated rows partitioned by report date; rows without a date go to quarantine.
 
-    Dynamic partition overwrite makes a re-run after a stop rewrite the same
-    report days instead of doubling them.
+    Each run writes a new committed version of both tables, so a stopped run
+    leaves the previous versions current and a re-run never doubles rows.
+    Returns both paths.
     """
-    (rows.where(F.col("report_date").isNotNull())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date").parquet(out))
-    (rows.where(F.col("report_date").isNull())
-         .withColumn("reason", F.lit("no date in file name"))
-         .write.mode("append").parquet(quarantine))
+    refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    good = versioned.write_version(rows.where(F.col("report_date").isNotNull()), out, refreshed_at,
+                                   partition_by=["report_date"])
+    bad = versioned.write_version(rows.where(F.col("report_date").isNull())
+                                  .withColumn("reason", F.lit("no date in file name")), quarantine, refreshed_at)
+    return good, bad
 
 
 def build_party_attribution(library_ads: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -243,14 +247,15 @@ def ingest_region_reports(spark: SparkSession, root: str) -> DataFrame:
     return build_region_report_rows(read_table(spark, root, REGION_REPORTS), rules)
 
 
-def write_region_report_rows(rows: DataFrame, out: str, quarantine: str) -> None:
-    """Write rows with a date and region; the others go to quarantine with the reason."""
+def write_region_report_rows(rows: DataFrame, out: str, quarantine: str, refreshed_at=None) -> tuple[str, str]:
+    """Write rows with a date and region as a new version; the others go to quarantine with the reason."""
+    refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ok = F.col("report_date").isNotNull() & F.col("region").isNotNull()
-    (rows.where(ok).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date").parquet(out))
+    good = versioned.write_version(rows.where(ok), out, refreshed_at, partition_by=["report_date"])
     reason = F.concat_ws(",", F.when(F.col("report_date").isNull(), F.lit("no date")),
                          F.when(F.col("region").isNull(), F.lit("no region")))
-    rows.where(~ok).withColumn("reason", reason).write.mode("append").parquet(quarantine)
+    bad = versioned.write_version(rows.where(~ok).withColumn("reason", reason), quarantine, refreshed_at)
+    return good, bad
 
 
 def build_regional_spend(region_rows: DataFrame) -> DataFrame:

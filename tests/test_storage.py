@@ -31,11 +31,12 @@ def test_versions_are_new_folders_and_uncommitted_ones_are_ignored(spark, scratc
 def test_ingested_pulls_quarantine_and_rerun(spark, small_dir, scratch):
     out, bad = os.path.join(scratch, "pulls"), os.path.join(scratch, "quarantine")
     ingested = lib.build_ingested_pulls(read_table(spark, small_dir, "library_ads"))
-    for _ in range(2):
-        lib.write_ingested_pulls(ingested, out, bad)
+    for day in (1, 2):
+        lib.write_ingested_pulls(ingested, out, bad, dt.datetime(2021, 1, day))
     n_valid = ingested.where("is_valid").count()
-    assert spark.read.parquet(out).count() == n_valid
-    quarantined = spark.read.parquet(bad)
+    assert len(versioned.list_versions(spark, out)) == 2
+    assert versioned.read_latest(spark, out).count() == n_valid
+    quarantined = versioned.read_latest(spark, bad)
     assert quarantined.count() == ingested.count() - n_valid
     assert quarantined.where(F.col("invalid_reason").isNull()).count() == 0
 
@@ -43,10 +44,22 @@ def test_ingested_pulls_quarantine_and_rerun(spark, small_dir, scratch):
 def test_spend_report_rows_partitioned_by_date(spark, small_dir, scratch):
     out, bad = os.path.join(scratch, "reports"), os.path.join(scratch, "bad")
     rows = spend.ingest_spend_reports(spark, small_dir)
-    spend.write_spend_report_rows(rows, out, bad)
-    spend.write_spend_report_rows(rows, out, bad)
-    assert spark.read.parquet(out).count() == rows.where("report_date IS NOT NULL").count()
-    assert any(name.startswith("report_date=") for name in os.listdir(out))
+    spend.write_spend_report_rows(rows, out, bad, dt.datetime(2021, 1, 1))
+    path, _ = spend.write_spend_report_rows(rows, out, bad, dt.datetime(2021, 1, 2))
+    assert versioned.read_latest(spark, out).count() == rows.where("report_date IS NOT NULL").count()
+    assert versioned.read_latest(spark, bad).count() == rows.where("report_date IS NULL").count()
+    assert any(name.startswith("report_date=") for name in os.listdir(path))
+
+
+def test_region_rows_and_snap_ads_are_versioned(spark, small_dir, scratch):
+    from adscope.plans import snap_marts
+
+    rows = spend.ingest_region_reports(spark, small_dir)
+    spend.write_region_report_rows(rows, os.path.join(scratch, "r"), os.path.join(scratch, "rq"))
+    assert versioned.read_latest(spark, os.path.join(scratch, "r")).count() == rows.count()
+    ads = snap_marts.ingest_snap_ads(spark, small_dir)
+    snap_marts.write_snap_ads(ads, os.path.join(scratch, "s"))
+    assert versioned.read_latest(spark, os.path.join(scratch, "s")).count() == ads.count()
 
 
 def test_refresh_writes_a_bundle_and_merges_archives(spark, small_dir, scratch):
