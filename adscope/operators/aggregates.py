@@ -37,6 +37,22 @@ def strict_mean(c: str | Column) -> Column:
     return F.when(all_present(c), F.avg(_col(c)))
 
 
+def exact_sum(c: str | Column, scale: int = 6) -> Column:
+    """Sum of money amounts as an exact decimal, returned as a double.
+
+    Amounts with at most ``scale`` decimals (bounds, their midpoints and
+    medians, floored zeros of 0.01) are summed without rounding error, so the
+    total does not depend on the order rows arrive in, and equal totals stay
+    equal for ranking.
+    """
+    return F.sum(_col(c).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def strict_exact_sum(c: str | Column, scale: int = 6) -> Column:
+    """:func:`exact_sum` that is null as soon as one input is null."""
+    return F.when(all_present(c), exact_sum(c, scale))
+
+
 def lenient_sum(c: str | Column) -> Column:
     """Sum of the non-null inputs; 0 when there are none."""
     return F.coalesce(F.sum(_col(c)), F.lit(0.0))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adscope import presets
 from adscope.functions.columns import batch_key, day_from_text, floor_zero, to_double, to_exact_share, to_fraction
-from adscope.operators.aggregates import approx_or_exact_median, strict_median, strict_sum
+from adscope.operators.aggregates import approx_or_exact_median, strict_exact_sum, strict_median
 from adscope.operators.dedupe import latest_per_key
 
 BATCH_KEYS = ("ad_creative_body", "ad_creative_link_title", "page_name", "page_id")
@@ -144,10 +144,13 @@ def batch_medians(measured_rows: DataFrame, approx: bool = False,
 
 
 def weighted_totals(per_batch: DataFrame, by: Sequence[str] = ("page_name",)) -> DataFrame:
-    """Sum of batch median × id count per group; ``n`` counts batches."""
+    """Sum of batch median × id count per group; ``n`` counts batches.
+
+    Sums are exact (see ``exact_sum``), so totals do not depend on partitioning.
+    """
     aggs = [F.count(F.lit(1)).cast("bigint").alias("n")]
     for m in MEASURES:
-        aggs.append(strict_sum(F.col(m) * F.col("n_ids")).alias(RANGE_OUTPUTS[m]))
+        aggs.append(strict_exact_sum(F.col(m) * F.col("n_ids")).alias(RANGE_OUTPUTS[m]))
     return per_batch.groupBy(*by).agg(*aggs).withColumnRenamed("page_name", "advertiser_name")
 
 

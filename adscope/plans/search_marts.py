@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adscope import presets
 from adscope.functions.columns import floor_zero, week_start_sunday
-from adscope.operators.aggregates import share_of_group, strict_sum
+from adscope.operators.aggregates import exact_sum, share_of_group, strict_sum
 from adscope.operators.completion import complete_dates, complete_labels
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.reshape import recode_values
@@ -108,7 +108,7 @@ def search_ids(search_ads: DataFrame) -> DataFrame:
 
 def build_creative_totals(search_ads: DataFrame, weekly: DataFrame) -> DataFrame:
     totals = _measured_search_ads(search_ads).groupBy("advertiser_name").agg(*_range_sums())
-    spend = weekly.groupBy("advertiser_name").agg(F.sum("spend_eur").alias("spend_eur"))
+    spend = weekly.groupBy("advertiser_name").agg(exact_sum("spend_eur").alias("spend_eur"))
     return (totals.join(spend, "advertiser_name", "left")
                   .join(search_ids(search_ads), "advertiser_name", "left")
                   .select("advertiser_name", "advertiser_id", "n", *RANGE_COLUMNS, "spend_eur"))
