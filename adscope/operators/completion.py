@@ -1,9 +1,12 @@
 """Grid completion: adding missing key combinations with fill values.
 
 Completion is defined as a product of observed key values, so the grid is
-built from aggregated, distinct values only.  Label lists come from scalar
-subqueries that stay inside the plan (no action, no driver round trip) and
+built from aggregated, distinct values only.  Label lists and date spans come
+from scalar subqueries that stay inside the plan (no driver round trip) and
 carry a size guard that stops the query if a label list grows beyond a bound.
+Spark plans scalar subqueries on their own, so the (aggregated, small) input
+of a completion is checkpointed first: the subqueries and the grid join then
+read it instead of re-deriving it from the raw tables.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adscope import presets
+from adscope.operators.staging import cut_lineage
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -63,6 +67,7 @@ def complete_labels(df: DataFrame, entity: Sequence[str], label: str, fill: Mapp
     ``df`` is an aggregated table with at most one row per entity and label.
     """
     entity = list(entity)
+    df = cut_lineage(df)
     grid = (df.select(*entity).distinct()
               .select(*entity, F.explode(label_array(df, label, max_labels)).alias("_l"))
               .select(*entity, F.col("_l.v").alias(label)))
@@ -97,6 +102,7 @@ def complete_dates(df: DataFrame, entity: Sequence[str], date: str, fill: Mappin
     """
     entity = list(entity)
     if start is None or end is None:
+        df = cut_lineage(df)
         # One scalar subquery gives both limits.
         span = df.select(F.struct(F.min(date).alias("lo"), F.max(date).alias("hi"))).scalar()
     lo = F.lit(start) if start is not None else span["lo"]

@@ -23,5 +23,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The write happens now.  With ``spark.cleaner.referenceTracking.cleanCheckpoints``
     on, Spark removes the files once the returned DataFrame is no longer used.
     """
+    if df._jdf.queryExecution().analyzed().nodeName() == "LogicalRDD":
+        # Already read from a checkpoint: nothing upstream to cut.
+        return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -19,6 +19,7 @@ from adscope.functions.columns import censored_amount, keyed_whole_number, to_do
 from adscope.functions.rules import collect_rules, rules_expression
 from adscope.operators.aggregates import lenient_sum
 from adscope.operators.completion import complete_dates, complete_labels
+from adscope.operators.staging import cut_lineage
 from adscope.operators.windows import latest_per_group, running_totals
 from adscope.sources import versioned
 from adscope.sources.tables import (
@@ -152,6 +153,9 @@ def build_cumulative_spend(baseline: DataFrame, daily: DataFrame, parties: DataF
     and ``s + 50k`` on every censored day instead of the reported formula.
     """
     listed = parties.select(F.col("advertiser_name").alias("party"), "color")
+    # Baseline and daily rows are small aggregates read by several branches
+    # below; cut their lineage so the report files are read once.
+    baseline, daily = cut_lineage(baseline), cut_lineage(daily)
     base = (baseline.join(listed.select("party"), "party", "left_semi")
             .select("party", F.col("report_date").alias("base_date"), F.col("spent_since_sepfirst").alias("b"),
                     F.col("n_below_100").alias("base_n"))
@@ -291,8 +295,8 @@ def regional_budget_share(spark: SparkSession, root: str) -> DataFrame:
 
 def build_regional_cumulative_spend(regional: DataFrame, parties: DataFrame) -> DataFrame:
     listed = regional.join(parties.select(F.col("advertiser_name").alias("party")), "party", "left_semi")
-    daily = (listed.groupBy("party", "region", "report_date")
-             .agg(lenient_sum("amount_spent_eur").alias("amount_spent_eur")))
+    daily = cut_lineage(listed.groupBy("party", "region", "report_date")
+                        .agg(lenient_sum("amount_spent_eur").alias("amount_spent_eur")))
     full = complete_dates(daily, ["party", "region"], "report_date", {"amount_spent_eur": 0.0})
     run = running_totals(full.withColumn("cum_spent", F.col("amount_spent_eur")),
                          ["party", "region"], ["report_date"], ["cum_spent"])
