@@ -11,7 +11,8 @@ the log can grow for a long time before a compaction is worth it.
   an epoch only repeats rows, which keep-latest collapses.
 
 The final archive equals the batch merge of all pulls, whatever the order
-and split of arrival.
+and split of arrival.  :func:`compact_archive` writes the resolved archive as
+a snapshot; reads then start from the newest snapshot.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from adscope.operators.dedupe import latest_per_key
 from adscope.sources.tables import LIBRARY_ADS
-from adscope.sources.versioned import epoch_committed, list_versions, write_epoch_version
+from adscope.sources.versioned import VERSION_PREFIX, epoch_committed, list_versions, write_epoch_version
 from adscope.streaming.common import run_available_now, table_stream, work_folder
 
 STREAM_ARCHIVE_COLUMNS = ["id", "pulled_at", "page_id", "page_name", "ad_creative_body", "spend", "impressions"]
+SNAPSHOTS = "_snapshots"
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -40,13 +42,37 @@ def log_sink(log_root: str):
     return sink
 
 
+def _epoch(version: str) -> int:
+    return int(version[len(VERSION_PREFIX):].split("-", 1)[0])
+
+
 def read_archive(spark: SparkSession, log_root: str, schema) -> DataFrame:
-    """The archive: latest row per id over every committed epoch of the log."""
-    versions = list_versions(spark, log_root)
-    if not versions:
+    """The archive: latest row per id over the newest compaction and every later epoch of the log."""
+    root = log_root.rstrip("/")
+    snapshots = list_versions(spark, f"{root}/{SNAPSHOTS}")
+    covered = _epoch(snapshots[-1]) if snapshots else -1
+    paths = [f"{root}/{SNAPSHOTS}/{snapshots[-1]}"] if snapshots else []
+    paths += [f"{root}/{v}" for v in list_versions(spark, root) if _epoch(v) > covered]
+    if not paths:
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(*[f"{log_root.rstrip('/')}/{v}" for v in versions])
-    return _latest(log)
+    return _latest(spark.read.parquet(*paths).select(*STREAM_ARCHIVE_COLUMNS))
+
+
+def compact_archive(spark: SparkSession, log_root: str, schema) -> str | None:
+    """Write the resolved archive as a snapshot covering every committed epoch so far.
+
+    Later reads start from the snapshot and add only newer epochs, so the
+    work of a read stops growing with the age of the log.  Epoch folders are
+    left in place; a stopped compaction leaves no committed snapshot and
+    changes nothing.  Returns the snapshot path, or None for an empty log.
+    """
+    root = log_root.rstrip("/")
+    epochs = list_versions(spark, root)
+    if not epochs:
+        return None
+    last = max(_epoch(v) for v in epochs)
+    resolved = read_archive(spark, root, schema)
+    return write_epoch_version(resolved, f"{root}/{SNAPSHOTS}", last)
 
 
 def run_archive_upsert(pulls: DataFrame, folder: str) -> str:

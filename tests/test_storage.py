@@ -134,6 +134,13 @@ def test_archive_log_keeps_the_latest_row_whatever_the_arrival(spark, scratch):
     sink(rows(("1", t1, "ignored replay")), 1)  # a replayed epoch is skipped
     got = sorted((r["id"], r["ad_creative_body"]) for r in read_archive(spark, log, schema).collect())
     assert got == [("1", "new"), ("2", "b"), ("3", "c")]
+    # After a compaction, reads start from the snapshot and still see later epochs.
+    from adscope.streaming.archive_upsert import compact_archive
+
+    assert compact_archive(spark, log, schema) is not None
+    sink(rows(("2", t2, "B"), ("4", t1, "d")), 2)
+    got = sorted((r["id"], r["ad_creative_body"]) for r in read_archive(spark, log, schema).collect())
+    assert got == [("1", "new"), ("2", "B"), ("3", "c"), ("4", "d")]
     assert read_archive(spark, os.path.join(scratch, "none"), schema).columns == STREAM_ARCHIVE_COLUMNS
 
 
