@@ -24,8 +24,19 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
 
 
 def table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One input table of a data folder read as a stream of its files."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
+    """One input table of a data folder read as a stream of its files.
+
+    A table stored as one file is matched by name inside the data folder; a
+    table stored as a folder of part files is streamed as that folder, so
+    new part files are picked up as they land.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return read_stream(spark, path, schema)
     return read_stream(spark, root.rstrip("/"), schema, pattern=f"{table}.parquet")
 
 

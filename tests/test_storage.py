@@ -166,3 +166,16 @@ def test_search_archive_update_is_idempotent(spark, small_dir, scratch):
     assert sorted(map(tuple, first.collect()), key=repr) == expected
     assert sorted(map(tuple, second.collect()), key=repr) == expected
     assert len(versioned.list_versions(spark, root)) == 2
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, scratch):
+    from adscope.streaming.common import table_stream
+
+    folder = os.path.join(scratch, "data")
+    read_table(spark, small_dir, "snap_ads").repartition(3).write.parquet(os.path.join(folder, "snap_ads.parquet"))
+    got = []
+    query = (table_stream(spark, folder, "snap_ads").writeStream
+             .foreachBatch(lambda batch, _: got.append(batch.count()))
+             .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(got) == read_table(spark, small_dir, "snap_ads").count()
