@@ -116,6 +116,21 @@ def decorated_unique_ad_totals(spark: SparkSession, root: str) -> DataFrame:
     return build_decorated_unique_ad_totals(read_table(spark, root, LIBRARY_ADS), read_dimension(spark, root, PARTIES))
 
 
+def build_decorated_creative_totals(search_ads: DataFrame, weekly: DataFrame, parties: DataFrame,
+                                    fallback=FALLBACK_COLORS) -> DataFrame:
+    """Search-platform totals with each advertiser's colour (listed, else a fallback fixed by the name)."""
+    totals = search.build_creative_totals(search_ads, weekly)
+    return attach_attribute(totals, parties, "advertiser_name", "color", fallback).select(
+        "advertiser_name", "advertiser_id", "color", *[c for c in totals.columns if c not in ("advertiser_name",
+                                                                                            "advertiser_id")])
+
+
+def decorated_creative_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per search advertiser and id: creative totals with colour, as dashboards show them."""
+    ads, weekly = _search_tables(spark, root)
+    return build_decorated_creative_totals(ads, weekly, read_dimension(spark, root, PARTIES))
+
+
 # --------------------------------------------------------------------------- side by side
 
 def build_party_platform_summary(parties: DataFrame, library_totals: DataFrame, search_totals: DataFrame) -> DataFrame:
