@@ -231,3 +231,27 @@ def test_metric_view_cumulative_spend_matches_brute_force(spark, small_dir):
     for k, v in expected.items():
         g = got[k]
         assert (v is None and (g is None or math.isnan(g))) or math.isclose(g, v, rel_tol=1e-9), k
+
+
+def test_prepared_archive_equals_built_archive(spark, small_dir):
+    from adscope.operators.library import ad_archive, prepare_archive
+
+    pulls = read_table(spark, small_dir, "library_ads")
+    keep = ("ad_creative_body", "demographic_distribution")
+    built = ad_archive(pulls, keep)
+    prepared = prepare_archive(lib.build_ad_archive(pulls, columns=pulls.columns), keep).select(*built.columns)
+    assert sorted(map(repr, built.collect())) == sorted(map(repr, prepared.collect()))
+
+
+def test_demographic_cells_keep_ads_without_cells_only_when_asked(spark, library_schema):
+    from adscope.operators.library import ad_archive, demographic_cells
+
+    rows = [ad("1", demo=[{"percentage": "0.25", "age": "18-24", "gender": "male"},
+                          {"percentage": "NaN", "age": "25-34", "gender": "female"}]),
+            ad("2", demo=None), ad("3", demo=[]), ad("4", start="2020-01-01", demo=None)]
+    archive = ad_archive(frame(spark, library_schema, rows), keep=("demographic_distribution",))
+    inner = sorted((r["id"], r["gender"], None if r["pct"] is None else float(r["pct"]))
+                   for r in demographic_cells(archive).collect())
+    assert inner == [("1", "female", None), ("1", "male", 0.25)]
+    outer = sorted(r["id"] for r in demographic_cells(archive, outer=True).collect())
+    assert outer == ["1", "1", "2", "3"]
