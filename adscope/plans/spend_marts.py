@@ -159,7 +159,11 @@ def build_cumulative_spend(baseline: DataFrame, daily: DataFrame, parties: DataF
     base = (baseline.join(listed.select("party"), "party", "left_semi")
             .select("party", F.col("report_date").alias("base_date"), F.col("spent_since_sepfirst").alias("b"),
                     F.col("n_below_100").alias("base_n"))
-            .withColumn("series", F.monotonically_increasing_id()))
+            # One series per baseline row, numbered within its party (a few
+            # rows); identical rows give identical series, so ties are harmless
+            # and the numbering survives recomputation.
+            .withColumn("series", F.row_number().over(Window.partitionBy("party").orderBy("b", "base_n"))
+                        .cast("bigint")))
     days = daily.join(listed.select("party"), "party", "left_semi")
     # Parties with daily rows but no baseline row still get one (null) series.
     no_base = (days.select("party").distinct().join(base.select("party"), "party", "left_anti")
