@@ -179,3 +179,20 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, scratch):
              .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert sum(got) == read_table(spark, small_dir, "snap_ads").count()
+
+
+def test_archive_merged_day_by_day_equals_merged_at_once(spark, small_dir, scratch):
+    pulls = read_table(spark, small_dir, "library_ads")
+    days = sorted(r[0] for r in pulls.select(F.to_date("pulled_at")).distinct().collect())
+    root = os.path.join(scratch, "archive")
+    archive = None
+    for i, day in enumerate(days):
+        archive = lib.update_ad_archive(pulls.where(F.to_date("pulled_at") == F.lit(day)), root,
+                                        dt.datetime(2021, 1, 1) + dt.timedelta(days=i))
+    # Applying the last day's pull again changes nothing.
+    again = lib.update_ad_archive(pulls.where(F.to_date("pulled_at") == F.lit(days[-1])), root,
+                                  dt.datetime(2022, 1, 1))
+    at_once = lib.merge_ad_archive(spark, small_dir)
+    expected = sorted(map(repr, at_once.collect()))
+    assert sorted(map(repr, archive.select(*at_once.columns).collect())) == expected
+    assert sorted(map(repr, again.select(*at_once.columns).collect())) == expected
