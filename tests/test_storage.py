@@ -196,3 +196,14 @@ def test_archive_merged_day_by_day_equals_merged_at_once(spark, small_dir, scrat
     expected = sorted(map(repr, at_once.collect()))
     assert sorted(map(repr, archive.select(*at_once.columns).collect())) == expected
     assert sorted(map(repr, again.select(*at_once.columns).collect())) == expected
+
+
+def test_regional_share_stream_restart_matches_batch(spark, small_dir):
+    from adscope.streaming.regional_share import stream_regional_budget_share
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    first = rows(stream_regional_budget_share(spark, small_dir))
+    again = rows(stream_regional_budget_share(spark, small_dir))
+    assert first == again == rows(spend.regional_budget_share(spark, small_dir))
