@@ -215,3 +215,20 @@ def test_middle_values_give_the_median(spark):
             assert got[g] == (None, None)
         else:
             assert (got[g][0] + got[g][1]) / 2 == statistics.median(vals)
+
+
+def test_size_guards_refuse_oversized_dimensions(spark, small_dir):
+    import pytest
+
+    from adscope.functions.rules import collect_rules
+    from adscope.operators.completion import complete_labels
+    from adscope.sources.tables import read_dimension, read_table
+
+    with pytest.raises(ValueError):
+        read_dimension(spark, small_dir, "parties", max_rows=3)
+    with pytest.raises(ValueError):
+        collect_rules(read_table(spark, small_dir, "party_rules"), max_rules=2)
+    assert len(collect_rules(read_table(spark, small_dir, "party_rules"))) == 17
+    df = spark.createDataFrame([("a", str(i), 1) for i in range(5)], "g string, l string, n bigint")
+    with pytest.raises(Exception):
+        complete_labels(df, ["g"], "l", {"n": 0}, max_labels=3).collect()
