@@ -40,3 +40,14 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     for unused in ("demographic_distribution", "region_distribution", "ad_snapshot_url", "publisher_platforms",
                    "funding_entity"):
         assert all(unused not in s for s in schemas), unused
+
+
+@pytest.mark.parametrize("job", [library_marts.audience_by_gender, library_marts.audience_by_region,
+                                 library_marts.unique_ad_timeline], ids=lambda j: j.__name__)
+def test_multi_branch_jobs_do_not_rescan_the_pulls(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    # The archive (or daily table) was checkpointed once; the executed plan,
+    # subqueries included, reads that instead of the pulls.
+    assert "library_ads.parquet" not in final
