@@ -33,7 +33,7 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
-    """Documents and their sorted distinct shingle hashes, a few megabytes of text at a time."""
+    """Documents and their sorted distinct shingle hashes, about a megabyte of text at a time."""
     for batch in batches:
         for rows in text_slices(batch, "text"):
             found = word_windows(rows["text"], width, lower=True, short=True)
@@ -175,7 +175,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
     documents = documents.select("doc_id", "text")
     keyed = stage(documents.mapInArrow(lambda it: _set_keys(it, width), "doc_id long, n_shingles long, set_key long"))
     total = keyed.agg(F.sum("n_shingles")).first()[0] or 0
-    ranges = 1 << min(16, max(4, math.ceil(math.log2(total / 4e6 + 1))))
+    ranges = 1 << min(16, max(4, math.ceil(math.log2(total / 1e6 + 1))))
 
     named = documents.where("doc_id is not null")
     shared = (named.mapInArrow(lambda it: _prefixes(it, width, percent, ranges), "part int, hashes binary, counts binary, keys binary, sizes binary")

@@ -88,7 +88,7 @@ def word_windows(texts: pa.Array, width: int, lower: bool = False, short: bool =
     return Windows(words, bounds, mix(_span_sums(word_hashes, _WORD_STEP, begin, end)))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch with about `limit` bytes of text each (one row may hold more)."""
     total = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
