@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscope.llm.staging import split_by_keys, stage
-from adscope.llm.word_hashes import text_slices, word_windows
+from adscope.llm.word_hashes import mix, text_slices, word_windows
 from adscope.sources.tables import read_table
 
 #: Bytes of text whose windows are compared in one task.
@@ -41,8 +41,8 @@ def _deal(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> Iterato
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4))], ["part", "hashes", "starts", "ids", "counts"])
 
 
-def _later(table: pa.Table) -> pa.Table:
-    """Of one hash range: the windows whose words also start earlier, as lists of starts by document."""
+def _later(table: pa.Table, groups: int) -> pa.Table:
+    """Of one hash range: the windows whose words also start earlier, packed by groups of documents."""
     hashes, starts, ids = [], [], []
     for h, s, i, c in zip(*(table[name].to_pylist() for name in ("hashes", "starts", "ids", "counts"))):
         hashes.append(np.frombuffer(h, np.uint64))
@@ -58,9 +58,19 @@ def _later(table: pa.Table) -> pa.Table:
     first = np.repeat(new, np.diff(np.append(new, len(hashes))))
     again = (ids != ids[first]) | (starts != starts[first])
     starts, ids = starts[again], ids[again]
-    order = np.argsort(ids, kind="stable")
+    group = (mix(ids.view(np.uint64)) % np.uint64(groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    found, at = np.unique(group[order], return_index=True)
+    packed = [pa.array([x.tobytes() for x in np.split(values[order], at[1:])][: len(found)], pa.binary()) for values in (ids, starts)]
+    return pa.table({"docs": pa.array(found, pa.int32()), "ids": packed[0], "starts": packed[1]})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """Of one group of documents: all starts found for each, in order."""
+    ids, starts = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("ids", np.int64), ("starts", np.uint32)))
+    order = np.lexsort((starts, ids))
     docs, at = np.unique(ids[order], return_index=True)
-    return pa.table({"doc_id": pa.array(docs, pa.int64()), "starts": pa.array([s.tobytes() for s in np.split(starts[order], at[1:])][: len(docs)], pa.binary())})
+    return pa.table({"doc_id": docs, "repeats": pa.array([x.tobytes() for x in np.split(starts[order], at[1:])], pa.binary())})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -72,7 +82,7 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
                 words = (text or "").encode().split()
                 cover = np.zeros(len(words) + 1, np.int32)
                 if repeats:
-                    starts = np.frombuffer(b"".join(repeats), np.uint32)
+                    starts = np.frombuffer(repeats, np.uint32)
                     starts = np.unique(starts[starts + width <= len(words)])
                     np.add.at(cover, starts, 1)
                     np.add.at(cover, starts + width, -1)
@@ -110,10 +120,10 @@ def remove_repeated_passages(documents: DataFrame, width: int = 20) -> DataFrame
     ranges = 1 << min(16, max(4, math.ceil(math.log2(size / RANGE_BYTES + 1))))
     later = stage(documents.where("doc_id is not null and text is not null")
                   .mapInArrow(lambda it: _deal(it, width, ranges), "part int, hashes binary, starts binary, ids binary, counts binary")
-                  .groupBy("part").applyInArrow(_later, "doc_id long, starts binary"))
-    some, none = split_by_keys(documents, later.select("doc_id"), "doc_id")
-    repeats = later.groupBy("doc_id").agg(F.collect_list("starts").alias("repeats"))
-    rows = some.join(repeats, "doc_id", "left").union(none.withColumn("repeats", F.lit(None).cast("array<binary>")))
+                  .groupBy("part").applyInArrow(lambda t: _later(t, ranges), "docs int, ids binary, starts binary")
+              .groupBy("docs").applyInArrow(_by_document, "doc_id long, repeats binary"))
+    some, none = split_by_keys(documents, later, "doc_id")
+    rows = some.join(later, "doc_id", "left").union(none.withColumn("repeats", F.lit(None).cast("binary")))
     return rows.mapInArrow(lambda it: _cut(it, width), "doc_id long, n_words long, n_removed long, text string, removed array<struct<start:long,end:long>>")
 
 
