@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BYTE_STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)  #: bytes between words: ASCII white space
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])  #: white space and ASCII punctuation
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -58,18 +59,19 @@ class Windows(NamedTuple):
     hashes: np.ndarray
 
 
-def word_windows(texts: pa.Array, width: int, lower: bool = False, short: bool = False) -> Windows:
+def word_windows(texts: pa.Array, width: int, lower: bool = False, short: bool = False, breaks: np.ndarray = SPACE) -> Windows:
     """Hash every window of `width` consecutive words of every text.
 
     A null text has no words. With `lower`, A-Z count as a-z. With `short`, a
-    text of fewer words than `width`, but not none, is one window.
+    text of fewer words than `width`, but not none, is one window. `breaks` tells
+    for each byte whether it separates words.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[at[0] : at[-1]] if raw is not None and len(texts) else np.zeros(0, np.uint8)
     at = at - at[0] if len(at) else np.zeros(1, np.int64)
-    letter = ~_SPACE[data]
+    letter = ~breaks[data]
     first, last = letter.copy(), letter.copy()
     first[1:] &= ~letter[:-1]
     last[:-1] &= ~letter[1:]
