@@ -89,9 +89,16 @@ class PieceModel:
 
         def finish(which: np.ndarray) -> None:
             own = np.flatnonzero(which)
-            cuts = np.flatnonzero(np.diff(unit[own])) + 1
-            for part in np.split(own, cuts) if len(own) else ():
-                out[short[unit[part[0]]]] = (ids[part] if ids[part].min() >= 0 else self._spell(ids[part], points[first[unit[part[0]]] + place[part]])).tobytes()
+            if not len(own):
+                return
+            cuts = np.concatenate([[0], np.flatnonzero(np.diff(unit[own])) + 1])
+            names, data = unit[own[cuts]].tolist(), ids[own].tobytes()
+            cuts = np.append(cuts, len(own))
+            for name, start, stop in zip(names, (4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist()):
+                out[short[name]] = data[start:stop]
+            for k in np.unique(np.searchsorted(cuts, np.flatnonzero(ids[own] < 0), "right") - 1).tolist():
+                part = own[cuts[k] : cuts[k + 1]]
+                out[short[names[k]]] = self._spell(ids[part], points[first[names[k]] + place[part]]).tobytes()
 
         piece = candidates(np.arange(len(ids)))
         while len(ids):
