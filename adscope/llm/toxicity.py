@@ -143,11 +143,11 @@ def train(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) ->
     if not n1 or not n0:
         toxic = texts.agg(F.avg("toxic")).first()[0] or 0.0
         return Model(np.zeros(0, np.uint64), np.zeros(0), -1.0, 1.0, 1.0, float(np.log((toxic + 1e-9) / (1 - toxic + 1e-9))), 0.0)
-    prior = f"{PRIOR} * (toxic + other) / {n1 + n0} + {EACH}"
-    odds = counts.selectExpr("word", "other", f"toxic + {prior} as a", f"other + {prior} as b").selectExpr(
-        "word", "other", f"ln(a / ({n1 + PRIOR} - a)) - ln(b / ({n0 + PRIOR} - b)) as score", "sqrt(1 / a + 1 / b) as error")
+    prior = F.lit(PRIOR / (n1 + n0)) * (F.col("toxic") + F.col("other")) + EACH
+    a, b = F.col("toxic") + prior, F.col("other") + prior
+    odds = counts.select("word", "other", (F.log(a / (n1 + PRIOR - a)) - F.log(b / (n0 + PRIOR - b))).alias("score"), F.sqrt(1 / a + 1 / b).alias("error"))
     # No more rows than the bounded sample has frequent words.
-    known = odds.where(f"abs(score) > {SIGNIFICANT} * error").toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
+    known = odds.where(F.abs("score") > SIGNIFICANT * F.col("error")).toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
     scores, often = known["score"].to_numpy(), known["other"].to_numpy() / n0
     # Ordinary text must lose on average, or the whole of any text would be a passage.
     other = -max(0.01, 2 * float((scores * often).clip(min=0).sum()))

@@ -1,9 +1,11 @@
 import corpus_pipeline
 from adscope.llm.decontamination import contamination
 from adscope.llm.jaccard_join import jaccard_components
+from tests.conftest import data_dir
 
 
-def test_each_stage_takes_effect(spark, small_dir):
+def test_each_stage_takes_effect(spark):
+    small_dir = data_dir("sf0.01")
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     kept = corpus_pipeline.run(spark, small_dir)
     assert kept.columns == [*docs.columns, "piece_ids"]
