@@ -40,7 +40,8 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, dtype: st
     block = max(1, block // width) * width
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where(f"length >= {width}")
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - width, F.lit(block).cast("long"))).alias("start"))
-    blocks = blocks.select("path", "start", F.least(F.lit(block), F.col("length") - F.col("start")).alias("size")).repartition("path", "start")
+    blocks = blocks.select("path", "start", F.least(F.lit(block), F.col("length") - F.col("start")).alias("size"))
+    blocks = blocks.repartition(min(10_000, max(1, blocks.count())), "path", "start")
     found = blocks.mapInArrow(lambda it: _scan(it, separator, dtype), "path string, first long, end long, separators array<long>")
     earlier = "over (partition by path order by first rows between unbounded preceding and 1 preceding)"
     joined = (found.withColumn("last", F.expr("lead(first) over (partition by path order by first) is null"))

@@ -159,7 +159,7 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a finished archive; revisits have the size and digest of the payload they stand for, and no html."""
     files = spark.read.schema(MANIFEST).parquet(f"{folder}/_manifest")
-    return files.select("file").repartition("file").mapInArrow(lambda it: _read(it, folder), RECORDS)
+    return files.select("file").repartition(max(1, files.count()), "file").mapInArrow(lambda it: _read(it, folder), RECORDS)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
