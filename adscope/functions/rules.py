@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adscope import presets
 
 
-def collect_rules(rules: DataFrame, max_rules: int = presets.MAX_DIMENSION_ROWS) -> list[tuple[str, str]]:
+def collect_rules(rules: DataFrame, max_rules: int = presets.MAX_RULES) -> list[tuple[str, str]]:
     """The rules as ``(pattern, party)`` pairs in rule order.
 
     The rule table is a small dimension; at most ``max_rules + 1`` rows are

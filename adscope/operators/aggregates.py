@@ -50,7 +50,8 @@ def exact_sum(c: str | Column, scale: int = 6) -> Column:
 
 def strict_exact_sum(c: str | Column, scale: int = 6) -> Column:
     """:func:`exact_sum` that is null as soon as one input is null."""
-    return F.when(all_present(c), exact_sum(c, scale))
+    # A NaN has no decimal value, so it counts as missing like a null.
+    return F.when(all_present(_col(c).cast(f"decimal(38,{scale})")), exact_sum(c, scale))
 
 
 def lenient_sum(c: str | Column) -> Column:
@@ -58,18 +59,13 @@ def lenient_sum(c: str | Column) -> Column:
     return F.coalesce(F.sum(_col(c)), F.lit(0.0))
 
 
-def approx_or_exact_median(c: str | Column, size: str | Column, min_size: int,
-                           accuracy: int) -> Column:
-    """Median that is exact for groups smaller than ``min_size`` rows.
+def approx_median(c: str | Column, accuracy: int) -> Column:
+    """Median with a rank error of at most ``1 / accuracy`` of the rows; null as soon as one input is null.
 
-    Larger groups use ``percentile_approx`` with the given accuracy, whose
-    rank error is at most ``size / accuracy``.  Each aggregate only sees the
-    rows of groups on its own side of the threshold.
+    The mean of the two middle ranks, so groups of fewer rows than the accuracy get the exact median.
     """
-    small = _col(size) < min_size
-    exact = F.median(F.when(small, _col(c)))
-    approx = F.percentile_approx(F.when(~small, _col(c)), 0.5, accuracy)
-    return F.when(all_present(c), F.when(F.max(small), exact).otherwise(approx))
+    middle = F.percentile_approx(_col(c), F.array(F.lit(0.5), F.lit(0.500001)), accuracy)
+    return F.when(all_present(c), (middle[0] + middle[1]) / 2)
 
 
 def share_of_group(df: DataFrame, group: Sequence[str], value: str, out: str,

@@ -1,22 +1,18 @@
 """Grid completion: adding missing key combinations with fill values.
 
 Completion is defined as a product of observed key values, so the grid is
-built from aggregated, distinct values only.  Label lists and date spans come
-from scalar subqueries that stay inside the plan (no driver round trip) and
-carry a size guard that stops the query if a label list grows beyond a bound.
-Spark plans scalar subqueries on their own, so the (aggregated, small) input
-of a completion is checkpointed first: the subqueries and the grid join then
-read it instead of re-deriving it from the raw tables.
+built from aggregated, distinct values only, on the executors. The (aggregated,
+small) input of a completion is checkpointed first: the grid and the join with it
+then read it instead of re-deriving it from the raw tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adscope import presets
 from adscope.operators.staging import cut_lineage
 
 
@@ -48,29 +44,23 @@ def _fill(df: DataFrame, fill: Mapping[str, object], present: str) -> DataFrame:
     return df.select(*cols)
 
 
-def label_array(df: DataFrame, label: str, max_labels: int = presets.MAX_DIMENSION_ROWS) -> Column:
-    """All distinct values of ``label`` (null included) as a scalar subquery.
-
-    The values are wrapped in a one-field struct so that a null label is kept
-    as a value of its own.
-    """
-    labels = F.collect_set(F.struct(F.col(label).alias("v")))
-    guarded = F.when(F.size(labels) <= max_labels, labels).otherwise(
-        F.raise_error(F.lit(f"more than {max_labels} distinct values of {label} to complete")))
-    return df.select(guarded.alias("labels")).scalar()
+#: Labels are dealt into this many groups, and every entity meets each group once.
+LABEL_GROUPS = 16
 
 
-def complete_labels(df: DataFrame, entity: Sequence[str], label: str, fill: Mapping[str, object],
-                    max_labels: int = presets.MAX_DIMENSION_ROWS) -> DataFrame:
+def complete_labels(df: DataFrame, entity: Sequence[str], label: str, fill: Mapping[str, object]) -> DataFrame:
     """Give every entity every label seen anywhere; added rows take ``fill``.
 
     ``df`` is an aggregated table with at most one row per entity and label.
+    Any number of labels is possible: pairs come from a join on groups of labels.
     """
     entity = list(entity)
     df = cut_lineage(df)
-    grid = (df.select(*entity).distinct()
-              .select(*entity, F.explode(label_array(df, label, max_labels)).alias("_l"))
-              .select(*entity, F.col("_l.v").alias(label)))
+    group = F.pmod(F.xxhash64(label), F.lit(LABEL_GROUPS)).cast("int")
+    labels = df.select(label).distinct().withColumn("_group", group)
+    entities = df.select(*entity).distinct().withColumn(
+        "_group", F.explode(F.sequence(F.lit(0), F.lit(LABEL_GROUPS - 1))))
+    grid = entities.join(labels, "_group").drop("_group")
     marked = df.withColumn("_present", F.lit(True))
     out = null_safe_join(grid, marked, entity + [label], "left")
     return _fill(out, fill, "_present").select(*df.columns)
@@ -97,7 +87,8 @@ def complete_dates(df: DataFrame, entity: Sequence[str], date: str, fill: Mappin
     """Give every entity every date from the table-wide first to last date.
 
     Dates advance in steps of ``step_days``; ``start`` and ``end`` override the
-    observed limits.  The limits are scalar subqueries, so the grid of each
+    observed limits. Rows whose date is null, between two steps or outside the
+    limits stay as they are.  The limits are scalar subqueries, so the grid of each
     entity is generated on the executors.
     """
     entity = list(entity)
@@ -111,4 +102,6 @@ def complete_dates(df: DataFrame, entity: Sequence[str], date: str, fill: Mappin
     grid = df.select(*entity).distinct().select(*entity, F.explode(days).alias(date))
     marked = df.withColumn("_present", F.lit(True))
     out = null_safe_join(grid, marked, entity + [date], "left")
-    return _fill(out, fill, "_present").select(*df.columns)
+    on_grid = F.col(date).between(lo, hi) & (F.pmod(F.datediff(date, lo), F.lit(int(step_days))) == 0)
+    off_grid = df.where(~F.coalesce(on_grid, F.lit(False)))
+    return _fill(out, fill, "_present").select(*df.columns).unionByName(off_grid)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adscope.functions.columns import keyed_whole_number
 
-# Colours for advertisers that have none listed: twelve evenly spaced hues.
+# Colours for advertisers that have none listed: twelve that are easy to tell apart.
 FALLBACK_COLORS = ("#1b9e77", "#d95f02", "#7570b3", "#e7298a", "#66a61e", "#e6ab02",
                    "#a6761d", "#666666", "#1f78b4", "#b2df8a", "#fb9a99", "#cab2d6")
 
@@ -20,12 +20,11 @@ def attach_attribute(df: DataFrame, dim: DataFrame, key: str, attribute: str,
 
     The fallback is picked from ``fallback`` by a hash of the key, so an
     advertiser keeps the same colour across runs and tables.  The dimension is
-    expected to hold one row per key and is broadcast (it is a listing of
-    parties, not of ads).
+    expected to hold one row per key.
     """
     dk = dim_key or key
     side = dim.select(F.col(dk).alias(key), F.col(attribute).alias("_attr"))
-    out = df.join(F.broadcast(side), key, "left")
+    out = df.join(side, key, "left")
     if fallback:
         choices = F.array(*[F.lit(c) for c in fallback])
         pick = F.element_at(choices, keyed_whole_number(1, len(fallback), key).cast("int"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adscope import presets
 from adscope.functions.columns import batch_key, day_from_text, floor_zero, to_double, to_exact_share, to_fraction
-from adscope.operators.aggregates import approx_or_exact_median, strict_exact_sum, strict_median
+from adscope.operators.aggregates import approx_median, strict_exact_sum, strict_median
 from adscope.operators.dedupe import latest_per_key
 
 BATCH_KEYS = ("ad_creative_body", "ad_creative_link_title", "page_name", "page_id")
@@ -125,22 +125,17 @@ def assign_batches(measured_rows: DataFrame) -> DataFrame:
 
 
 def batch_medians(measured_rows: DataFrame, approx: bool = False,
-                  min_size: int = presets.APPROX_MEDIAN_MIN_BATCH,
                   accuracy: int = presets.APPROX_MEDIAN_ACCURACY) -> DataFrame:
     """Per batch: its id count, first start day and the median of each measure.
 
     A null measure in any id makes that batch median null.  With ``approx``
-    batches of ``min_size`` ids or more use an approximate median.
+    medians of large batches may be off by a few ranks in ``accuracy``.
     """
-    src = measured_rows
-    if approx:
-        src = measured_rows.join(batch_sizes(measured_rows), "batch_id", "inner")
     aggs = [F.count(F.lit(1)).alias("n_ids"), F.min("start_day").alias("first_day")]
     for m in MEASURES:
-        med = (approx_or_exact_median(m, "batch_size", min_size, accuracy) if approx
-               else strict_median(m))
+        med = approx_median(m, accuracy) if approx else strict_median(m)
         aggs.append(med.alias(m))
-    return src.groupBy("page_name", "batch_id").agg(*aggs)
+    return measured_rows.groupBy("page_name", "batch_id").agg(*aggs)
 
 
 def weighted_totals(per_batch: DataFrame, by: Sequence[str] = ("page_name",)) -> DataFrame:

@@ -19,8 +19,9 @@ from adscope.operators.library import (
 from adscope.operators.ranking import global_rank, middle_values
 from adscope.operators.staging import cut_lineage
 from adscope.operators.windows import running_totals
+from adscope.session import job_folder
 from adscope.sources import versioned
-from adscope.sources.tables import LIBRARY_ADS, REGIONS, read_dimension, read_table
+from adscope.sources.tables import LIBRARY_ADS, REGIONS, read_table
 
 # Batch key texts carried through the archive when a table shows them.
 TEXT_KEYS = ("ad_creative_body", "ad_creative_link_title")
@@ -55,6 +56,7 @@ def build_ingested_pulls(library_ads: DataFrame) -> DataFrame:
         to_double(F.col("impressions.upper_bound")).alias("impressions_upper"),
         to_double(F.col("potential_reach.lower_bound")).alias("reach_lower"),
         to_double(F.col("potential_reach.upper_bound")).alias("reach_upper"),
+        "demographic_distribution", "region_distribution",
         bad_share("demographic_distribution").alias("_bad_demo"),
         bad_share("region_distribution").alias("_bad_region"),
     )
@@ -75,8 +77,17 @@ INGEST_COLUMNS = ["id", "pulled_at", "advertiser_id", "advertiser_name", "fundin
 
 
 def ingest_library_pulls(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned pulls of the ad library, one row per ad id and pull."""
-    return build_ingested_pulls(read_table(spark, root, LIBRARY_ADS)).select(*INGEST_COLUMNS)
+    """Add new pulls of the ad library to the cleaned table, and return it: one row per ad id and pull.
+
+    Invalid rows are also added to a quarantine table, with the reason. Each run
+    takes only pulls that the tables don't hold yet, so one that follows a
+    stopped run neither loses nor doubles any.
+    """
+    folder, keys = job_folder(spark, "library_pulls", root), ["id", "pulled_at"]
+    rows = build_ingested_pulls(read_table(spark, root, LIBRARY_ADS))
+    cleaned = versioned.append_new(rows.drop("invalid_reason"), f"{folder}/cleaned", keys)
+    versioned.append_new(rows.where(~F.col("is_valid")), f"{folder}/quarantine", keys)
+    return cleaned.select(*INGEST_COLUMNS)
 
 
 def write_ingested_pulls(ingested: DataFrame, out: str, quarantine: str, refreshed_at=None) -> tuple[str, str]:
@@ -128,8 +139,9 @@ def update_ad_archive(pulls: DataFrame, archive_root: str, refreshed_at=None) ->
 
 
 def merge_ad_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The ad archive after merging every pull of the library table."""
-    return build_ad_archive(read_table(spark, root, LIBRARY_ADS))
+    """Merge every pull of the library table into the stored ad archive, and return its new version."""
+    pulls = read_table(spark, root, LIBRARY_ADS).select(*ARCHIVE_COLUMNS)
+    return update_ad_archive(pulls, job_folder(spark, "ad_archive", root)).select(*ARCHIVE_COLUMNS)
 
 
 # --------------------------------------------------------------------------- unique ads
@@ -170,7 +182,7 @@ def unique_ad_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unique_ad_totals_approx(spark: SparkSession, root: str) -> DataFrame:
-    """As unique_ad_totals, with approximate medians for batches of 1000 ids or more."""
+    """As unique_ad_totals, with approximate medians, for archives whose batches hold millions of ids."""
     return build_unique_ad_totals(read_table(spark, root, LIBRARY_ADS), approx=True)
 
 
@@ -352,7 +364,7 @@ def build_audience_by_region(library_ads: DataFrame, regions: DataFrame,
 def audience_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Per domestic region and advertiser: median over unique ads of the mean regional share."""
     return build_audience_by_region(read_table(spark, root, LIBRARY_ADS),
-                                    read_dimension(spark, root, REGIONS))
+                                    read_table(spark, root, REGIONS))
 
 
 # --------------------------------------------------------------------------- pulls over time
@@ -362,13 +374,12 @@ def _latest_pull_day(library_ads: DataFrame) -> F.Column:
 
 
 def build_vanished_ads(library_ads: DataFrame) -> DataFrame:
-    last_day = _latest_pull_day(library_ads)
-    latest_ids = library_ads.where(F.to_date("pulled_at") == last_day).select("id")
-    archive = latest_per_key(
+    """Ads whose own latest pull is before the last pull day, largest spend first."""
+    archive = cut_lineage(latest_per_key(
         library_ads.select("id", "pulled_at", "page_name",
                            to_double(F.col("spend.upper_bound")).alias("spend_upper")),
-        ["id"], ["pulled_at"])
-    gone = archive.join(latest_ids, "id", "left_anti").select(
+        ["id"], ["pulled_at"]))
+    gone = archive.where(F.to_date("pulled_at") < _latest_pull_day(archive)).select(
         "id", "page_name", F.col("pulled_at").alias("last_pulled_at"), "spend_upper")
     return global_rank(gone, [F.col("spend_upper").desc_nulls_last(), F.col("id").asc()], "rank")
 

@@ -34,7 +34,7 @@ from adscope.session import checkpoint_root
 from adscope.sources import versioned
 from adscope.sources.tables import (
     CREATIVE_STATS, LIBRARY_ADS, PARTIES, PARTY_RULES, REGION_REPORTS, REGIONS, SNAP_ADS, SPEND_REPORTS,
-    STOP_TERMS, WEEKLY_SPEND, read_dimension, read_table,
+    STOP_TERMS, WEEKLY_SPEND, read_table,
 )
 
 MANIFEST = "_manifest"
@@ -51,9 +51,9 @@ def merge_archives(spark: SparkSession, root: str, out: str, refreshed_at: dt.da
 def build_marts(spark: SparkSession, root: str, archive: DataFrame, search_ads: DataFrame) -> dict[str, DataFrame]:
     """Every result table of one refresh, as lazy plans."""
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
-    parties = read_dimension(spark, root, PARTIES)
-    regions = read_dimension(spark, root, REGIONS)
-    stop = read_dimension(spark, root, STOP_TERMS)
+    parties = read_table(spark, root, PARTIES)
+    regions = read_table(spark, root, REGIONS)
+    stop = read_table(spark, root, STOP_TERMS)
     weekly = search.build_weekly_spend(read_table(spark, root, WEEKLY_SPEND), search_ads)
     reports = read_table(spark, root, SPEND_REPORTS)
     report_rows = spend.build_spend_report_rows(reports, rules)

@@ -11,6 +11,7 @@ from adscope.operators.aggregates import exact_sum, share_of_group, strict_sum
 from adscope.operators.completion import complete_dates, complete_labels
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.reshape import recode_values
+from adscope.session import job_folder
 from adscope.sources import versioned
 from adscope.sources.tables import CREATIVE_STATS, WEEKLY_SPEND, read_table
 
@@ -51,8 +52,8 @@ def update_search_archive(bundles: DataFrame, archive_root: str, refreshed_at=No
 
 
 def merge_creative_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Search-platform ads for the country and period, one row per ad id."""
-    return build_search_ads(read_table(spark, root, CREATIVE_STATS))
+    """Merge the search platform's bundles into the stored archive, and return its new version: one row per ad id."""
+    return update_search_archive(read_table(spark, root, CREATIVE_STATS), job_folder(spark, "search_archive", root))
 
 
 def build_weekly_spend(weekly: DataFrame, search_ads: DataFrame, since=presets.SEARCH_SINCE,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adscope import presets
 from adscope.operators.aggregates import strict_sum
 from adscope.operators.completion import complete_dates
+from adscope.session import job_folder
 from adscope.sources import versioned
 from adscope.sources.tables import SNAP_ADS, read_table
 
@@ -27,8 +28,9 @@ def build_snap_ads(snap_ads: DataFrame, country: str = presets.COUNTRY_CODE, sin
 
 
 def ingest_snap_ads(spark: SparkSession, root: str) -> DataFrame:
-    """The short-video ad list for the country and period with typed start days."""
-    return build_snap_ads(read_table(spark, root, SNAP_ADS))
+    """Add new short-video ads for the country and period to the typed table, and return it."""
+    ads = build_snap_ads(read_table(spark, root, SNAP_ADS))
+    return versioned.append_new(ads, job_folder(spark, "snap_ads", root), ["ad_id"], ["start_day"])
 
 
 def write_snap_ads(ads: DataFrame, out: str, refreshed_at=None) -> str:

@@ -21,9 +21,10 @@ from adscope.operators.aggregates import lenient_sum
 from adscope.operators.completion import complete_dates, complete_labels
 from adscope.operators.staging import cut_lineage
 from adscope.operators.windows import latest_per_group, running_totals
+from adscope.session import job_folder
 from adscope.sources import versioned
 from adscope.sources.tables import (
-    LIBRARY_ADS, PARTIES, PARTY_RULES, REGION_REPORTS, SPEND_REPORTS, read_dimension, read_table,
+    LIBRARY_ADS, PARTIES, PARTY_RULES, REGION_REPORTS, SPEND_REPORTS, read_table,
 )
 
 DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
@@ -62,11 +63,27 @@ def build_spend_report_rows(reports: DataFrame, rules: list[tuple[str, str]]) ->
 
 
 def ingest_spend_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Advertiser spend report rows with report date, kind, typed amount and party."""
+    """Add the rows of new spend reports to the typed table, by report date, and return it.
+
+    Rows of files without a date in their name go to a quarantine table.
+    """
+    return _add_reports(_spend_report_rows(spark, root), job_folder(spark, "spend_reports", root), ["report_date"])
+
+
+def _spend_report_rows(spark: SparkSession, root: str) -> DataFrame:
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
     return build_spend_report_rows(read_table(spark, root, SPEND_REPORTS), rules)
 
 
+def _add_reports(rows: DataFrame, folder: str, needed: list[str]) -> DataFrame:
+    """Store rows of files that aren't stored yet; those without a needed value go to quarantine with the reason."""
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"no {c} in the file name")) for c in needed])
+    rows = rows.withColumn("reason", missing)
+    stored = versioned.append_new(rows.where("reason = ''").drop("reason"), f"{folder}/rows", ["file_name"], ["report_date"])
+    versioned.append_new(rows.where("reason != ''"), f"{folder}/quarantine", ["file_name"])
+    return stored
+
+
 def write_spend_report_rows(rows: DataFrame, out: str, quarantine: str, refreshed_at=None) -> tuple[str, str]:
     """Write dated rows partitioned by report date; rows without a date go to quarantine.
 
@@ -115,7 +132,7 @@ def build_baseline_spend(rows: DataFrame, report_day=presets.BASELINE_REPORT_DAT
 
 def baseline_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per party: spend reported over the 90 days before the baseline date, censored rows counted."""
-    return build_baseline_spend(ingest_spend_reports(spark, root))
+    return build_baseline_spend(_spend_report_rows(spark, root))
 
 
 def build_daily_spend(reports: DataFrame, rules: list[tuple[str, str]],
@@ -148,30 +165,26 @@ def build_cumulative_spend(baseline: DataFrame, daily: DataFrame, parties: DataF
 
     ``after`` rows run from the baseline over the daily reports, with lower
     and upper bounds for days with censored amounts; ``before`` rows spread
-    the baseline evenly over the days before it.  Each baseline row of a
-    party starts its own series.  ``bounds="consistent"`` uses ``s - 49.99k``
+    the baseline evenly over the days before it.  A party has one
+    series, whose baseline is the sum of its baseline rows.  ``bounds="consistent"`` uses ``s - 49.99k``
     and ``s + 50k`` on every censored day instead of the reported formula.
     """
     listed = parties.select(F.col("advertiser_name").alias("party"), "color")
     # Baseline and daily rows are small aggregates read by several branches
     # below; cut their lineage so the report files are read once.
     baseline, daily = cut_lineage(baseline), cut_lineage(daily)
-    base = (baseline.join(listed.select("party"), "party", "left_semi")
-            .select("party", F.col("report_date").alias("base_date"), F.col("spent_since_sepfirst").alias("b"),
-                    F.col("n_below_100").alias("base_n"))
-            # One series per baseline row, numbered within its party (a few
-            # rows); identical rows give identical series, so ties are harmless
-            # and the numbering survives recomputation.
-            .withColumn("series", F.row_number().over(Window.partitionBy("party").orderBy("b", "base_n"))
-                        .cast("bigint")))
+    # A seed party that is in the report as well has two baseline rows.
+    base = (baseline.join(listed.select("party"), "party", "left_semi").groupBy("party")
+            .agg(F.max("report_date").alias("base_date"), F.sum("spent_since_sepfirst").alias("b"),
+                 F.sum("n_below_100").alias("base_n")))
     days = daily.join(listed.select("party"), "party", "left_semi")
     # Parties with daily rows but no baseline row still get one (null) series.
     no_base = (days.select("party").distinct().join(base.select("party"), "party", "left_anti")
                .select("party", F.lit(None).cast("date").alias("base_date"), F.lit(None).cast("double").alias("b"),
-                       F.lit(None).cast("bigint").alias("base_n"), F.lit(-1).cast("bigint").alias("series")))
+                       F.lit(None).cast("bigint").alias("base_n")))
     series = base.unionByName(no_base)
     after = days.join(series, "party", "inner")
-    w = Window.partitionBy("party", "series").orderBy("report_date")
+    w = Window.partitionBy("party").orderBy("report_date")
     first = F.row_number().over(w) == 1
     s = F.col("amount_spent_eur") + F.when(first, F.col("b")).otherwise(F.lit(0.0))
     k = F.col("n_below_100")
@@ -181,34 +194,34 @@ def build_cumulative_spend(baseline: DataFrame, daily: DataFrame, parties: DataF
     else:
         lower = (F.when((k != 0) & first, s - 49.99 * k).when(k != 0, 0.01 * k).otherwise(s))
         upper = (F.when((k != 0) & first, s + 100.0 * k).when(k != 0, 100.0 * k).otherwise(s))
-    steps = after.select("party", "series", "report_date", "n_below_100", "b",
+    steps = after.select("party", "report_date", "n_below_100", "b",
                          s.alias("cum_spent"), lower.alias("spent_lower_bound"), upper.alias("spent_upper_bound"))
     # A party without a baseline is null throughout: the first step is null
     # and running sums stay null after a null.
     steps = steps.withColumn("cum_spent", F.when(F.col("b").isNotNull(), F.col("cum_spent")))
     for c in ("spent_lower_bound", "spent_upper_bound"):
         steps = steps.withColumn(c, F.when(F.col("b").isNotNull(), F.col(c)))
-    after_rows = running_totals(steps, ["party", "series"], ["report_date"],
+    after_rows = running_totals(steps, ["party"], ["report_date"],
                                 ["cum_spent", "spent_lower_bound", "spent_upper_bound"])
-    after_rows = after_rows.select("party", "series", "report_date", F.lit("after").alias("type"),
+    after_rows = after_rows.select("party", "report_date", F.lit("after").alias("type"),
                                    "cum_spent", "spent_lower_bound", "spent_upper_bound", "n_below_100", "b")
-    base_rows = base.select("party", "series", F.col("base_date").alias("report_date"), F.lit("after").alias("type"),
+    base_rows = base.select("party", F.col("base_date").alias("report_date"), F.lit("after").alias("type"),
                             F.col("b").alias("cum_spent"), F.col("b").alias("spent_lower_bound"),
                             F.col("b").alias("spent_upper_bound"), F.col("base_n").alias("n_below_100"), "b")
     divisor = backfill_days
     span = F.datediff(F.col("base_date"), F.lit(backfill_start)) + 1
-    before = (series.select("party", "series", "b", "base_date",
+    before = (series.select("party", "b", "base_date",
                             F.posexplode(F.sequence(F.lit(backfill_start),
                                                     F.coalesce(F.col("base_date"), F.lit(presets.BASELINE_REPORT_DATE))))
                             .alias("pos", "report_date")))
     per_day = F.col("b") / (F.lit(float(divisor)) if divisor else span.cast("double"))
     value = (F.col("pos") + 1) * per_day
-    before_rows = before.select("party", "series", "report_date", F.lit("before").alias("type"),
+    before_rows = before.select("party", "report_date", F.lit("before").alias("type"),
                                 value.alias("cum_spent"), value.alias("spent_lower_bound"),
                                 value.alias("spent_upper_bound"), F.lit(0).cast("bigint").alias("n_below_100"), "b")
     rows = after_rows.unionByName(base_rows).unionByName(before_rows)
     growth = F.col("b") / float(divisor or (presets.BASELINE_REPORT_DATE - backfill_start).days + 1)
-    return (rows.join(F.broadcast(listed), "party", "left")
+    return (rows.join(listed, "party", "left")
                 .select("party", "report_date", "type", "cum_spent", "spent_lower_bound", "spent_upper_bound",
                         "n_below_100", F.col("b").alias("spent_since_sepfirst"), growth.alias("daily_growth"),
                         "color"))
@@ -219,13 +232,13 @@ def cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
     reports = read_table(spark, root, SPEND_REPORTS)
     return build_cumulative_spend(build_baseline_spend(build_spend_report_rows(reports, rules)),
-                                  build_daily_spend(reports, rules), read_dimension(spark, root, PARTIES))
+                                  build_daily_spend(reports, rules), read_table(spark, root, PARTIES))
 
 
 def build_latest_reported_spend(cumulative: DataFrame) -> DataFrame:
     after = cumulative.where(F.col("type") == "after").select("party", "report_date", "cum_spent")
     latest = latest_per_group(after, ["party"], "report_date")
-    # One row per listed party (and baseline series), so a single window is small.
+    # One row per listed party, so a single window is small.
     w = Window.orderBy(F.col("cum_spent").desc_nulls_last(), F.col("party").asc())
     return latest.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -250,7 +263,14 @@ def build_region_report_rows(reports: DataFrame, rules: list[tuple[str, str]]) -
 
 
 def ingest_region_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Regional report rows with date and region from the file name, typed amount and party."""
+    """Add the rows of new regional reports to the typed table, by report date, and return it.
+
+    Rows of files without a date or region in their name go to a quarantine table.
+    """
+    return _add_reports(_region_report_rows(spark, root), job_folder(spark, "region_reports", root), ["report_date", "region"])
+
+
+def _region_report_rows(spark: SparkSession, root: str) -> DataFrame:
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
     return build_region_report_rows(read_table(spark, root, REGION_REPORTS), rules)
 
@@ -280,7 +300,7 @@ def build_regional_spend(region_rows: DataFrame) -> DataFrame:
 
 def regional_spend(spark: SparkSession, root: str) -> DataFrame:
     """Regional report rows with party, date, region and imputed censored amounts."""
-    return build_regional_spend(ingest_region_reports(spark, root))
+    return build_regional_spend(_region_report_rows(spark, root))
 
 
 def build_regional_budget_share(regional: DataFrame, parties: DataFrame) -> DataFrame:
@@ -294,7 +314,7 @@ def build_regional_budget_share(regional: DataFrame, parties: DataFrame) -> Data
 
 def regional_budget_share(spark: SparkSession, root: str) -> DataFrame:
     """Per listed party and region: regional spend and its share of the party's regional budget."""
-    return build_regional_budget_share(regional_spend(spark, root), read_dimension(spark, root, PARTIES))
+    return build_regional_budget_share(regional_spend(spark, root), read_table(spark, root, PARTIES))
 
 
 def build_regional_cumulative_spend(regional: DataFrame, parties: DataFrame) -> DataFrame:
@@ -311,6 +331,6 @@ def build_regional_cumulative_spend(regional: DataFrame, parties: DataFrame) ->
 
 def regional_cumulative_spend(spark: SparkSession, root: str) -> DataFrame:
     """Running regional spend per listed party and region by day, gap-filled."""
-    return build_regional_cumulative_spend(regional_spend(spark, root), read_dimension(spark, root, PARTIES))
+    return build_regional_cumulative_spend(regional_spend(spark, root), read_table(spark, root, PARTIES))
 
 

@@ -11,7 +11,7 @@ from adscope.functions.rules import collect_rules, rules_expression
 from adscope.functions.text import bigrams, tokens
 from adscope.operators.dedupe import first_per_key, latest_per_key
 from adscope.operators.reshape import filter_members
-from adscope.sources.tables import LIBRARY_ADS, PARTY_RULES, STOP_TERMS, read_dimension, read_table
+from adscope.sources.tables import LIBRARY_ADS, PARTY_RULES, STOP_TERMS, read_table
 
 
 def text_keys(library_ads: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
@@ -67,7 +67,7 @@ def build_top_words(library_ads: DataFrame, rules: list[tuple[str, str]], stop_t
 def top_words(spark: SparkSession, root: str) -> DataFrame:
     """Per party, the ten most frequent words in ad texts, stop words removed."""
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
-    return build_top_words(read_table(spark, root, LIBRARY_ADS), rules, read_dimension(spark, root, STOP_TERMS))
+    return build_top_words(read_table(spark, root, LIBRARY_ADS), rules, read_table(spark, root, STOP_TERMS))
 
 
 def build_top_bigrams(library_ads: DataFrame, rules: list[tuple[str, str]], stop_terms: DataFrame,
@@ -82,4 +82,4 @@ def build_top_bigrams(library_ads: DataFrame, rules: list[tuple[str, str]], stop
 def top_bigrams(spark: SparkSession, root: str) -> DataFrame:
     """Per party, the ten most frequent word pairs in ad texts, stop phrases removed."""
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
-    return build_top_bigrams(read_table(spark, root, LIBRARY_ADS), rules, read_dimension(spark, root, STOP_TERMS))
+    return build_top_bigrams(read_table(spark, root, LIBRARY_ADS), rules, read_table(spark, root, STOP_TERMS))

@@ -23,7 +23,7 @@ from adscope.plans import library_marts as lib
 from adscope.plans import search_marts as search
 from adscope.plans import spend_marts as spend
 from adscope.sources.tables import (
-    CREATIVE_STATS, LIBRARY_ADS, PARTIES, WEEKLY_SPEND, read_dimension, read_table,
+    CREATIVE_STATS, LIBRARY_ADS, PARTIES, WEEKLY_SPEND, read_table,
 )
 
 # Public profile pages of an advertiser on each platform; ``{id}`` is replaced.
@@ -113,7 +113,7 @@ def build_decorated_unique_ad_totals(library_ads: DataFrame, parties: DataFrame,
 
 def decorated_unique_ad_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per advertiser: unique-ad totals with colour and library id, as dashboards show them."""
-    return build_decorated_unique_ad_totals(read_table(spark, root, LIBRARY_ADS), read_dimension(spark, root, PARTIES))
+    return build_decorated_unique_ad_totals(read_table(spark, root, LIBRARY_ADS), read_table(spark, root, PARTIES))
 
 
 def build_decorated_creative_totals(search_ads: DataFrame, weekly: DataFrame, parties: DataFrame,
@@ -128,7 +128,7 @@ def build_decorated_creative_totals(search_ads: DataFrame, weekly: DataFrame, pa
 def decorated_creative_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per search advertiser and id: creative totals with colour, as dashboards show them."""
     ads, weekly = _search_tables(spark, root)
-    return build_decorated_creative_totals(ads, weekly, read_dimension(spark, root, PARTIES))
+    return build_decorated_creative_totals(ads, weekly, read_table(spark, root, PARTIES))
 
 
 # --------------------------------------------------------------------------- side by side
@@ -148,7 +148,7 @@ def build_party_platform_summary(parties: DataFrame, library_totals: DataFrame,
 
 def party_platform_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per listed party: library and search ad counts and spend ranges side by side."""
-    return build_party_platform_summary(read_dimension(spark, root, PARTIES),
+    return build_party_platform_summary(read_table(spark, root, PARTIES),
                                         lib.unique_ad_totals(spark, root),
                                         _search_totals_by_name(spark, root))
 
@@ -165,7 +165,7 @@ def build_reported_vs_estimated(parties: DataFrame, latest: DataFrame, library_t
 
 def reported_vs_estimated_spend(spark: SparkSession, root: str) -> DataFrame:
     """Per listed party: latest cumulative reported spend beside the library range estimate."""
-    return build_reported_vs_estimated(read_dimension(spark, root, PARTIES),
+    return build_reported_vs_estimated(read_table(spark, root, PARTIES),
                                        spend.latest_reported_spend(spark, root),
                                        lib.unique_ad_totals(spark, root))
 
@@ -191,9 +191,10 @@ def build_ranked_ad_counts(library_totals: DataFrame, search_totals: DataFrame,
     return _ranked(rows, advertisers).withColumnRenamed("value", "n")
 
 
-def ranked_ad_counts(spark: SparkSession, root: str) -> DataFrame:
+def ranked_ad_counts(spark: SparkSession, root: str, advertisers: Sequence[str] | None = None) -> DataFrame:
     """Advertisers of both platforms ranked by their number of (unique) ads."""
-    return build_ranked_ad_counts(lib.unique_ad_totals(spark, root), _search_totals_by_name(spark, root))
+    return build_ranked_ad_counts(lib.unique_ad_totals(spark, root), _search_totals_by_name(spark, root),
+                                  advertisers)
 
 
 def build_ranked_spend(library_totals: DataFrame, search_totals: DataFrame, bound: str = "min",
@@ -207,9 +208,11 @@ def build_ranked_spend(library_totals: DataFrame, search_totals: DataFrame, boun
     return _ranked(rows, advertisers)
 
 
-def ranked_spend(spark: SparkSession, root: str, bound: str = "min") -> DataFrame:
+def ranked_spend(spark: SparkSession, root: str, bound: str = "min",
+                 advertisers: Sequence[str] | None = None) -> DataFrame:
     """Advertisers ranked by spend: a bound of the library estimate, reported search spend."""
-    return build_ranked_spend(lib.unique_ad_totals(spark, root), _search_totals_by_name(spark, root), bound)
+    return build_ranked_spend(lib.unique_ad_totals(spark, root), _search_totals_by_name(spark, root), bound,
+                              advertisers)
 
 
 def build_ranked_impressions(library_totals: DataFrame, search_totals: DataFrame, bound: str = "min",
@@ -223,9 +226,11 @@ def build_ranked_impressions(library_totals: DataFrame, search_totals: DataFrame
     return _ranked(rows, advertisers, drop_nulls=True)
 
 
-def ranked_impressions(spark: SparkSession, root: str, bound: str = "min") -> DataFrame:
+def ranked_impressions(spark: SparkSession, root: str, bound: str = "min",
+                       advertisers: Sequence[str] | None = None) -> DataFrame:
     """Advertisers ranked by a bound of their impression range; null ranges dropped."""
-    return build_ranked_impressions(lib.unique_ad_totals(spark, root), _search_totals_by_name(spark, root), bound)
+    return build_ranked_impressions(lib.unique_ad_totals(spark, root), _search_totals_by_name(spark, root), bound,
+                                    advertisers)
 
 
 # --------------------------------------------------------------------------- distributions
@@ -282,11 +287,11 @@ def build_metric_view(spark: SparkSession, root: str, platform: str, metric: str
         return df if advertisers is None else df.where(F.col(col).isin(list(advertisers)))
 
     if key in (("library", "ads", "ranked"), ("search", "ads", "ranked")):
-        return keep(ranked_ad_counts(spark, root).where(F.col("platform") == platform))
+        return ranked_ad_counts(spark, root, advertisers).where(F.col("platform") == platform)
     if key in (("library", "spend", "ranked"), ("search", "spend", "ranked")):
-        return keep(ranked_spend(spark, root, bound).where(F.col("platform") == platform))
+        return ranked_spend(spark, root, bound, advertisers).where(F.col("platform") == platform)
     if key in (("library", "impressions", "ranked"), ("search", "impressions", "ranked")):
-        return keep(ranked_impressions(spark, root, bound).where(F.col("platform") == platform))
+        return ranked_impressions(spark, root, bound, advertisers).where(F.col("platform") == platform)
     if platform == "library" and view == "cumulative" and metric in ("ads", "spend", "impressions"):
         col = {"ads": "n", "spend": f"spend_range_{bound}", "impressions": f"impressions_range_{bound}"}[metric]
         timeline = keep(lib.unique_ad_timeline(spark, root))
@@ -295,11 +300,13 @@ def build_metric_view(spark: SparkSession, root: str, platform: str, metric: str
     if platform == "search" and view == "cumulative" and metric in ("ads", "spend", "impressions"):
         col = {"ads": "n", "spend": "spend_eur", "impressions": f"impressions_range_{bound}"}[metric]
         ads, weekly = _search_tables(spark, root)
-        timeline = keep(search.build_creative_timeline(ads, weekly))
+        # A name with two ids has two spend rows in a week, and its ads on both.
+        timeline = keep(search.build_creative_timeline(ads, weekly)).groupBy("advertiser_name", "date_range_start").agg(
+            (F.sum(col) if metric == "spend" else F.max(col)).alias(col))
         return running_totals(timeline.select("advertiser_name", "date_range_start", F.col(col).alias("value")),
                               ["advertiser_name"], ["date_range_start"], ["value"])
     if key == ("library", "reported_spend", "latest"):
-        return keep(spend.latest_reported_spend(spark, root), "party")
+        return spend.build_latest_reported_spend(keep(spend.cumulative_spend(spark, root), "party"))
     if key == ("library", "reported_spend", "cumulative"):
         return keep(spend.cumulative_spend(spark, root).where(F.col("type") == "after"), "party")
     if key == ("library", "gender", "distribution"):

@@ -72,11 +72,8 @@ TEXT_EXCLUDED_PARTIES = ("Vrijdenkers (VD)", "Samen")
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+(?:[.'’][\p{L}\p{N}_]+)*"
 TOP_TERMS = 10
 
-# Batches at or above this many ids use an approximate median in the
-# approximate unique-ad totals; smaller batches stay exact.
-APPROX_MEDIAN_MIN_BATCH = 1000
+# Approximate medians are at most one in this many ranks off.
 APPROX_MEDIAN_ACCURACY = 10000
 
-# Dimension tables (rules, parties, regions, stop terms) are broadcast or
-# collected only below this many rows.
-MAX_DIMENSION_ROWS = 100_000
+# Attribution rules become one expression, which can't hold more than this.
+MAX_RULES = 1000

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adscope import presets
-
 LIBRARY_ADS = "library_ads"
 CREATIVE_STATS = "creative_stats"
 WEEKLY_SPEND = "advertiser_weekly_spend"
@@ -31,13 +29,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         # Pull times are instants; keep them as session-zone timestamps.
         df = df.withColumn("pulled_at", F.col("pulled_at").cast("timestamp"))
     return df
-
-
-def read_dimension(spark: SparkSession, root: str, name: str,
-                   max_rows: int = presets.MAX_DIMENSION_ROWS) -> DataFrame:
-    """A small dimension table, marked for broadcast after a size check."""
-    df = read_table(spark, root, name)
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"dimension {name} has {n} rows, more than the limit of {max_rows}")
-    return F.broadcast(df)

@@ -10,10 +10,13 @@ version.  A missing table reads as empty.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adscope.operators.completion import null_safe_join
+
 VERSION_PREFIX = "v="
 _STAMP = "%Y%m%dT%H%M%S%fZ"
 
@@ -98,3 +101,23 @@ def write_epoch_version(df: DataFrame, root: str, epoch: int) -> str:
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     df.withColumn("refreshed_at", F.lit(now).cast("timestamp")).write.mode("errorifexists").parquet(path)
     return path
+
+
+def append_new(rows: DataFrame, root: str, keys: Sequence[str], partition_by: list[str] | None = None) -> DataFrame:
+    """Add the rows whose keys the table at ``root`` doesn't hold yet; returns the whole table.
+
+    Here every version is an addition, and the table is all of them. Rows with
+    one key come in one go, so repeats within ``rows`` are kept. A run that was
+    stopped before its commit leaves nothing behind, and the next adds the same rows.
+    """
+    spark, root = rows.sparkSession, root.rstrip("/")
+
+    def stored() -> DataFrame | None:
+        paths = [f"{root}/{v}" for v in list_versions(spark, root)]
+        return spark.read.schema(rows.schema).option("basePath", root).parquet(*paths).select(rows.columns) if paths else None
+
+    known = stored()
+    if known is not None:
+        rows = null_safe_join(rows, known.select(*keys).distinct(), list(keys), "left_anti")
+    write_version(rows, root, partition_by=partition_by)
+    return stored()

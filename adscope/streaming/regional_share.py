@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adscope.functions.rules import collect_rules
 from adscope.plans.spend_marts import build_region_report_rows, build_regional_budget_share, build_regional_spend
-from adscope.sources.tables import PARTIES, PARTY_RULES, REGION_REPORTS, read_dimension, read_table
+from adscope.sources.tables import PARTIES, PARTY_RULES, REGION_REPORTS, read_table
 from adscope.streaming.common import (
     read_state, replace_keys, run_available_now, table_stream, versioned_state_sink, work_folder,
 )
@@ -23,9 +23,11 @@ STATE_SCHEMA = "party string, region string, amount_spent_eur double"
 def stream_regional_budget_share(spark: SparkSession, root: str) -> DataFrame:
     """Regional budget shares after streaming every regional report row."""
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
-    parties = read_dimension(spark, root, PARTIES)
+    parties = read_table(spark, root, PARTIES)
     folder = work_folder(spark, "regional_share", root)
-    rows = build_regional_spend(build_region_report_rows(table_stream(spark, root, REGION_REPORTS), rules))
+    # A page is in a report once, so a second row for it is a repeated delivery.
+    delivered = table_stream(spark, root, REGION_REPORTS).dropDuplicates(["file_name", "page_id"])
+    rows = build_regional_spend(build_region_report_rows(delivered, rules))
     listed = rows.join(parties.select(F.col("advertiser_name").alias("party")), "party", "left_semi")
     sums = listed.groupBy("party", "region").agg(F.sum("amount_spent_eur").alias("amount_spent_eur"))
     table = f"{folder}/sums"

@@ -255,3 +255,27 @@ def test_demographic_cells_keep_ads_without_cells_only_when_asked(spark, library
     assert inner == [("1", "female", None), ("1", "male", 0.25)]
     outer = sorted(r["id"] for r in demographic_cells(archive, outer=True).collect())
     assert outer == ["1", "1", "2", "3"]
+
+
+def test_a_party_has_one_series_also_with_a_seed_row(spark):
+    from adscope.plans.spend_marts import build_cumulative_spend, build_latest_reported_spend
+
+    day = dt.date(2020, 12, 1)
+    baseline = spark.createDataFrame([("A", day, 100.0, 2), ("A", day, 0.0, 0), ("B", day, 30.0, 0)],
+                                     "party string, report_date date, spent_since_sepfirst double, n_below_100 bigint")
+    daily = spark.createDataFrame([("A", dt.date(2020, 12, 2), 7.0, 0)],
+                                  "party string, report_date date, amount_spent_eur double, n_below_100 bigint")
+    parties = spark.createDataFrame([("A", "red"), ("B", "blue")], "advertiser_name string, color string")
+    series = build_cumulative_spend(baseline, daily, parties)
+    assert series.count() == series.select("party", "report_date", "type").distinct().count()
+    latest = build_latest_reported_spend(series).orderBy("rank").collect()
+    assert [(r.party, r.cum_spent, r["rank"]) for r in latest] == [("A", 107.0, 1), ("B", 30.0, 2)]
+
+
+def test_rankings_of_chosen_advertisers_start_at_one(spark, small_dir):
+    from adscope.plans.views import build_metric_view, ranked_ad_counts
+
+    chosen = [r.advertiser_name for r in ranked_ad_counts(spark, small_dir).where("platform = 'library' and rank in (3, 5)").collect()]
+    for metric in ("ads", "spend"):
+        rows = build_metric_view(spark, small_dir, "library", metric, "ranked", advertisers=chosen).collect()
+        assert sorted(r["rank"] for r in rows) == [1, 2] and {r.advertiser_name for r in rows} == set(chosen)

@@ -217,18 +217,33 @@ def test_middle_values_give_the_median(spark):
             assert (got[g][0] + got[g][1]) / 2 == statistics.median(vals)
 
 
-def test_size_guards_refuse_oversized_dimensions(spark, small_dir):
+def test_more_rules_than_an_expression_holds_are_refused(spark, small_dir):
     import pytest
 
     from adscope.functions.rules import collect_rules
-    from adscope.operators.completion import complete_labels
-    from adscope.sources.tables import read_dimension, read_table
+    from adscope.sources.tables import read_table
 
-    with pytest.raises(ValueError):
-        read_dimension(spark, small_dir, "parties", max_rows=3)
     with pytest.raises(ValueError):
         collect_rules(read_table(spark, small_dir, "party_rules"), max_rules=2)
     assert len(collect_rules(read_table(spark, small_dir, "party_rules"))) == 17
-    df = spark.createDataFrame([("a", str(i), 1) for i in range(5)], "g string, l string, n bigint")
-    with pytest.raises(Exception):
-        complete_labels(df, ["g"], "l", {"n": 0}, max_labels=3).collect()
+
+
+def test_completion_takes_any_number_of_labels(spark):
+    df = spark.range(120_000).selectExpr("if(id % 2 = 0, 'a', 'b') as g", "string(id) as l", "1 as n")
+    full = complete_labels(df, ["g"], "l", {"n": 0})
+    assert full.selectExpr("count(*)", "sum(n)").first() == (240_000, 120_000)
+
+
+def test_dates_off_the_grid_stay(spark):
+    day = dt.date(2021, 1, 3)
+    rows = [("a", day, 1.0), ("a", day + dt.timedelta(14), 2.0), ("a", day + dt.timedelta(3), 3.0), ("b", None, 4.0)]
+    out = complete_dates(spark.createDataFrame(rows, "k string, d date, v double"), ["k"], "d", {"v": 0.0}, step_days=7).collect()
+    assert sum(r.v for r in out) == 10 and len(out) == 8
+    cut = complete_dates(spark.createDataFrame(rows[:2], "k string, d date, v double"), ["k"], "d", {"v": 0.0}, start=day, end=day).collect()
+    assert sorted(r.v for r in cut) == [1.0, 2.0]
+
+
+def test_a_missing_number_makes_an_exact_sum_null(spark):
+    from adscope.operators.aggregates import strict_exact_sum
+
+    assert spark.createDataFrame([(1.0,), (float("nan"),)], "v double").agg(strict_exact_sum("v")).first()[0] is None

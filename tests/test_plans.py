@@ -3,6 +3,7 @@
 import pytest
 
 from adscope.plans import library_marts, search_marts, snap_marts, spend_marts, text_marts, views
+from adscope.sources.tables import read_table
 
 JOBS = [library_marts.unique_ad_totals, library_marts.unique_ad_timeline, library_marts.audience_by_gender,
         library_marts.audience_by_age, library_marts.audience_by_region, library_marts.vanished_ads,
@@ -26,10 +27,10 @@ def test_no_python_and_no_pair_products(spark, small_dir, job):
 
 def test_filters_reach_the_scan(spark, small_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = _plan(search_marts.merge_creative_bundles(spark, small_dir))
+    plan = _plan(search_marts.build_search_ads(read_table(spark, small_dir, "creative_stats")))
     assert "StringContains(regions,NL)" in plan
     assert "GreaterThanOrEqual(date_range_start" in plan
-    plan = _plan(snap_marts.ingest_snap_ads(spark, small_dir))
+    plan = _plan(snap_marts.build_snap_ads(read_table(spark, small_dir, "snap_ads")))
     assert "EqualTo(country_code,NL)" in plan
 
 

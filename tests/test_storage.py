@@ -1,3 +1,4 @@
+import pytest
 """Writing and re-reading tables: versions, quarantine, refresh bundles, stream restarts."""
 
 import datetime as dt
@@ -207,3 +208,43 @@ def test_regional_share_stream_restart_matches_batch(spark, small_dir):
     first = rows(stream_regional_budget_share(spark, small_dir))
     again = rows(stream_regional_budget_share(spark, small_dir))
     assert first == again == rows(spend.regional_budget_share(spark, small_dir))
+
+
+def test_ingest_jobs_add_only_what_is_new(spark, small_dir, scratch, monkeypatch):
+    from adscope.plans import library_marts, spend_marts
+
+    monkeypatch.setattr(library_marts, "job_folder", lambda *_: f"{scratch}/pulls")
+    monkeypatch.setattr(spend_marts, "job_folder", lambda *_: f"{scratch}/reports")
+    write, written = versioned.write_version, []
+
+    def stop_second(df, root, *args, **kwargs):
+        written.append(df.count())
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        return write(df, root, *args, **kwargs)
+
+    monkeypatch.setattr(versioned, "write_version", stop_second)
+    with pytest.raises(RuntimeError):
+        library_marts.ingest_library_pulls(spark, small_dir)
+    first = library_marts.ingest_library_pulls(spark, small_dir).count()
+    # The second run adds no pulls, and the quarantine rows that the stop kept out.
+    assert written[0] == first and written[2] == 0 and written[3] == written[1] > 0
+    rows = spend_marts.ingest_spend_reports(spark, small_dir).count()
+    assert rows == spend_marts.ingest_spend_reports(spark, small_dir).count() and written[-2:] == [0, 0]
+
+
+def test_repeated_delivery_leaves_regional_shares_as_they_are(spark, small_dir, scratch):
+    from adscope.plans.spend_marts import regional_budget_share
+    from adscope.streaming.regional_share import stream_regional_budget_share
+
+    for table in ("party_rules", "parties", "region_reports"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+        if table == "region_reports":
+            rows.write.mode("append").parquet(f"{scratch}/{table}.parquet")
+    key = ("party", "region")
+    expected = {tuple(r[c] for c in key): r.amount_spent_eur for r in regional_budget_share(spark, small_dir).collect()}
+    for _ in range(2):
+        found = {tuple(r[c] for c in key): r.amount_spent_eur for r in stream_regional_budget_share(spark, scratch).collect()}
+        assert found == pytest.approx(expected)
+        spark.read.parquet(f"{small_dir}/region_reports.parquet").write.mode("append").parquet(f"{scratch}/region_reports.parquet")
