@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from adscope.operators.reshape import normalize_columns
-
 _RANGE = StructType([StructField("lower_bound", StringType()), StructField("upper_bound", StringType())])
 
 # Fields of one ad in a response page.
@@ -39,6 +37,8 @@ PAGE_SCHEMA = StructType([
     StructField("paging", StructType([StructField("next", StringType())])),
 ])
 
+# Columns of a report file that are looked at.
+MOST_COLUMNS = 20
 REPORT_COLUMNS = ["file_name", "page_id", "page_name", "disclaimer", "amount_spent_eur",
                   "number_of_ads_in_library"]
 
@@ -55,21 +55,40 @@ def read_ad_pages(spark: SparkSession, path: str, pattern: str = "*.json") -> Da
     return rows.select("id", "pulled_at", *[f.name for f in AD_SCHEMA.fields if f.name != "id"])
 
 
+def parse_report_files(files: DataFrame) -> DataFrame:
+    """Rows of report files given as ``file_name`` and ``body``, matched to columns by header name.
+
+    Names count in snake case (``Amount spent (EUR)`` is ``amount_spent_eur``), in
+    any order; a column that a file lacks is null. Every value stays text, and an
+    empty field is null. A byte-order mark and either kind of line end are taken;
+    fields hold no line breaks.
+    """
+    schema = ", ".join(f"c{i} string" for i in range(MOST_COLUMNS))
+
+    def fields(line: str) -> F.Column:
+        row = F.from_csv(line, schema, {"escape": '"'})
+        return F.array(*[row[f"c{i}"] for i in range(MOST_COLUMNS)])
+
+    lines = F.split(F.regexp_replace("body", "^\uFEFF", ""), "\r?\n")
+    rows = (files.select("file_name", lines.alias("lines"))
+            .select("file_name", F.col("lines")[0].alias("header"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+            .where("trim(line) != ''").select("file_name", fields("header").alias("names"), fields("line").alias("fields")))
+    names = F.transform("names", lambda n: F.regexp_replace(F.lower(F.trim(n)), "[^a-z0-9]+", "_"))
+    names = F.transform(names, lambda n: F.coalesce(F.trim(n, F.lit("_")), F.lit("")))
+    rows = rows.withColumn("names", names)
+    return rows.select("file_name", *[
+        F.get("fields", (F.array_position("names", c) - 1).cast("int")).alias(c) for c in REPORT_COLUMNS[1:]])
+
+
 def read_report_csvs(spark: SparkSession, path: str, pattern: str = "*advertisers*.csv") -> DataFrame:
     """Rows of the spend report CSV files under ``path`` whose names match ``pattern``.
 
-    Headers are snake-cased (``Amount spent (EUR)`` becomes
-    ``amount_spent_eur``); every value stays text; ``file_name`` is the name
-    of the file the row came from.
+    ``file_name`` is the name of the file a row came from; the other columns are
+    found by their header names, so files may order them differently.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
-           .option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").csv(path))
-    named = raw.select(*[F.col(f"`{c}`") for c in raw.columns], F.col("_metadata.file_name").alias("file_name"))
-    out = normalize_columns(named)
-    for c in REPORT_COLUMNS:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None).cast("string"))
-    return out.select(*REPORT_COLUMNS)
+    files = (spark.read.option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").text(path, wholetext=True))
+    return parse_report_files(files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")))
 
 
 def read_region_report_csvs(spark: SparkSession, path: str, pattern: str = "*_yesterday_*.csv") -> DataFrame:

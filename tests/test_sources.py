@@ -67,3 +67,16 @@ def test_region_report_csvs_decode_the_region(spark, scratch):
     rows = build_region_report_rows(read_region_report_csvs(spark, scratch), [("RV|Reformatorisch", "RV")])
     r = rows.select("region", F.col("report_date").cast("string"), "censored", "party").first()
     assert tuple(r) == ("Hollen Waard", "2021-01-04", True, "RV")
+
+
+def test_report_columns_are_found_by_name(spark, scratch):
+    from adscope.sources.files import read_report_csvs
+
+    # Made-up reports with their columns in different orders.
+    files = {"a_advertisers.csv": 'Page ID,Page name,Amount spent (EUR)\n1,"Een, ""twee""",5\n',
+             "b_advertisers.csv": "\ufeffAmount spent (EUR),Disclaimer,Page name,Page ID\r\n\u2264100,,Drie,2\r\n"}
+    for name, body in files.items():
+        with open(f"{scratch}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.write(body)
+    rows = read_report_csvs(spark, scratch).orderBy("page_id").collect()
+    assert [tuple(r)[:5] for r in rows] == [("a_advertisers.csv", "1", 'Een, "twee"', None, "5"), ("b_advertisers.csv", "2", "Drie", None, "\u2264100")]
