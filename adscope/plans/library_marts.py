@@ -225,6 +225,13 @@ def reach_by_unique_ad(spark: SparkSession, root: str) -> DataFrame:
     return build_reach_by_unique_ad(read_table(spark, root, LIBRARY_ADS))
 
 
+def build_reach_per_batch(library_ads: DataFrame) -> DataFrame:
+    """Median potential reach lower bound per unique ad, without its texts."""
+    return (measured(ad_archive(library_ads)).groupBy("page_name", "batch_id")
+            .agg(strict_median("reach_lower").alias("potential_reach_min"))
+            .select(F.col("page_name").alias("advertiser_name"), "potential_reach_min"))
+
+
 # --------------------------------------------------------------------------- audiences
 
 def _audience_shares(archive: DataFrame, label: str, keep_without_cells: bool) -> DataFrame:
@@ -271,24 +278,29 @@ def _audience_shares(archive: DataFrame, label: str, keep_without_cells: bool) -
                          F.bround(total * 100, 2).cast("double").alias("percentage"))
 
 
-def _per_batch_share(per_id: DataFrame, measured_rows: DataFrame, label: str) -> DataFrame:
+def _per_batch_share(library_ads: DataFrame, archive: DataFrame | None, label: str, keep_without_cells: bool,
+                     texts: bool) -> DataFrame:
     """Median per advertiser, batch and label; then every batch gets every label.
 
-    ``per_id`` holds measured ids with their batch key.  The batch's key
-    texts are attached last, to one row per batch and label.
+    The batch's key texts are attached last, to one row per batch and label.
+    Without ``texts`` they are not even read.
     """
+    # Shares, batch texts and the label list all read this archive: write it once.
+    keep = (TEXT_KEYS if texts else ()) + ("demographic_distribution",)
+    archive = _archive(library_ads, archive, keep, cut=True)
+    per_id = _audience_shares(archive, label, keep_without_cells)
     per_batch = (per_id.groupBy("page_name", "batch_id", label)
                  .agg(strict_median("percentage").alias("percentage")))
     full = complete_labels(per_batch, ["page_name", "batch_id"], label, {"percentage": 0.0})
-    return (full.join(batch_descriptors(measured_rows).drop("page_name"), "batch_id", "inner")
+    if not texts:
+        return full.select(F.col("page_name").alias("advertiser_name"), label, "percentage")
+    return (full.join(batch_descriptors(measured(archive)).drop("page_name"), "batch_id", "inner")
                 .select(F.col("page_name").alias("advertiser_name"), *DESCRIPTOR_COLUMNS, label, "percentage"))
 
 
-def build_audience_by_gender(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    # Shares, batch texts and the label list (a scalar subquery) all read this
-    # archive: write it once.
-    archive = _archive(library_ads, archive, TEXT_KEYS + ("demographic_distribution",), cut=True)
-    return _per_batch_share(_audience_shares(archive, "gender", False), measured(archive), "gender")
+def build_audience_by_gender(library_ads: DataFrame, archive: DataFrame | None = None,
+                             texts: bool = True) -> DataFrame:
+    return _per_batch_share(library_ads, archive, "gender", False, texts)
 
 
 def audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
@@ -296,9 +308,9 @@ def audience_by_gender(spark: SparkSession, root: str) -> DataFrame:
     return build_audience_by_gender(read_table(spark, root, LIBRARY_ADS))
 
 
-def build_audience_by_age(library_ads: DataFrame, archive: DataFrame | None = None) -> DataFrame:
-    archive = _archive(library_ads, archive, TEXT_KEYS + ("demographic_distribution",), cut=True)
-    return _per_batch_share(_audience_shares(archive, "age", True), measured(archive), "age")
+def build_audience_by_age(library_ads: DataFrame, archive: DataFrame | None = None,
+                          texts: bool = True) -> DataFrame:
+    return _per_batch_share(library_ads, archive, "age", True, texts)
 
 
 def audience_by_age(spark: SparkSession, root: str) -> DataFrame:
@@ -351,7 +363,8 @@ def build_audience_by_region(library_ads: DataFrame, regions: DataFrame,
                  .groupBy("page_name", "batch_id", "region")
                  .agg(F.when(all_present("pct"), (F.sum("pct") / F.count(F.lit(1))).cast(SHARE_DECIMAL))
                       .alias("share")))
-    mids = middle_values(per_batch, ["page_name", "region"], "share")
+    # Counts, ranks and the group list read the shares: compute them once.
+    mids = middle_values(cut_lineage(per_batch), ["page_name", "region"], "share")
     per_adv = mids.select("page_name", "region", ((F.col("lo") + F.col("hi")) * 50).alias("pct"))
     mapping = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv]) if renames else None
     name = F.coalesce(F.try_element_at(mapping, F.col("region")), F.col("region")) if renames else F.col("region")

@@ -242,7 +242,8 @@ def build_gender_share_box_stats(by_gender: DataFrame, method: str = "hinges") -
 
 def gender_share_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box statistics of unique-ad audience shares per advertiser, male and female."""
-    return build_gender_share_box_stats(lib.audience_by_gender(spark, root))
+    return build_gender_share_box_stats(
+        lib.build_audience_by_gender(read_table(spark, root, LIBRARY_ADS), texts=False))
 
 
 def build_age_share_box_stats(by_age: DataFrame, method: str = "hinges") -> DataFrame:
@@ -251,7 +252,8 @@ def build_age_share_box_stats(by_age: DataFrame, method: str = "hinges") -> Data
 
 def age_share_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box statistics of unique-ad audience shares per advertiser and age band."""
-    return build_age_share_box_stats(lib.audience_by_age(spark, root))
+    return build_age_share_box_stats(
+        lib.build_audience_by_age(read_table(spark, root, LIBRARY_ADS), texts=False))
 
 
 def build_reach_box_stats(reach: DataFrame, method: str = "hinges") -> DataFrame:
@@ -262,7 +264,7 @@ def build_reach_box_stats(reach: DataFrame, method: str = "hinges") -> DataFrame
 
 def reach_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box statistics of log10 unique-ad potential reach per advertiser."""
-    return build_reach_box_stats(lib.reach_by_unique_ad(spark, root))
+    return build_reach_box_stats(lib.build_reach_per_batch(read_table(spark, root, LIBRARY_ADS)))
 
 
 # --------------------------------------------------------------------------- dashboard query

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adscope.operators.completion import null_safe_join
 
@@ -103,6 +104,13 @@ def write_epoch_version(df: DataFrame, root: str, epoch: int) -> str:
     return path
 
 
+def read_additions(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
+    """All rows of a table that :func:`append_new` keeps at ``root``, or ``None`` when there is none."""
+    root = root.rstrip("/")
+    paths = [f"{root}/{v}" for v in list_versions(spark, root)]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(schema.names) if paths else None
+
+
 def append_new(rows: DataFrame, root: str, keys: Sequence[str], partition_by: list[str] | None = None) -> DataFrame:
     """Add the rows whose keys the table at ``root`` doesn't hold yet; returns the whole table.
 
@@ -110,14 +118,9 @@ def append_new(rows: DataFrame, root: str, keys: Sequence[str], partition_by: li
     one key come in one go, so repeats within ``rows`` are kept. A run that was
     stopped before its commit leaves nothing behind, and the next adds the same rows.
     """
-    spark, root = rows.sparkSession, root.rstrip("/")
-
-    def stored() -> DataFrame | None:
-        paths = [f"{root}/{v}" for v in list_versions(spark, root)]
-        return spark.read.schema(rows.schema).option("basePath", root).parquet(*paths).select(rows.columns) if paths else None
-
-    known = stored()
+    spark, schema = rows.sparkSession, rows.schema
+    known = read_additions(spark, root, schema)
     if known is not None:
         rows = null_safe_join(rows, known.select(*keys).distinct(), list(keys), "left_anti")
     write_version(rows, root, partition_by=partition_by)
-    return stored()
+    return read_additions(spark, root, schema)

@@ -52,3 +52,12 @@ def test_multi_branch_jobs_do_not_rescan_the_pulls(spark, small_dir, job):
     # The archive (or daily table) was checkpointed once; the executed plan,
     # subqueries included, reads that instead of the pulls.
     assert "library_ads.parquet" not in final
+
+
+@pytest.mark.parametrize("job", [views.gender_share_box_stats, views.age_share_box_stats, views.reach_box_stats],
+                         ids=lambda j: j.__name__)
+def test_box_statistics_do_not_shuffle_ad_texts(spark, small_dir, job):
+    query = job(spark, small_dir)._jdf.queryExecution()
+    nodes = query.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    shuffled = [n for n in nodes if ") Exchange" in n or ") Scan ExistingRDD" in n]
+    assert shuffled and not [n for n in shuffled if "ad_creative_body" in n]
