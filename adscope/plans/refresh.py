@@ -9,14 +9,15 @@ Layout under the output folder:
   ``_manifest/`` written last.  A bundle counts only once its manifest is
   committed, so readers never see a half-written bundle.
 
-Result tables are computed from the archives as written (read back from
-Parquet), which cuts the lineage of the merge and lets every table reuse it.
+Result tables are computed from the archives and from each other as written
+(read back from Parquet), so no table repeats the work of another.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ from adscope.sources.tables import (
 )
 
 MANIFEST = "_manifest"
+#: What computes each table, called when the table is written: some start jobs of their own.
+Builders = dict[str, Callable[[], DataFrame]]
 
 
 def merge_archives(spark: SparkSession, root: str, out: str, refreshed_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -48,56 +51,86 @@ def merge_archives(spark: SparkSession, root: str, out: str, refreshed_at: dt.da
     return archive, search_ads
 
 
-def build_marts(spark: SparkSession, root: str, archive: DataFrame, search_ads: DataFrame) -> dict[str, DataFrame]:
-    """Every result table of one refresh, as lazy plans."""
-    rules = collect_rules(read_table(spark, root, PARTY_RULES))
-    parties = read_table(spark, root, PARTIES)
-    regions = read_table(spark, root, REGIONS)
-    stop = read_table(spark, root, STOP_TERMS)
-    weekly = search.build_weekly_spend(read_table(spark, root, WEEKLY_SPEND), search_ads)
-    reports = read_table(spark, root, SPEND_REPORTS)
-    report_rows = spend.build_spend_report_rows(reports, rules)
-    baseline = spend.build_baseline_spend(report_rows)
-    daily = spend.build_daily_spend(reports, rules)
-    cumulative = spend.build_cumulative_spend(baseline, daily, parties)
-    regional = spend.build_regional_spend(spend.build_region_report_rows(read_table(spark, root, REGION_REPORTS), rules))
-    snap_ads = snap.build_snap_ads(read_table(spark, root, SNAP_ADS))
+def marts_from_inputs(spark: SparkSession, root: str, archive: DataFrame, search_ads: DataFrame) -> Builders:
+    """The result tables that are computed from the archives and the input tables."""
+    def read(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    rules = collect_rules(read(PARTY_RULES))
+    report_rows = spend.build_spend_report_rows(read(SPEND_REPORTS), rules)
+    region_rows = spend.build_region_report_rows(read(REGION_REPORTS), rules)
     # The stored archive already holds one row per id: derive the parsed
     # columns by projection instead of shuffling it again per table.
     prepared = prepare_archive(archive, keep=lib.TEXT_KEYS + ("demographic_distribution", "region_distribution"))
     return {
-        "unique_ad_batches": lib.build_unique_ad_batches(archive, archive=prepared),
-        "unique_ad_totals": lib.build_unique_ad_totals(archive, archive=prepared),
-        "unique_ad_timeline": lib.build_unique_ad_timeline(archive, archive=prepared),
-        "reach_by_unique_ad": lib.build_reach_by_unique_ad(archive, archive=prepared),
-        "audience_by_gender": lib.build_audience_by_gender(archive, archive=prepared),
-        "audience_by_age": lib.build_audience_by_age(archive, archive=prepared),
-        "audience_by_region": lib.build_audience_by_region(archive, regions, archive=prepared),
-        "domestic_regions": lib.build_domestic_regions(archive, archive=prepared),
-        "search_ads": search_ads,
-        "weekly_spend": weekly,
-        "creative_totals": search.build_creative_totals(search_ads, weekly),
-        "creative_timeline": search.build_creative_timeline(search_ads, weekly),
-        "gender_targeting_mix": search.build_targeting_mix(search_ads, "gender_targeting", search.gender_label(), False),
-        "age_targeting_mix": search.build_targeting_mix(search_ads, "age_targeting", search.age_label(), True),
-        "geo_targeting_mix": search.build_targeting_mix(search_ads, "geo_targeting_included", search.geo_label(), True),
-        "advertiser_id_lookup": views.build_advertiser_id_lookup(archive, search_ads),
-        "snap_ads": snap_ads,
-        "snap_daily_activity": snap.build_snap_daily_activity(snap_ads),
-        "baseline_spend": baseline,
-        "daily_spend": daily,
-        "cumulative_spend": cumulative,
-        "regional_spend": regional,
-        "regional_budget_share": spend.build_regional_budget_share(regional, parties),
-        "top_words": text.build_top_words(archive, rules, stop),
-        "top_bigrams": text.build_top_bigrams(archive, rules, stop),
+        "library_pulls": lambda: lib.build_ingested_pulls(read(LIBRARY_ADS)),
+        "unique_ad_batches": lambda: lib.build_unique_ad_batches(archive, archive=prepared),
+        "unique_ad_totals": lambda: lib.build_unique_ad_totals(archive, archive=prepared),
+        "unique_ad_timeline": lambda: lib.build_unique_ad_timeline(archive, archive=prepared),
+        "reach_by_unique_ad": lambda: lib.build_reach_by_unique_ad(archive, archive=prepared),
+        "audience_by_gender": lambda: lib.build_audience_by_gender(archive, archive=prepared),
+        "audience_by_age": lambda: lib.build_audience_by_age(archive, archive=prepared),
+        "audience_by_region": lambda: lib.build_audience_by_region(archive, read(REGIONS), archive=prepared),
+        "domestic_regions": lambda: lib.build_domestic_regions(archive, archive=prepared),
+        "vanished_ads": lambda: lib.build_vanished_ads(archive),
+        "snapshot_coverage": lambda: lib.build_snapshot_coverage(read(LIBRARY_ADS)),
+        "decorated_unique_ad_totals": lambda: views.build_decorated_unique_ad_totals(archive, read(PARTIES)),
+        "search_ads": lambda: search_ads,
+        "weekly_spend": lambda: search.build_weekly_spend(read(WEEKLY_SPEND), search_ads),
+        "gender_targeting_mix": lambda: search.build_targeting_mix(search_ads, "gender_targeting", search.gender_label(), False),
+        "age_targeting_mix": lambda: search.build_targeting_mix(search_ads, "age_targeting", search.age_label(), True),
+        "geo_targeting_mix": lambda: search.build_targeting_mix(search_ads, "geo_targeting_included", search.geo_label(), True),
+        "advertiser_id_lookup": lambda: views.build_advertiser_id_lookup(archive, search_ads),
+        "advertiser_directory": lambda: views.build_advertiser_directory(archive, search_ads),
+        "snap_ads": lambda: snap.build_snap_ads(read(SNAP_ADS)),
+        "spend_report_rows": lambda: report_rows,
+        "region_report_rows": lambda: region_rows,
+        "party_attribution": lambda: spend.build_party_attribution(read(LIBRARY_ADS), rules),
+        "baseline_spend": lambda: spend.build_baseline_spend(report_rows),
+        "daily_spend": lambda: spend.build_daily_spend(read(SPEND_REPORTS), rules),
+        "regional_spend": lambda: spend.build_regional_spend(region_rows),
+        "top_words": lambda: text.build_top_words(archive, rules, read(STOP_TERMS)),
+        "top_bigrams": lambda: text.build_top_bigrams(archive, rules, read(STOP_TERMS)),
+    }
+
+
+def marts_from_marts(stored: dict[str, DataFrame], parties: DataFrame) -> Builders:
+    """The result tables that only need stored ones."""
+    return {
+        "cumulative_timeline": lambda: lib.build_cumulative_timeline(stored["unique_ad_timeline"]),
+        "creative_totals": lambda: search.build_creative_totals(stored["search_ads"], stored["weekly_spend"]),
+        "creative_timeline": lambda: search.build_creative_timeline(stored["search_ads"], stored["weekly_spend"]),
+        "snap_daily_activity": lambda: snap.build_snap_daily_activity(stored["snap_ads"]),
+        "cumulative_spend": lambda: spend.build_cumulative_spend(stored["baseline_spend"], stored["daily_spend"], parties),
+        "regional_budget_share": lambda: spend.build_regional_budget_share(stored["regional_spend"], parties),
+        "regional_cumulative_spend": lambda: spend.build_regional_cumulative_spend(stored["regional_spend"], parties),
+        "gender_share_box_stats": lambda: views.build_gender_share_box_stats(stored["audience_by_gender"]),
+        "age_share_box_stats": lambda: views.build_age_share_box_stats(stored["audience_by_age"]),
+        "reach_box_stats": lambda: views.build_reach_box_stats(stored["reach_by_unique_ad"]),
+        "decorated_creative_totals": lambda: views.build_decorated_creative_totals(
+            stored["search_ads"], stored["weekly_spend"], parties),
     }
 
 
-def _write_mart(spark: SparkSession, name: str, df: DataFrame, bundle: str,
+def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame) -> Builders:
+    """Rankings and side-by-side tables of the stored totals."""
+    library = stored["unique_ad_totals"]
+    by_name = stored["creative_totals"].drop("advertiser_id").dropDuplicates(["advertiser_name"])
+    return {
+        "latest_reported_spend": lambda: spend.build_latest_reported_spend(stored["cumulative_spend"]),
+        "reported_vs_estimated_spend": lambda: views.build_reported_vs_estimated(
+            parties, spend.build_latest_reported_spend(stored["cumulative_spend"]), library),
+        "party_platform_summary": lambda: views.build_party_platform_summary(parties, library, by_name),
+        "ranked_ad_counts": lambda: views.build_ranked_ad_counts(library, by_name),
+        "ranked_spend": lambda: views.build_ranked_spend(library, by_name),
+        "ranked_impressions": lambda: views.build_ranked_impressions(library, by_name),
+    }
+
+
+def _write_mart(spark: SparkSession, name: str, build: Callable[[], DataFrame], bundle: str,
                 refreshed_at: dt.datetime) -> tuple[str, str, int]:
     path = f"{bundle}/{name}"
-    df.withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")).write.mode("errorifexists").parquet(path)
+    build().withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")).write.mode("errorifexists").parquet(path)
     # The row count comes from the Parquet footers just written.
     return name, path, spark.read.parquet(path).count()
 
@@ -106,17 +139,22 @@ def run_refresh(spark: SparkSession, root: str, out: str, refreshed_at: dt.datet
                 parallel_writes: int = 4) -> str:
     """Run one refresh of the data folder ``root`` into ``out``; returns the bundle path.
 
-    The result tables are independent Spark jobs over the written archives;
+    The result tables are written in three steps, each reading what the one
+    before it stored. Within a step they are independent Spark jobs;
     up to ``parallel_writes`` of them are submitted at once so that small
     tables do not leave the cluster idle while a large one finishes.
     """
     refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     archive, search_ads = merge_archives(spark, root, out, refreshed_at)
     bundle = f"{out}/bundles/{versioned.new_version_name(refreshed_at)}"
-    marts = build_marts(spark, root, archive, search_ads)
+    parties = read_table(spark, root, PARTIES)
+    entries, stored = [], {}
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        entries = list(pool.map(lambda item: _write_mart(spark, item[0], item[1], bundle, refreshed_at),
-                                marts.items()))
+        for builders in (lambda: marts_from_inputs(spark, root, archive, search_ads),
+                         lambda: marts_from_marts(stored, parties), lambda: views_of_marts(stored, parties)):
+            written = list(pool.map(lambda item: _write_mart(spark, *item, bundle, refreshed_at), builders().items()))
+            stored |= {name: spark.read.parquet(path).drop("refreshed_at") for name, path, _ in written}
+            entries += written
     manifest = spark.createDataFrame(entries, "mart string, path string, n_rows bigint").withColumn(
         "refreshed_at", F.lit(refreshed_at).cast("timestamp"))
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{bundle}/{MANIFEST}")

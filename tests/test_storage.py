@@ -1,17 +1,19 @@
-import pytest
 """Writing and re-reading tables: versions, quarantine, refresh bundles, stream restarts."""
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adscope.plans import library_marts as lib
 from adscope.plans import spend_marts as spend
 from adscope.plans.refresh import latest_bundle, run_refresh
+from adscope.plans.sql import oracle_queries
 from adscope.sources import versioned
 from adscope.sources.tables import read_table
 from adscope.streaming.daily_spend import stream_daily_spend
+from tests.compare import diff, duck
 
 
 def test_versions_are_new_folders_and_uncommitted_ones_are_ignored(spark, scratch):
@@ -248,3 +250,15 @@ def test_repeated_delivery_leaves_regional_shares_as_they_are(spark, small_dir,
         found = {tuple(r[c] for c in key): r.amount_spent_eur for r in stream_regional_budget_share(spark, scratch).collect()}
         assert found == pytest.approx(expected)
         spark.read.parquet(f"{small_dir}/region_reports.parquet").write.mode("append").parquet(f"{scratch}/region_reports.parquet")
+
+
+def test_a_bundle_holds_every_result_table_as_its_reference_query_gives_it(spark, small_dir, scratch):
+    run_refresh(spark, small_dir, os.path.join(scratch, "refresh"))
+    marts, queries = latest_bundle(spark, os.path.join(scratch, "refresh")), oracle_queries()
+    # Ingest, merge and stream jobs keep tables of their own; the reconciliation is a check of the input.
+    missing = {q for q in queries if not q.startswith(("ingest_", "merge_", "stream_", "reconcile_"))} - marts.keys()
+    assert not missing
+    for name in marts.keys() & queries.keys():
+        df, result = marts[name].drop("refreshed_at"), duck(small_dir).execute(queries[name])
+        problems = diff(df.collect(), df.columns, result.fetchall(), [d[0] for d in result.description])
+        assert not problems, name + "\n" + "\n".join(problems)
