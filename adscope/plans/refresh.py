@@ -112,7 +112,7 @@ def marts_from_marts(stored: dict[str, DataFrame], parties: DataFrame) -> Builde
     }
 
 
-def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame) -> Builders:
+def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame, rules: list[tuple[str, str]]) -> Builders:
     """Rankings and side-by-side tables of the stored totals."""
     library = stored["unique_ad_totals"]
     by_name = stored["creative_totals"].drop("advertiser_id").dropDuplicates(["advertiser_name"])
@@ -121,6 +121,7 @@ def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame) -> Builders
         "reported_vs_estimated_spend": lambda: views.build_reported_vs_estimated(
             parties, spend.build_latest_reported_spend(stored["cumulative_spend"]), library),
         "party_platform_summary": lambda: views.build_party_platform_summary(parties, library, by_name),
+        "snap_payer_totals": lambda: views.build_snap_payer_totals(stored["snap_ads"], rules, library, by_name),
         "ranked_ad_counts": lambda: views.build_ranked_ad_counts(library, by_name),
         "ranked_spend": lambda: views.build_ranked_spend(library, by_name),
         "ranked_impressions": lambda: views.build_ranked_impressions(library, by_name),
@@ -148,10 +149,11 @@ def run_refresh(spark: SparkSession, root: str, out: str, refreshed_at: dt.datet
     archive, search_ads = merge_archives(spark, root, out, refreshed_at)
     bundle = f"{out}/bundles/{versioned.new_version_name(refreshed_at)}"
     parties = read_table(spark, root, PARTIES)
+    rules = collect_rules(read_table(spark, root, PARTY_RULES))
     entries, stored = [], {}
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for builders in (lambda: marts_from_inputs(spark, root, archive, search_ads),
-                         lambda: marts_from_marts(stored, parties), lambda: views_of_marts(stored, parties)):
+                         lambda: marts_from_marts(stored, parties), lambda: views_of_marts(stored, parties, rules)):
             written = list(pool.map(lambda item: _write_mart(spark, *item, bundle, refreshed_at), builders().items()))
             stored |= {name: spark.read.parquet(path).drop("refreshed_at") for name, path, _ in written}
             entries += written

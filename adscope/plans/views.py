@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adscope.functions.rules import collect_rules, rules_expression
 from adscope.operators.boxstats import box_stats
 from adscope.operators.decorate import FALLBACK_COLORS, attach_advertiser_id, attach_attribute
 from adscope.operators.library import ad_archive, batch_medians, measured, weighted_totals
@@ -22,8 +23,9 @@ from adscope.operators.windows import running_totals
 from adscope.plans import library_marts as lib
 from adscope.plans import search_marts as search
 from adscope.plans import spend_marts as spend
+from adscope.plans.snap_marts import build_snap_ads
 from adscope.sources.tables import (
-    CREATIVE_STATS, LIBRARY_ADS, PARTIES, WEEKLY_SPEND, read_table,
+    CREATIVE_STATS, LIBRARY_ADS, PARTIES, PARTY_RULES, SNAP_ADS, WEEKLY_SPEND, read_table,
 )
 
 # Public profile pages of an advertiser on each platform; ``{id}`` is replaced.
@@ -170,6 +172,29 @@ def reported_vs_estimated_spend(spark: SparkSession, root: str) -> DataFrame:
                                        lib.unique_ad_totals(spark, root))
 
 
+def build_snap_payer_totals(snap_ads: DataFrame, rules: list[tuple[str, str]], library_totals: DataFrame,
+                            search_totals: DataFrame) -> DataFrame:
+    """Totals per short-video payer beside those of advertisers with exactly that name; no payer is left out."""
+    payers = snap_ads.groupBy("paying_advertiser_name").agg(
+        F.count(F.lit(1)).alias("n_ads"), F.sum("impressions").alias("impressions"),
+        F.count_if(F.col("impressions").isNull()).alias("n_unknown"))
+    payers = payers.withColumn("party", rules_expression(rules, "paying_advertiser_name"))
+    for platform, totals in (("library", library_totals), ("search", search_totals)):
+        payers = payers.join(totals.select(
+            F.col("advertiser_name").alias("paying_advertiser_name"), F.col("n").alias(f"{platform}_n"),
+            *[F.col(f"impressions_range_{b}").alias(f"{platform}_impressions_{b}") for b in ("min", "max")]),
+            "paying_advertiser_name", "left")
+    return payers.select("paying_advertiser_name", "party", "n_ads", "impressions", "n_unknown",
+                         *[f"{p}_{c}" for p in ("library", "search") for c in ("n", "impressions_min", "impressions_max")])
+
+
+def snap_payer_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per short-video payer: ads, impressions and party, beside its library and search totals."""
+    return build_snap_payer_totals(
+        build_snap_ads(read_table(spark, root, SNAP_ADS)), collect_rules(read_table(spark, root, PARTY_RULES)),
+        lib.unique_ad_totals(spark, root), _search_totals_by_name(spark, root))
+
+
 # --------------------------------------------------------------------------- rankings
 
 def _ranked(rows: DataFrame, advertisers: Sequence[str] | None = None, drop_nulls: bool = False) -> DataFrame:
