@@ -1,9 +1,10 @@
 """Encoding and decoding with a SentencePiece BPE model, with seeded merge dropout.
 
 A text is built up from characters by merging neighbours into ever longer pieces,
-best piece first. With dropout, a hash of the seed, the word and the place decides
-for each candidate merge whether it is skipped. The same seed gives the same ids
-anywhere; other seeds give other segmentations, and all decode to the same text.
+best piece first. With dropout, a hash of the seed, the document, the place of the
+word and the place in the word decides for each candidate merge whether it is
+skipped, so every occurrence of a word is cut on its own. The same seed gives the
+same ids anywhere; other seeds give other segmentations, and all decode to the same text.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import heapq
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,10 +29,15 @@ SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Longest unit merged together with others, in characters; longer ones take the agenda one by one.
 SHORT = 48
-#: Units that a task remembers.
+#: Units whose ids without a skipped merge a task remembers.
 REMEMBERED = 300_000
 
 
+def _skipped(keys: np.ndarray, spans: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the merges that form these spans of characters are skipped."""
+    return mix(mix(keys) + spans) < np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+
+
 class PieceModel:
     """A BPE model with byte fallback, read from the bytes of a model file."""
 
@@ -56,7 +61,9 @@ class PieceModel:
         self.merged = np.array([m[1] for m in merges] + [-1], np.int32)
         order = np.argsort([-reader.get_score(i) for i in range(size)], kind="stable")
         self.rank = np.append(np.argsort(order), size).astype(np.int32)  # by id; the last is for -1
-        self.text = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else n.replace(SPACE, " ").encode() if n in plain else b"" for i, n in enumerate(names)]
+        text = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else n.replace(SPACE, " ").encode() if n in plain else b"" for i, n in enumerate(names)]
+        self.text, self.text_size = np.frombuffer(b"".join(text), np.uint8), np.array([len(t) for t in text])
+        self.text_start = np.cumsum(self.text_size) - self.text_size
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair forms, or -1."""
@@ -64,28 +71,60 @@ class PieceModel:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.merged[at], -1)
 
-    def encode_units(self, units: list[str], key: int, dropout: float) -> list[bytes]:
-        """The ids of each unit, as bytes of 32-bit integers."""
-        out = [b""] * len(units)
+    def encode_occurrences(self, units: list[str], keys: np.ndarray, dropout: float, known: dict[str, tuple[bytes, bytes]]) -> list[bytes]:
+        """The same as `encode_units`, with `known` to remember units by.
+
+        It holds the ids of short units without dropout, and the candidate merges on
+        the way there. An occurrence for which none of these is skipped has these ids.
+        """
+        new = list({u for u in units if u not in known})
+        tried: list[tuple[np.ndarray, np.ndarray]] = []
+        plain = self.encode_units([u if len(u) <= SHORT else "" for u in new], 0, 0.0, tried)
+        owner, spans = (np.concatenate(x) for x in zip(*tried)) if tried else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        data, ends = spans[np.argsort(owner, kind="stable")].tobytes(), (8 * np.cumsum(np.bincount(owner, minlength=len(new)))).tolist()
+        known.update(zip(new, zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends)))))
+        found = list(map(known.__getitem__, units))
+        out = [ids for ids, _ in found]
+        count = np.array([len(s) // 8 for _, s in found], np.int64)
+        skipped = np.flatnonzero(_skipped(np.repeat(keys, count), np.frombuffer(b"".join([s for _, s in found]), np.uint64), dropout))
+        again = np.array([not ids for ids in out], bool)  # long units aren't remembered
+        again[np.searchsorted(np.cumsum(count), skipped, "right")] = True
+        again = np.flatnonzero(again)
+        for i, ids in zip(again.tolist(), self.encode_units([units[i] for i in again.tolist()], keys[again], dropout)):
+            out[i] = ids
+        return out
+
+    def encode_units(self, units: list[str], key: int | np.ndarray, dropout: float, tried: list | None = None) -> list[bytes]:
+        """The ids of each unit, as bytes of 32-bit integers.
+
+        `key` is one for all units or one for each. The candidate merges of short units
+        are added to `tried`, as numbers of units and spans of characters.
+        """
+        out, keys = [b""] * len(units), np.broadcast_to(np.asarray(key, np.uint64), len(units))
         short = [i for i, u in enumerate(units) if 0 < len(u) <= SHORT]
         for i, u in enumerate(units):
             if len(u) > SHORT:
-                out[i] = self._spell(*self._agenda(u, key, dropout)).tobytes()
+                out[i] = self._spell(*self._agenda(u, keys[i], dropout)).tobytes()
         if not short:
             return out
         points = np.frombuffer("".join(units[i] for i in short).encode("utf-32-le"), np.uint32)
         sizes = np.array([len(units[i]) for i in short])
         unit, first = np.repeat(np.arange(len(short)), sizes), np.concatenate([[0], np.cumsum(sizes)[:-1]])
         place = np.arange(len(points)) - first[unit]
-        word = np.add.reduceat(mix(points + (place.astype(np.uint64) << np.uint64(32)) + np.uint64(1)), first) ^ mix(np.array([key], np.uint64))
-        limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+        number = np.array(short)
+        keys = keys[number]
         ids, end = self.chars[points], place + 1
 
         def candidates(i: np.ndarray) -> np.ndarray:
             """Pieces that the symbols at i form with their right neighbours, unless skipped."""
             j = np.minimum(i + 1, len(ids) - 1)
             piece = np.where((unit[i] == unit[j]) & (i != j), self._merge(ids[i], ids[j]), -1)
-            return np.where(mix(word[unit[i]] + (place[i] << 32 | end[j]).astype(np.uint64)) < limit, -1, piece)
+            some = np.flatnonzero(piece >= 0)
+            own, span = unit[i[some]], (place[i[some]] << 32 | end[j[some]]).astype(np.uint64)
+            if tried is not None:
+                tried.append((number[own], span))
+            piece[some[_skipped(keys[own], span, dropout)]] = -1
+            return piece
 
         def finish(which: np.ndarray) -> None:
             own = np.flatnonzero(which)
@@ -120,12 +159,11 @@ class PieceModel:
                 piece[changed] = candidates(changed)
         return out
 
-    def _agenda(self, unit: str, key: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def _agenda(self, unit: str, key: np.uint64, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """The same for one unit of any length, with a queue of candidate merges."""
         points = np.frombuffer(unit.encode("utf-32-le"), np.uint32)
         n = len(points)
-        word = np.add.reduce(mix(points + (np.arange(n, dtype=np.uint64) << np.uint64(32)) + np.uint64(1))) ^ mix(np.array([key], np.uint64))
-        limit, queue = min(int(dropout * 2**64), 2**64 - 1), []
+        queue = []
         ids, after, before = self.chars[points].tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
 
         def propose(lefts: list[int]) -> None:
@@ -133,7 +171,7 @@ class PieceModel:
             j = np.array([after[x] for x in i.tolist()], np.int64)
             stop = np.array([after[x] for x in j.tolist()], np.int64)
             piece = self._merge(np.array([ids[x] for x in i.tolist()], np.int32), np.array([ids[x] for x in j.tolist()], np.int32))
-            skipped = mix(word + (i << 32 | stop).astype(np.uint64)) < np.uint64(limit)
+            skipped = _skipped(np.full(len(i), key), (i << 32 | stop).astype(np.uint64), dropout)
             for k in np.flatnonzero((piece >= 0) & ~skipped).tolist():
                 heapq.heappush(queue, (int(self.rank[piece[k]]), int(i[k]), int(j[k]), int(stop[k]), int(piece[k])))
 
@@ -155,7 +193,9 @@ class PieceModel:
         return np.concatenate(parts)
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.text.__getitem__, ids.tolist())).decode()[1:]
+        size = self.text_size[ids]
+        end = np.cumsum(size)
+        return self.text[np.repeat(self.text_start[ids] - end + size, size) + np.arange(size.sum())].tobytes().decode()[1:]
 
 
 @lru_cache(maxsize=1)
@@ -163,33 +203,36 @@ def _load(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout: float, variants: int) -> Iterator[pa.RecordBatch]:
-    pieces, known = _load(model), [{} for _ in range(variants)]
+def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout: float) -> Iterator[pa.RecordBatch]:
+    pieces, known = _load(model), {}
     for batch in batches:
         for rows in text_slices(batch, "text"):
             texts = rows["text"].to_pylist()
             units = [UNIT.findall(f" {t}") if t else [] for t in texts]
-            variant = [zlib.crc32((t or "").encode()) % variants for t in texts]
-            if sum(map(len, known)) > REMEMBERED:
-                known = [{} for _ in range(variants)]
-            for v, seen in enumerate(known):
-                new = list({u for own, w in zip(units, variant) if w == v for u in own if u not in seen})
-                seen.update(zip(new, pieces.encode_units(new, seed * variants + v, dropout)))
-            ids = [b"".join(map(known[v].__getitem__, own)) for own, v in zip(units, variant)]
+            count = np.array([len(own) for own in units])
+            cuts = np.concatenate([[0], np.cumsum(count)])
+            row = mix(rows["_key"].to_numpy().view(np.uint64) ^ mix(np.array([seed], np.int64).view(np.uint64)))
+            keys = np.repeat(row, count) + (np.arange(cuts[-1]) - np.repeat(cuts[:-1], count)).astype(np.uint64)
+            if len(known) > REMEMBERED:
+                known = {}
+            cut = pieces.encode_occurrences([u for own in units for u in own], keys, dropout, known)
+            ids = [b"".join(cut[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
             flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
             same = [pieces.decode(np.frombuffer(i, np.int32)) == (t or "") for i, t in zip(ids, texts)]
             if not all(same):
                 raise ValueError("a text doesn't decode to itself")
-            yield pa.RecordBatch.from_arrays([*(rows[c] for c in rows.schema.names), pa.ListArray.from_arrays(pa.array(ends), flat)], [*rows.schema.names, "piece_ids"])
+            names = [c for c in rows.schema.names if c != "_key"]
+            yield pa.RecordBatch.from_arrays([*(rows[c] for c in names), pa.ListArray.from_arrays(pa.array(ends), flat)], [*names, "piece_ids"])
 
 
-def encode(documents: DataFrame, model_file: str, seed: int = 1, dropout: float = 0.1, variants: int = 4) -> DataFrame:
+def encode(documents: DataFrame, model_file: str, seed: int = 1, dropout: float = 0.1) -> DataFrame:
     """Add `piece_ids`, the ids of each `text`, to the columns of `documents`.
 
     `model_file` is read where this is called. Each candidate merge is skipped with
     the probability `dropout`; with 0 the ids are those of the model's own library.
-    A word is cut in up to `variants` ways per seed, depending on its document.
+    Each occurrence of a word is cut on its own, depending on its place and on the
+    text and `doc_id` (if there is one) of its row.
     Null and empty texts have no ids. Every text is decoded again and compared. A
     column that is called `piece_ids` already is replaced.
     """
@@ -197,7 +240,8 @@ def encode(documents: DataFrame, model_file: str, seed: int = 1, dropout: float
         model = f.read()
     documents = documents.drop("piece_ids")
     schema = documents.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
-    return documents.mapInArrow(lambda it: _encode(it, model, seed, dropout, variants), schema)
+    keyed = documents.withColumn("_key", F.xxhash64(*[c for c in documents.columns if c in ("doc_id", "text")]))
+    return keyed.mapInArrow(lambda it: _encode(it, model, seed, dropout), schema)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:

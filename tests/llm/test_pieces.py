@@ -42,6 +42,23 @@ def test_queue_and_batch_agree(model, monkeypatch):
     assert len({tuple(model.encode_units(words, seed, 0.25)) for seed in range(20)}) > 10
 
 
+def test_remembered_units_change_nothing(model):
+    words = [" the", " internationalization", "\n", "  über", "x" * 60, "é▁x"] * 50
+    keys, known = np.arange(len(words), dtype=np.uint64), {}
+    for dropout in (0.0, 0.1, 0.1, 1.0):
+        assert model.encode_occurrences(words, keys, dropout, known) == model.encode_units(words, keys, dropout)
+    assert model.encode_occurrences([], keys[:0], 0.1, known) == []
+
+
+def test_every_occurrence_is_cut_on_its_own(spark, model):
+    rows = [(i, " ".join(["internationalization"] * 300), "x") for i in range(2)]
+    first, second = (r.piece_ids for r in encode(spark.createDataFrame(rows, SCHEMA), model_path()).orderBy("doc_id").collect())
+    assert first != second
+    starts = [i for i, piece in enumerate(first) if model.text[model.text_start[piece]] == ord(" ")]
+    assert len(starts) == 300
+    assert len({tuple(first[a:b]) for a, b in zip(starts, [*starts[1:], None])}) > 10
+
+
 def test_tables(spark, small_dir):
     rows = [(1, None, "x"), (2, "", "x"), (3, "same text", "x"), (3, "same text", "x"), (None, "y" * 200_000, "x")]
     encoded = encode(spark.createDataFrame(rows, SCHEMA), model_path())
