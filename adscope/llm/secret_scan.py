@@ -1,6 +1,7 @@
 """Finding credentials in texts, with a random forest to tell them from look-alikes.
 
-Long unbroken strings are candidates. Where the text itself settles what one is,
+Long unbroken strings are candidates, and so is any value given to the name of a
+credential, however short and with any punctuation. Where the text itself settles what one is,
 it becomes a labelled finding: a value given to the name of a credential is a
 secret; a word and a plain number aren't. The forest learns from such findings
 and decides about all candidates. DataFrame functions and Spark ML only.
@@ -18,16 +19,23 @@ from pyspark.sql import functions as F
 from adscope.llm.staging import split_by_keys, stage
 from adscope.sources.tables import read_table
 
-VALUE = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{16,}+(?!\p{L})"
-#: A credential's name, then a sign of assignment, at the end of what stands before a value.
-ASSIGNED = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth)\w{0,12}[\"']?\s{0,3}(?:=>|[:=])\s{0,3}[\"']?$"
+MARK = "[SECRET]"
+#: A credential's name, a sign of assignment, and a quote if there is one.
+NAMED = r"(?i:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i[sz])))\w{0,12}[\"']?\s{0,3}[:=]{1,2}>?\s{0,3}[\"']?"
+#: The same at the end of what stands before a value.
+ASSIGNED = NAMED + "$"
+#: All up to the closing quote, or else up to a space or the next field of a URL, without closing punctuation.
+GIVEN = (r"(?:(?<=\")(?:[^\"\\\r\n]++|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]++|\\.)++(?=')"
+         r"|[^\s\"':=>][^\s&]*(?:&(?![\w.-]{1,40}=)[^\s&]*)*(?<![.,;:)\]}\"']))")
+#: The first look behind is a cheap one that fails almost everywhere.
+VALUE = (rf"(?<=[:=>]\s{{0,3}}[\"']?)(?<={NAMED})(?!\[SECRET\]){GIVEN}"
+         r"|(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{16,}+(?!\p{L})")
 #: Labelled findings of each kind that the forest is fitted on, about, and words of the dictionary.
 MOST_LABELLED, DICTIONARY = 10_000, 150
-MARK = "[SECRET]"
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """Every long unbroken string: `doc_id`, `row_key`, `start` (in characters), `value`, `before`, `after`."""
+    """Every long unbroken string and every value of a named credential: `doc_id`, `row_key`, `start` (in characters), `value`, `before`, `after`."""
     parts, values = F.split("text", VALUE, -1), F.regexp_extract_all("text", F.lit(VALUE), F.lit(0))
     cut = (documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), parts.alias("parts"), values.alias("found")).where("size(found) > 0")
            .withColumn("starts", F.aggregate(F.arrays_zip("parts", "found"), F.array(F.lit(0)), lambda at, p: F.array_append(
@@ -95,11 +103,24 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, seed:
     return judged.select("doc_id", "row_key", "start", "value", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
+def _whole(value: Column) -> Column:
+    """A pattern for a short value as a whole word."""
+    start = F.when(value.rlike(r"^(\p{L}+|[0-9]+)$"), F.lit(f"(?<={NAMED})")).otherwise(F.lit(r"(?<![\p{L}\p{N}])"))
+    return F.concat(start, F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+
+
 def redact_secrets(documents: DataFrame, findings: DataFrame | None = None) -> DataFrame:
-    """Write a mark in place of every secret; all rows and columns stay."""
+    """Write a mark in place of every secret; all rows and columns stay.
+
+    A secret is masked wherever its text holds it: a short one only as a whole word,
+    and a plain word or number only where it is given to a credential's name.
+    """
     secrets = stage(scan_secrets(documents, findings).where("is_secret").groupBy(F.col("row_key").alias("_key")).agg(F.collect_set("value").alias("_secrets")))
     some, none = split_by_keys(documents.withColumn("_key", F.xxhash64("doc_id", "text")), secrets, "_key")
-    clean = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MARK)))
+    # Longer ones first, since they may hold shorter ones.
+    ordered = F.reverse(F.array_sort(F.transform(F.coalesce("_secrets", F.array().cast("array<string>")), lambda v: F.struct(F.length(v).alias("size"), v.alias("value")))))
+    clean = F.aggregate(ordered, F.col("text"), lambda text, secret: F.when(secret["size"] >= 16, F.replace(text, secret["value"], F.lit(MARK))).otherwise(
+        F.regexp_replace(text, _whole(secret["value"]), F.lit(MARK))))
     return some.join(secrets, "_key", "left").withColumn("text", clean).select(documents.columns).union(none.select(documents.columns))
 
 

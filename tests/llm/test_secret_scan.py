@@ -33,6 +33,17 @@ def test_candidates_and_odd_rows(spark):
     assert scan_secrets(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_short_and_punctuated_credentials(spark):
+    # Credentials invented for the test.
+    texts = ['password = "Hunter2!x" then type Hunter2!x', 'password: "c0rrect.horse!battery"', "pwd: a1, a1b stays", "author: Smith99", 'secret = "two w0rds" x']
+    filler = [made_up(i)[0] for i in range(200)]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts + filler)], SCHEMA)
+    found = {(r.doc_id, r.value) for r in candidates(docs).where("doc_id < 5").collect()}
+    assert found == {(0, "Hunter2!x"), (1, "c0rrect.horse!battery"), (2, "a1"), (4, "two w0rds")}
+    clean = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
+    assert [clean[i] for i in range(5)] == ['password = "[SECRET]" then type [SECRET]', 'password: "[SECRET]"', "pwd: [SECRET], a1b stays", "author: Smith99", 'secret = "[SECRET]" x']
+
+
 def test_documents_table(spark, small_dir):
     found = document_secrets(spark, small_dir.replace("sf0.001", "sf0.01")).collect()
     assert any(r.is_secret for r in found) and not all(r.is_secret for r in found)
