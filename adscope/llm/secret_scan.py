@@ -27,9 +27,9 @@ ASSIGNED = NAMED + "$"
 #: All up to the closing quote, or else up to a space or the next field of a URL, without closing punctuation.
 GIVEN = (r"(?:(?<=\")(?:[^\"\\\r\n]++|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]++|\\.)++(?=')"
          r"|[^\s\"':=>][^\s&]*(?:&(?![\w.-]{1,40}=)[^\s&]*)*(?<![.,;:)\]}\"']))")
-#: The first look behind is a cheap one that fails almost everywhere.
+#: The first look behind is a cheap one that fails almost everywhere. Long strings end at a sign of assignment.
 VALUE = (rf"(?<=[:=>]\s{{0,3}}[\"']?)(?<={NAMED})(?!\[SECRET\]){GIVEN}"
-         r"|(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{16,}+(?!\p{L})")
+         r"|(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?+(?!\p{L})")
 #: Labelled findings of each kind that the forest is fitted on, about, and words of the dictionary.
 MOST_LABELLED, DICTIONARY = 10_000, 150
 
@@ -42,7 +42,8 @@ def candidates(documents: DataFrame) -> DataFrame:
                at, F.element_at(at, -1) + F.length(p["parts"]) + F.coalesce(F.length(p["found"]), F.lit(0))))))
     near = F.transform("found", lambda v, i: F.struct(
         v.alias("value"), (F.get("starts", i) + F.length(F.get("parts", i))).alias("start"),
-        F.right(F.get("parts", i), F.lit(40)).alias("before"), F.left(F.get("parts", i + 1), F.lit(20)).alias("after")))
+        # A long name can be a candidate itself, and is still what stands before its value.
+        F.right(F.concat(F.coalesce(F.get("found", i - 1), F.lit("")), F.get("parts", i)), F.lit(40)).alias("before"), F.left(F.get("parts", i + 1), F.lit(20)).alias("after")))
     return cut.select("doc_id", "row_key", F.explode(near).alias("c")).select("doc_id", "row_key", "c.*")
 
 
@@ -83,8 +84,8 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, seed:
     `start`, `value`, `probability` and `is_secret`. `findings` are candidates with
     a `label` of 1.0 or 0.0, from a review for instance; without them those that the
     texts settle are used. About `MOST_LABELLED` of each kind are sampled by hash.
-    Without findings of both kinds, a candidate counts as its own label says, and as
-    no secret without one. Null and empty texts have no candidates; other columns
+    Without findings of both kinds, every value given to a credential's name counts
+    as a secret, and no other candidate does. Null and empty texts have no candidates; other columns
     are ignored; repeated rows give repeated results.
     """
     words = dictionary(documents)
@@ -93,7 +94,8 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, seed:
     known = stage(known)
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
-        return label_findings(found).select("doc_id", "row_key", "start", "value", F.coalesce("label", F.lit(0.0)).alias("probability"), F.coalesce(F.col("label") == 1, F.lit(False)).alias("is_secret"))
+        named = F.col("before").rlike(ASSIGNED)
+        return found.select("doc_id", "row_key", "start", "value", named.cast("double").alias("probability"), named.alias("is_secret"))
     drawn = F.pmod(F.xxhash64("value", "before", F.lit(seed)), F.lit(1 << 20)) < F.when(F.col("label") == 1, F.lit(int(min(1, MOST_LABELLED / counts[1.0]) * (1 << 20)))).otherwise(int(min(1, MOST_LABELLED / counts[0.0]) * (1 << 20)))
     columns = ["size", "digits", "capitals", "transitions", "vowels", "coverage", "path", "marked", "near"]
     model = Pipeline(stages=[

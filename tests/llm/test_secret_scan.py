@@ -1,6 +1,6 @@
 import hashlib
 
-from adscope.llm.secret_scan import candidates, document_secrets, redact_secrets, scan_secrets
+from adscope.llm.secret_scan import candidates, document_secrets, label_findings, redact_secrets, scan_secrets
 
 SCHEMA = "doc_id long, text string, value string, label int"
 
@@ -44,6 +44,16 @@ def test_short_and_punctuated_credentials(spark):
     assert [clean[i] for i in range(5)] == ['password = "[SECRET]" then type [SECRET]', 'password: "[SECRET]"', "pwd: [SECRET], a1b stays", "author: Smith99", 'secret = "[SECRET]" x']
 
 
+def test_names_joined_to_their_values(spark):
+    # Credentials invented for the test; no text holds a look-alike to learn from.
+    texts = ["api_key=0123456789abcdef0123", "export SERVICE_ACCESS_KEY=abcdef0123456789abcd", "http://a.b/c?token=0123456789abcdef4567&page=2", "PASSWORD=letmein"]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    clean = {r.doc_id: r.text for r in redact_secrets(docs.where("doc_id != 1")).collect()}
+    assert clean == {0: "api_key=[SECRET]", 2: "http://a.b/c?token=[SECRET]&page=2", 3: "PASSWORD=[SECRET]"}
+    labels = {r.value: r.label for r in label_findings(candidates(docs)).collect()}
+    assert labels == {"0123456789abcdef0123": 1, "SERVICE_ACCESS_KEY": 0, "abcdef0123456789abcd": 1, "0123456789abcdef4567": 1, "letmein": None}
+
+
 def test_documents_table(spark, small_dir):
     found = document_secrets(spark, small_dir.replace("sf0.001", "sf0.01")).collect()
     assert any(r.is_secret for r in found) and not all(r.is_secret for r in found)
