@@ -7,6 +7,7 @@ written before the next begins, so a stopped run loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adscope.llm import pieces, toxicity
 from adscope.llm.decontamination import decontaminate
@@ -23,10 +24,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
-    copies = stage(jaccard_components(docs).where("doc_id != component_id").select("doc_id").distinct())
-    some, none = split_by_keys(docs, copies, "doc_id")
-    return some.join(copies, "doc_id", "left_anti").select(docs.columns).union(none)
+    """Of near-duplicate documents keep the one with the smallest id.
+
+    Rows are told apart by id and text, so rows that share an id or lack one are
+    compared like all others, and of repeated rows one stays. Texts without words
+    are no duplicates.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = stage(jaccard_components(keyed.select(F.col("_key").alias("doc_id"), "text")).where("n_shingles > 0")
+                   .select(F.col("doc_id").alias("_key"), "component_id").distinct())
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))["_key"]
+    several = (groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id")
+               .agg(F.count("*").alias("n"), smallest.alias("first")).where("n > 1"))
+    copies = stage(groups.join(several, "component_id").select("_key", (F.col("_key") == F.col("first")).alias("_first")))
+    some, none = split_by_keys(keyed, copies, "_key")
+    some = some.join(copies, "_key", "left")
+    first = some.where("_first").dropDuplicates(["_key"])
+    return first.union(some.where("_first is null")).select(docs.columns).union(none.select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

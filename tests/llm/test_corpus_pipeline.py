@@ -15,3 +15,12 @@ def test_each_stage_takes_effect(spark):
     plain = kept.where("not contains(text, '[SECRET]')")
     assert jaccard_components(plain).where("doc_id != component_id").count() == 0
     assert kept.where("contains(text, 'token = \"[SECRET]\"')").count() > 0 == kept.where(r"rlike(text, 'token = \"[0-9a-f]{40}')").count()
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, near, other, third = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "a", "b", "c"))
+    near += " more"
+    rows = [(1, text), (1, text), (5, near), (5, other), (None, text), (None, third), (None, third), (7, None), (7, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (5, other), (None, third), (7, None), (7, None), (None, "")], key=str)
