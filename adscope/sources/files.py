@@ -37,8 +37,6 @@ PAGE_SCHEMA = StructType([
     StructField("paging", StructType([StructField("next", StringType())])),
 ])
 
-# Columns of a report file that are looked at.
-MOST_COLUMNS = 20
 REPORT_COLUMNS = ["file_name", "page_id", "page_name", "disclaimer", "amount_spent_eur",
                   "number_of_ads_in_library"]
 
@@ -63,13 +61,15 @@ def parse_report_files(files: DataFrame) -> DataFrame:
     empty field is null. A byte-order mark and either kind of line end are taken;
     fields hold no line breaks.
     """
-    schema = ", ".join(f"c{i} string" for i in range(MOST_COLUMNS))
+    lines = F.split(F.regexp_replace("body", "^\uFEFF", ""), "\r?\n")
+    # As many columns as the longest header has; commas in quotes count too, which does no harm.
+    width = max(1, files.agg(F.max(F.size(F.split(lines[0], ",")))).first()[0] or 1)
+    schema = ", ".join(f"c{i} string" for i in range(width))
 
     def fields(line: str) -> F.Column:
         row = F.from_csv(line, schema, {"escape": '"'})
-        return F.array(*[row[f"c{i}"] for i in range(MOST_COLUMNS)])
+        return F.array(*[row[f"c{i}"] for i in range(width)])
 
-    lines = F.split(F.regexp_replace("body", "^\uFEFF", ""), "\r?\n")
     rows = (files.select("file_name", lines.alias("lines"))
             .select("file_name", F.col("lines")[0].alias("header"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
             .where("trim(line) != ''").select("file_name", fields("header").alias("names"), fields("line").alias("fields")))

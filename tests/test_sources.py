@@ -80,3 +80,9 @@ def test_report_columns_are_found_by_name(spark, scratch):
             f.write(body)
     rows = read_report_csvs(spark, scratch).orderBy("page_id").collect()
     assert [tuple(r)[:5] for r in rows] == [("a_advertisers.csv", "1", 'Een, "twee"', None, "5"), ("b_advertisers.csv", "2", "Drie", None, "\u2264100")]
+
+
+def test_report_columns_far_to_the_right_are_read(spark, scratch):
+    with open(f"{scratch}/wide_advertisers.csv", "w") as f:
+        f.write(",".join([*(f"Other {i}" for i in range(30)), "Page ID", "Amount spent (EUR)"]) + "\n" + "x," * 30 + "7,250\n")
+    assert [(r.page_id, r.amount_spent_eur) for r in read_report_csvs(spark, scratch).collect()] == [("7", "250")]
