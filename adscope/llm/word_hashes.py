@@ -51,21 +51,18 @@ def _span_sums(values: np.ndarray, step: int, starts: np.ndarray, ends: np.ndarr
     return (sums[ends] - sums[starts]) * _power(pow(step, -1, 1 << 64), len(values) + 1)[starts]
 
 
-class Windows(NamedTuple):
-    """Windows of all rows, in row order and then by position."""
+class Words(NamedTuple):
+    """Words of all rows, in row order and then by position."""
 
-    words: np.ndarray  #: number of words of each row
-    bounds: np.ndarray  #: row i owns the windows bounds[i] to bounds[i + 1]
+    data: np.ndarray  #: the bytes of all texts
+    starts: np.ndarray  #: where each word starts in them
+    ends: np.ndarray
+    rows: np.ndarray  #: row i owns the words rows[i] to rows[i + 1]
     hashes: np.ndarray
 
 
-def word_windows(texts: pa.Array, width: int, lower: bool = False, short: bool = False, breaks: np.ndarray = SPACE) -> Windows:
-    """Hash every window of `width` consecutive words of every text.
-
-    A null text has no words. With `lower`, A-Z count as a-z. With `short`, a
-    text of fewer words than `width`, but not none, is one window. `breaks` tells
-    for each byte whether it separates words.
-    """
+def hashed_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """Hash every word of every text; see `word_windows`."""
     texts = texts.cast(pa.large_string()).fill_null("")
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
@@ -80,17 +77,35 @@ def word_windows(texts: pa.Array, width: int, lower: bool = False, short: bool =
     edges = at[1:][np.diff(at) > 0] - 1
     last[edges] = letter[edges]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    word_hashes = mix(_span_sums((_LOWERED if lower else _BYTE_VALUES)[data], _BYTE_STEP, starts, ends))
-    row_words = np.searchsorted(starts, at)
-    words = np.diff(row_words)
+    hashes = mix(_span_sums((_LOWERED if lower else _BYTE_VALUES)[data], _BYTE_STEP, starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, at), hashes)
+
+
+class Windows(NamedTuple):
+    """Windows of all rows, in row order and then by position."""
+
+    words: np.ndarray  #: number of words of each row
+    bounds: np.ndarray  #: row i owns the windows bounds[i] to bounds[i + 1]
+    hashes: np.ndarray
+
+
+def word_windows(texts: pa.Array, width: int, lower: bool = False, short: bool = False, breaks: np.ndarray = SPACE) -> Windows:
+    """Hash every window of `width` consecutive words of every text.
+
+    A null text has no words. With `lower`, A-Z count as a-z. With `short`, a
+    text of fewer words than `width`, but not none, is one window. `breaks` tells
+    for each byte whether it separates words.
+    """
+    found = hashed_words(texts, lower, breaks)
+    words = np.diff(found.rows)
     count = np.where(words >= width, words - width + 1, (words > 0) & short)
     bounds = np.concatenate([[0], np.cumsum(count)])
-    begin = np.repeat(row_words[:-1] - bounds[:-1], count) + np.arange(bounds[-1])
+    begin = np.repeat(found.rows[:-1] - bounds[:-1], count) + np.arange(bounds[-1])
     end = begin + np.repeat(np.minimum(words, width), count)
-    return Windows(words, bounds, mix(_span_sums(word_hashes, _WORD_STEP, begin, end)))
+    return Windows(words, bounds, mix(_span_sums(found.hashes, _WORD_STEP, begin, end)))
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch with about `limit` bytes of text each (one row may hold more)."""
     total = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
