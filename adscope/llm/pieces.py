@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from adscope.llm.staging import unused_name
 from adscope.llm.word_hashes import mix, text_slices
 from adscope.sources.tables import read_table
 
@@ -34,8 +36,8 @@ REMEMBERED = 300_000
 
 
 def _skipped(keys: np.ndarray, spans: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the merges that form these spans of characters are skipped."""
-    return mix(mix(keys) + spans) < np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+    """Whether the merges that form these spans of characters are skipped (`keys` are mixed once already)."""
+    return mix(keys + spans) < np.uint64(min(int(dropout * 2**64), 2**64 - 1))
 
 
 class PieceModel:
@@ -77,19 +79,24 @@ class PieceModel:
         It holds the ids of short units without dropout, and the candidate merges on
         the way there. An occurrence for which none of these is skipped has these ids.
         """
-        new = list({u for u in units if u not in known})
+        names = {u: i for i, u in enumerate(dict.fromkeys(units))}
+        new = [u for u in names if u not in known]
         tried: list[tuple[np.ndarray, np.ndarray]] = []
         plain = self.encode_units([u if len(u) <= SHORT else "" for u in new], 0, 0.0, tried)
         owner, spans = (np.concatenate(x) for x in zip(*tried)) if tried else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
         data, ends = spans[np.argsort(owner, kind="stable")].tobytes(), (8 * np.cumsum(np.bincount(owner, minlength=len(new)))).tolist()
         known.update(zip(new, zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends)))))
-        found = list(map(known.__getitem__, units))
-        out = [ids for ids, _ in found]
-        count = np.array([len(s) // 8 for _, s in found], np.int64)
-        skipped = np.flatnonzero(_skipped(np.repeat(keys, count), np.frombuffer(b"".join([s for _, s in found]), np.uint64), dropout))
-        again = np.array([not ids for ids in out], bool)  # long units aren't remembered
-        again[np.searchsorted(np.cumsum(count), skipped, "right")] = True
-        again = np.flatnonzero(again)
+        # Each unit's candidates once, and for every occurrence the places of its own.
+        found = list(map(known.__getitem__, names))
+        at = np.fromiter(map(names.__getitem__, units), np.int64, len(units))
+        size = np.array([len(s) // 8 for _, s in found], np.int64)
+        first, count = np.cumsum(size) - size, size[at]
+        ends = np.cumsum(count)
+        spans = np.frombuffer(b"".join([s for _, s in found]), np.uint64)[np.repeat(first[at] - ends + count, count) + np.arange(count.sum())]
+        skipped = np.flatnonzero(_skipped(np.repeat(mix(keys), count), spans, dropout))
+        again = np.array([not ids for ids, _ in found], bool)[at]  # long units aren't remembered
+        again[np.searchsorted(ends, skipped, "right")] = True
+        again, out = np.flatnonzero(again), [found[i][0] for i in at.tolist()]
         for i, ids in zip(again.tolist(), self.encode_units([units[i] for i in again.tolist()], keys[again], dropout)):
             out[i] = ids
         return out
@@ -100,18 +107,17 @@ class PieceModel:
         `key` is one for all units or one for each. The candidate merges of short units
         are added to `tried`, as numbers of units and spans of characters.
         """
-        out, keys = [b""] * len(units), np.broadcast_to(np.asarray(key, np.uint64), len(units))
-        short = [i for i, u in enumerate(units) if 0 < len(u) <= SHORT]
-        for i, u in enumerate(units):
-            if len(u) > SHORT:
-                out[i] = self._spell(*self._agenda(u, keys[i], dropout)).tobytes()
-        if not short:
+        out, keys = [b""] * len(units), np.broadcast_to(mix(np.atleast_1d(np.asarray(key, np.uint64))), len(units))
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        for i in np.flatnonzero(sizes > SHORT).tolist():
+            out[i] = self._spell(*self._agenda(units[i], keys[i], dropout)).tobytes()
+        number = np.flatnonzero((sizes > 0) & (sizes <= SHORT))
+        if not len(number):
             return out
-        points = np.frombuffer("".join(units[i] for i in short).encode("utf-32-le"), np.uint32)
-        sizes = np.array([len(units[i]) for i in short])
+        short, sizes = number.tolist(), sizes[number]
+        points = np.frombuffer("".join([units[i] for i in short]).encode("utf-32-le"), np.uint32)
         unit, first = np.repeat(np.arange(len(short)), sizes), np.concatenate([[0], np.cumsum(sizes)[:-1]])
         place = np.arange(len(points)) - first[unit]
-        number = np.array(short)
         keys = keys[number]
         ids, end = self.chars[points], place + 1
 
@@ -204,6 +210,7 @@ def _load(model: bytes) -> PieceModel:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout: float) -> Iterator[pa.RecordBatch]:
+    """Encode the texts of rows whose last column is a hash that tells them apart."""
     pieces, known = _load(model), {}
     for batch in batches:
         for rows in text_slices(batch, "text"):
@@ -211,10 +218,10 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout:
             units = [UNIT.findall(f" {t}") if t else [] for t in texts]
             count = np.array([len(own) for own in units])
             cuts = np.concatenate([[0], np.cumsum(count)])
-            row = mix(rows["_key"].to_numpy().view(np.uint64) ^ mix(np.array([seed], np.int64).view(np.uint64)))
+            row = mix(rows[-1].to_numpy().view(np.uint64) ^ mix(np.array([seed], np.int64).view(np.uint64)))
             keys = np.repeat(row, count) + (np.arange(cuts[-1]) - np.repeat(cuts[:-1], count)).astype(np.uint64)
             if len(known) > REMEMBERED:
-                known = {}
+                known = dict(islice(known.items(), REMEMBERED // 3))  # frequent ones came first
             cut = pieces.encode_occurrences([u for own in units for u in own], keys, dropout, known)
             ids = [b"".join(cut[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
@@ -222,8 +229,8 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout:
             same = [pieces.decode(np.frombuffer(i, np.int32)) == (t or "") for i, t in zip(ids, texts)]
             if not all(same):
                 raise ValueError("a text doesn't decode to itself")
-            names = [c for c in rows.schema.names if c != "_key"]
-            yield pa.RecordBatch.from_arrays([*(rows[c] for c in names), pa.ListArray.from_arrays(pa.array(ends), flat)], [*names, "piece_ids"])
+            names = rows.schema.names[:-1]
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.ListArray.from_arrays(pa.array(ends), flat)], [*names, "piece_ids"])
 
 
 def encode(documents: DataFrame, model_file: str, seed: int = 1, dropout: float = 0.1) -> DataFrame:
@@ -240,7 +247,7 @@ def encode(documents: DataFrame, model_file: str, seed: int = 1, dropout: float
         model = f.read()
     documents = documents.drop("piece_ids")
     schema = documents.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
-    keyed = documents.withColumn("_key", F.xxhash64(*[c for c in documents.columns if c in ("doc_id", "text")]))
+    keyed = documents.select("*", F.xxhash64(*[c for c in documents.columns if c in ("doc_id", "text")]).alias(unused_name(documents)))
     return keyed.mapInArrow(lambda it: _encode(it, model, seed, dropout), schema)
 
 

@@ -25,6 +25,13 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(table: DataFrame, name: str = "_key") -> str:
+    """A column name that the table doesn't have."""
+    while name in map(str.lower, table.columns):
+        name += "_"
+    return name
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Split `rows` into those whose key may occur in `keys`, and those whose key surely doesn't.
 
@@ -32,11 +39,12 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFr
     A few rows without a match are in the first part too, so a join must follow
     it; that join then moves a fraction of the rows. Null keys are in the second.
     """
+    place, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
     word = F.pmod(F.xxhash64(column), F.lit(SKETCH_WORDS)).cast("int")
     bit = F.pmod(F.hash(column), F.lit(64)).cast("int")
-    sketch = (keys.where(F.col(column).isNotNull()).select(word.alias("_word"), bit.alias("_bit")).distinct()
-              .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
-    marked = rows.join(F.broadcast(sketch), word == F.col("_word"), "left")
+    sketch = (keys.where(F.col(column).isNotNull()).select(word.alias(place), bit.alias("bit")).distinct()
+              .groupBy(place).agg(F.expr("bit_or(shiftleft(1L, bit))").alias(bits)))
+    marked = rows.join(F.broadcast(sketch), word == F.col(place), "left")
     maybe = F.col(column).isNotNull() & F.coalesce(
-        F.expr(f"shiftright(_bits, pmod(hash(`{column}`), 64)) & 1") == 1, F.lit(False))
-    return (marked.where(maybe).drop("_word", "_bits"), marked.where(~maybe).drop("_word", "_bits"))
+        F.expr(f"shiftright({bits}, pmod(hash(`{column}`), 64)) & 1") == 1, F.lit(False))
+    return (marked.where(maybe).drop(place, bits), marked.where(~maybe).drop(place, bits))

@@ -66,3 +66,9 @@ def test_tables(spark, small_dir):
     assert sorted((r.doc_id or 0, r.text or "") for r in back) == sorted((r[0] or 0, r[1] or "") for r in rows)
     assert encode(spark.createDataFrame([], SCHEMA), model_path()).collect() == []
     assert document_pieces(spark, small_dir).where("n_pieces > 0").count() > 0
+
+
+def test_columns_with_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "one two", 5)], "doc_id long, text string, _key int")
+    row = encode(docs, model_path()).first()
+    assert (row.doc_id, row.text, row._key) == (1, "one two", 5) and len(row.piece_ids)
