@@ -56,12 +56,12 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, limit: int, date: str
         out.close()
         files.append((f"{name}.warc.gz", f"_temporary/{attempt}-{len(files)}", written, size))
 
-    revisits, current = {}, None
+    revisits, current, begun = {}, None, 0  # begun: files that start with a record of the current page
     for batch in batches:
         for i in range(len(batch)):
             page_id, url, html, digest, refers_to, is_page = (batch[c][i].as_py() for c in ("page_id", "url", "html", "digest", "refers_to", "is_page"))
             if page_id != current:
-                revisits, current = {}, page_id
+                revisits, current, begun = {}, page_id, 0
             if not is_page:
                 revisits[digest] = refers_to
                 continue
@@ -71,7 +71,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, limit: int, date: str
                 close()
                 out = None
             if out is None:
-                name, written, size = f"pages-{'none' if page_id is None else f'{page_id:019d}'}-{hashlib.sha1(member).hexdigest()[:8]}", 0, 0
+                name, written, size = f"pages-{'none' if page_id is None else f'{page_id:019d}'}-{begun:04d}", 0, 0
+                begun += 1
                 out = where.open_output_stream(f"{path}/_temporary/{attempt}-{len(files)}", compression=None)
             out.write(member)
             written, size = written + 1, size + len(member)
@@ -87,6 +88,8 @@ def _commit(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
     for batch in batches:
         for file, temporary in zip(batch["file"].to_pylist(), batch["temporary"].to_pylist()):
             if where.get_file_info(f"{path}/{temporary}").type != fs.FileType.NotFound:
+                if where.get_file_info(f"{path}/{file}").type != fs.FileType.NotFound:
+                    raise ValueError(f"{file} is there already")
                 where.move(f"{path}/{temporary}", f"{path}/{file}")
         yield batch
 

@@ -47,3 +47,12 @@ def test_missing_ids_repeated_rows_and_no_pages(spark, scratch):
         (0, "response", None), (1, "response", None), (1, "response", None), (2, "revisit", 1)]
     write_warc(spark.createDataFrame([], SCHEMA), f"file://{scratch}/none")
     assert read_warc(spark, f"file://{scratch}/none").collect() == []
+
+
+def test_repeated_rows_keep_their_records_in_small_files(spark, scratch):
+    # The body is noise from a hash, so that records are large enough to fill files of two.
+    noise = "".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(60))
+    rows = spark.createDataFrame([(1, "u", noise, 0)] * 3 + [(2, "u", noise + "x", 0)], SCHEMA)
+    files = write_warc(rows, f"file://{scratch}/again", limit=6000).collect()
+    assert len(files) > 1 and len({f.file for f in files}) == len(files)
+    assert sorted(r.page_id for r in read_warc(spark, f"file://{scratch}/again").collect()) == [1, 1, 1, 2]
