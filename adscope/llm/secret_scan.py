@@ -16,22 +16,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adscope.llm.staging import split_by_keys, stage
+from adscope.llm.staging import split_by_keys, stage, unused_name
 from adscope.sources.tables import read_table
 
 MARK = "[SECRET]"
+#: What may stand around a sign of assignment; files with aligned columns use many spaces.
+GAP = r"(?:[ \t]{0,40}|\s{0,3})"
 #: A credential's name, a sign of assignment, and a quote if there is one.
-NAMED = r"(?i:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i[sz])))\w{0,12}[\"']?\s{0,3}[:=]{1,2}>?\s{0,3}[\"']?"
+NAMED = rf"(?i:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or(?!i[sz])))\w{{0,12}}[\"']?{GAP}[:=]{{1,2}}>?{GAP}[\"']?"
 #: The same at the end of what stands before a value.
 ASSIGNED = NAMED + "$"
 #: All up to the closing quote, or else up to a space or the next field of a URL, without closing punctuation.
 GIVEN = (r"(?:(?<=\")(?:[^\"\\\r\n]++|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]++|\\.)++(?=')"
          r"|[^\s\"':=>][^\s&]*(?:&(?![\w.-]{1,40}=)[^\s&]*)*(?<![.,;:)\]}\"']))")
 #: The first look behind is a cheap one that fails almost everywhere. Long strings end at a sign of assignment.
-VALUE = (rf"(?<=[:=>]\s{{0,3}}[\"']?)(?<={NAMED})(?!\[SECRET\]){GIVEN}"
+VALUE = (rf"(?<=[:=>\s\"'])(?<=[:=>]{GAP}[\"']?)(?<={NAMED})(?!\[SECRET\]){GIVEN}"
          r"|(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?+(?!\p{L})")
-#: Labelled findings of each kind that the forest is fitted on, about, and words of the dictionary.
-MOST_LABELLED, DICTIONARY = 10_000, 150
+#: Labelled findings of each kind that the forest is fitted on, about.
+MOST_LABELLED = 10_000
+#: Words in a value that begins a new one with each capital.
+WORDS = r"[A-Z]?[a-z]{2,}|[A-Z]{3,}"
+
+
+#: Words as a sentence has them, and plain numbers.
+PROSE = r"^(?:\p{L}+(?:['’,\s-]+\p{L}+)*[.!?]?|[0-9-]+)$"
 
 
 def candidates(documents: DataFrame) -> DataFrame:
@@ -55,24 +63,32 @@ def label_findings(found: DataFrame) -> DataFrame:
     return found.withColumn("label", F.when(assigned & mixed, 1.0).when(~assigned & plain, 0.0))
 
 
-def dictionary(documents: DataFrame, size: int = DICTIONARY) -> list[str]:
-    """The most frequent words of 3 to 5 letters in all texts."""
-    words = F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\p{N}])[a-z]{3,5}+(?![\p{L}\p{N}])"), F.lit(0))
-    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+def dictionary(documents: DataFrame) -> DataFrame:
+    """All lower-case words that make up a millionth of the texts or more, and occur three times at least: `word`."""
+    words = F.regexp_extract_all("text", F.lit(r"(?<![\p{L}\p{N}])[a-z]{3,20}+(?![\p{L}\p{N}])"), F.lit(0))
+    counts = stage(documents.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n >= 3"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") * 1_000_000 >= total).select("word")
+
 
+def _covered(found: DataFrame, words: DataFrame) -> DataFrame:
+    """Add `known`, the number of a value's characters that belong to words of the dictionary."""
+    values = found.select("value").distinct()
+    runs = values.select("value", F.explode(F.regexp_extract_all("value", F.lit(WORDS), F.lit(0))).alias("run"))
+    known = (runs.select("value", F.lower("run").alias("word")).join(words, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known")))
+    return found.join(known, "value", "left").fillna(0, ["known"])
 
-def _features(found: DataFrame, words: list[str]) -> DataFrame:
+
+def _features(found: DataFrame) -> DataFrame:
     value, size = F.col("value"), F.length("value")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / size
 
-    known = F.regexp_replace(F.lower(value), "|".join(sorted(words, key=lambda w: (-len(w), w))) or "(?!)", "")
     return found.select(
         "*", size.cast("double").alias("size"), share("[0-9]").alias("digits"), share("[A-Z]").alias("capitals"),
         share(r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]").alias("transitions"), share("(?i)[aeiou]").alias("vowels"),
-        (1 - F.length(known) / size).alias("coverage"), (value.contains("/") | F.col("before").rlike(r"[/.@\\]$")).cast("double").alias("path"),
+        (F.col("known") / size).alias("coverage"), (value.contains("/") | F.col("before").rlike(r"[/.@\\]$")).cast("double").alias("path"),
         F.col("before").rlike("[\"'=:]$").cast("double").alias("marked"),
         F.filter(F.split(F.lower(F.concat_ws(" ", "before", "after")), r"[^\p{L}=:]+"), lambda w: w != "").alias("neighbours"))
 
@@ -84,24 +100,24 @@ def scan_secrets(documents: DataFrame, findings: DataFrame | None = None, seed:
     `start`, `value`, `probability` and `is_secret`. `findings` are candidates with
     a `label` of 1.0 or 0.0, from a review for instance; without them those that the
     texts settle are used. About `MOST_LABELLED` of each kind are sampled by hash.
-    Without findings of both kinds, every value given to a credential's name counts
-    as a secret, and no other candidate does. Null and empty texts have no candidates; other columns
+    Without findings of both kinds, a value given to a credential's name counts as a
+    secret unless it is prose behind a colon, and no other candidate does. Null and empty texts have no candidates; other columns
     are ignored; repeated rows give repeated results.
     """
-    words = dictionary(documents)
     found = stage(candidates(documents))
     known = (label_findings(found) if findings is None else findings).where("label is not null").select("value", "before", "after", "label").distinct()
     known = stage(known)
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
-        named = F.col("before").rlike(ASSIGNED)
+        named = F.col("before").rlike(ASSIGNED) & (F.col("before").rlike("=\\s*[\"']?$") | ~F.col("value").rlike(PROSE))
         return found.select("doc_id", "row_key", "start", "value", named.cast("double").alias("probability"), named.alias("is_secret"))
     drawn = F.pmod(F.xxhash64("value", "before", F.lit(seed)), F.lit(1 << 20)) < F.when(F.col("label") == 1, F.lit(int(min(1, MOST_LABELLED / counts[1.0]) * (1 << 20)))).otherwise(int(min(1, MOST_LABELLED / counts[0.0]) * (1 << 20)))
+    words = dictionary(documents)
     columns = ["size", "digits", "capitals", "transitions", "vowels", "coverage", "path", "marked", "near"]
     model = Pipeline(stages=[
         HashingTF(inputCol="neighbours", outputCol="near", numFeatures=64, binary=True), VectorAssembler(inputCols=columns, outputCol="features"),
-        RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=6, seed=seed)]).fit(_features(known.where(drawn), words))
-    judged = model.transform(_features(found, words)).withColumn("probability", vector_to_array("probability")[1])
+        RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=6, seed=seed)]).fit(_features(_covered(known.where(drawn), words)))
+    judged = model.transform(_features(_covered(found, words))).withColumn("probability", vector_to_array("probability")[1])
     return judged.select("doc_id", "row_key", "start", "value", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
@@ -115,15 +131,17 @@ def redact_secrets(documents: DataFrame, findings: DataFrame | None = None) -> D
     """Write a mark in place of every secret; all rows and columns stay.
 
     A secret is masked wherever its text holds it: a short one only as a whole word,
-    and a plain word or number only where it is given to a credential's name.
+    and a plain word or number only where it is given to a credential's name. Null
+    and empty texts stay as they are, and repeated rows are masked alike.
     """
-    secrets = stage(scan_secrets(documents, findings).where("is_secret").groupBy(F.col("row_key").alias("_key")).agg(F.collect_set("value").alias("_secrets")))
-    some, none = split_by_keys(documents.withColumn("_key", F.xxhash64("doc_id", "text")), secrets, "_key")
+    key, own = unused_name(documents), unused_name(documents, "_secrets")
+    secrets = stage(scan_secrets(documents, findings).where("is_secret").groupBy(F.col("row_key").alias(key)).agg(F.collect_set("value").alias(own)))
+    some, none = split_by_keys(documents.withColumn(key, F.xxhash64("doc_id", "text")), secrets, key)
     # Longer ones first, since they may hold shorter ones.
-    ordered = F.reverse(F.array_sort(F.transform(F.coalesce("_secrets", F.array().cast("array<string>")), lambda v: F.struct(F.length(v).alias("size"), v.alias("value")))))
+    ordered = F.reverse(F.array_sort(F.transform(F.coalesce(own, F.array().cast("array<string>")), lambda v: F.struct(F.length(v).alias("size"), v.alias("value")))))
     clean = F.aggregate(ordered, F.col("text"), lambda text, secret: F.when(secret["size"] >= 16, F.replace(text, secret["value"], F.lit(MARK))).otherwise(
         F.regexp_replace(text, _whole(secret["value"]), F.lit(MARK))))
-    return some.join(secrets, "_key", "left").withColumn("text", clean).select(documents.columns).union(none.select(documents.columns))
+    return some.join(secrets, key, "left").withColumn("text", clean).select(documents.columns).union(none.select(documents.columns))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -57,3 +57,17 @@ def test_names_joined_to_their_values(spark):
 def test_documents_table(spark, small_dir):
     found = document_secrets(spark, small_dir.replace("sf0.001", "sf0.01")).collect()
     assert any(r.is_secret for r in found) and not all(r.is_secret for r in found)
+
+
+def test_prose_after_a_credentials_name_stays_whole(spark):
+    # Sentences and credentials invented for the test; none gives the forest both kinds to learn from.
+    texts = ["The secret: everyone knew it already.", "Our password: don't tell.", 'The secret: "nobody knows"', "password: hunter2", "api_key          =      k3y!", "token:\t\t\tab12"]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    clean = [r.text for r in redact_secrets(docs).orderBy("doc_id").collect()]
+    assert clean == [*texts[:3], "password: [SECRET]", "api_key          =      [SECRET]", "token:\t\t\t[SECRET]"]
+
+
+def test_columns_with_any_name_stay(spark):
+    # A credential invented for the test.
+    docs = spark.createDataFrame([(1, "password = a1b2", 5, 6, 7, 8)], "doc_id long, text string, _key int, _secrets int, _word int, _bits int")
+    assert [tuple(r) for r in redact_secrets(docs).collect()] == [(1, "password = [SECRET]", 5, 6, 7, 8)]
