@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adscope.llm.staging import split_by_keys, stage
+from adscope.llm.staging import split_by_keys, stage, unused_name
 from adscope.sources.tables import read_table
 
 #: Letters a-z, digits and everything outside ASCII.
@@ -91,11 +91,16 @@ def contamination(documents: DataFrame, benchmark: DataFrame, width: int = 10) -
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """Drop the documents that hold a benchmark window; the others keep all their columns."""
-    hit = stage(contamination(documents, benchmark, width).where("contaminated").select(F.col("row_key").alias("_hit")).distinct())
-    keyed = documents.withColumn("_hit", F.xxhash64("doc_id", "text"))
-    some, none = split_by_keys(keyed, hit, "_hit")
-    return some.join(hit, "_hit", "left_anti").unionByName(none).drop("_hit")
+    """Drop the documents that hold a benchmark window; the others keep all their columns.
+
+    Null and empty texts and documents without an id stay or go like all others;
+    repeated rows share their fate. An item of fewer words than `width` counts whole.
+    """
+    key = unused_name(documents)
+    hit = stage(contamination(documents, benchmark, width).where("contaminated").select(F.col("row_key").alias(key)).distinct())
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text"))
+    some, none = split_by_keys(keyed, hit, key)
+    return some.join(hit, key, "left_anti").select(documents.columns).union(none.select(documents.columns))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

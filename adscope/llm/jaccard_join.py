@@ -23,6 +23,8 @@ from adscope.sources.tables import read_table
 
 #: Shingles compared in one task; larger groups are dealt out as pairs of blocks.
 BLOCK_SHINGLES = 2_000_000
+#: Hashes that a task gathers before it deals them out.
+HELD = 500_000
 #: Share of a document's smallest shingle hashes that must meet a partner's, beyond the least possible one.
 MARGIN = 0.2
 
@@ -57,15 +59,11 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, range
     share lie in both prefixes as the margin adds to them.
     """
     shift = np.uint64(64 - int(math.log2(ranges)))
-    for _, _, sets, keys in _sets(batches, width):
-        keys, first = np.unique(keys, return_index=True)
-        sets = [sets[i] for i in first]
-        size = np.array([len(s) for s in sets])
-        need = _needed(size, percent)
-        length = np.where(size > 0, size - need + np.clip((MARGIN * size).astype(int), 1, None), 0)
-        hashes = np.concatenate([s[:k] for s, k in zip(sets, length)]) if sets else np.zeros(0, np.uint64)
-        owner = np.repeat(np.arange(len(sets)), np.minimum(length, size))
-        part = (hashes >> shift).astype(np.uint16)
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def dealt() -> pa.RecordBatch:
+        hashes, length, keys, size = (np.concatenate(x) for x in zip(*held))
+        owner, part = np.repeat(np.arange(len(keys)), length), (hashes >> shift).astype(np.int32)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(ranges + 1))
         out = []
@@ -73,8 +71,19 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, range
             own = order[cuts[r] : cuts[r + 1]]
             docs, at = np.unique(owner[own], return_inverse=True)
             out.append((int(r), hashes[own].tobytes(), np.bincount(at).astype(np.uint32).tobytes(), keys[docs].tobytes(), size[docs].astype(np.int32).tobytes()))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4))], ["part", "hashes", "counts", "keys", "sizes"])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4))], ["part", "hashes", "counts", "keys", "sizes"])
+
+    for _, _, sets, keys in _sets(batches, width):
+        keys, first = np.unique(keys, return_index=True)
+        sets = [sets[i] for i in first]
+        size = np.array([len(s) for s in sets])
+        length = np.minimum(size, np.where(size > 0, size - _needed(size, percent) + np.clip((MARGIN * size).astype(int), 1, None), 0))
+        held.append((np.concatenate([s[:k] for s, k in zip(sets, length)]), length, keys, size))
+        if sum(len(h[0]) for h in held) > HELD:
+            yield dealt()
+            held = []
+    if sum(len(h[0]) for h in held):
+        yield dealt()
 
 
 def _shared(table: pa.Table) -> pa.Table:

@@ -136,7 +136,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) ->
     share = min(1.0, most / max(1, labels.count()))
     labels = stage(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20))))
     texts = split_by_keys(documents.select("doc_id", "text"), labels, "doc_id")[0]
-    texts = stage(texts.join(labels, "doc_id").select("text", "toxic").dropDuplicates(["text"]))
+    # Of equal texts with both labels the toxic one counts.
+    texts = stage(texts.join(labels, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
     counts = texts.mapInArrow(_count, "word long, toxic long, other long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     counts = stage(counts)
     n1, n0 = (float(n or 0) for n in counts.agg(F.sum("toxic"), F.sum("other")).first())
@@ -181,11 +182,15 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
-    """Drop documents that score `limit` or more; the others keep all their columns."""
+    """Drop documents that score `limit` or more; the others keep all their columns.
+
+    Null and empty texts have the lowest score; repeated rows share their fate.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.concatenate([s["score"].to_numpy() for s in _score(iter([batch]), model)] or [np.zeros(0)])
-            yield batch.filter(pa.array(scores < limit))
+            for rows in text_slices(batch, "text"):
+                scores = np.concatenate([s["score"].to_numpy() for s in _score(iter([rows]), model)])
+                yield rows.filter(pa.array(scores < limit))
 
     return documents.mapInArrow(keep, documents.schema)
 

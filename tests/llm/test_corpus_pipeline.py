@@ -24,3 +24,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, text), (5, other), (None, third), (7, None), (7, None), (None, "")], key=str)
+
+
+def test_columns_with_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "one two", 5, 6), (2, "one two", 7, 8), (3, "three", 9, 9)], "doc_id long, text string, _key int, _first int")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())) == [(1, "one two", 5, 6), (3, "three", 9, 9)]

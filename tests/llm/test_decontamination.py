@@ -52,3 +52,9 @@ def test_items_of_all_lengths_and_odd_rows(spark):
     none = spark.createDataFrame([], ITEMS)
     assert contamination(d, none).where("contaminated").count() == 0 and decontaminate(d, none).count() == len(docs)
     assert decontaminate(spark.createDataFrame([(None, "rare", None, None), (None, "b", None, None)], DOCS), b).count() == 1
+
+
+def test_columns_with_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "one two three", 5, 6), (2, "four", 7, 8)], "doc_id long, text string, _key int, _hit int")
+    benchmark = spark.createDataFrame([(1, "two three")], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate(docs, benchmark).collect()] == [(2, "four", 7, 8)]
