@@ -13,7 +13,7 @@ from adscope.llm import pieces, toxicity
 from adscope.llm.decontamination import decontaminate
 from adscope.llm.jaccard_join import jaccard_components
 from adscope.llm.secret_scan import redact_secrets
-from adscope.llm.staging import split_by_keys, stage
+from adscope.llm.staging import split_by_keys, stage, unused_name
 from adscope.sources.tables import read_table
 
 
@@ -30,17 +30,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     compared like all others, and of repeated rows one stays. Texts without words
     are no duplicates.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = stage(jaccard_components(keyed.select(F.col("_key").alias("doc_id"), "text")).where("n_shingles > 0")
-                   .select(F.col("doc_id").alias("_key"), "component_id").distinct())
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))["_key"]
-    several = (groups.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id")
-               .agg(F.count("*").alias("n"), smallest.alias("first")).where("n > 1"))
-    copies = stage(groups.join(several, "component_id").select("_key", (F.col("_key") == F.col("first")).alias("_first")))
-    some, none = split_by_keys(keyed, copies, "_key")
-    some = some.join(copies, "_key", "left")
-    first = some.where("_first").dropDuplicates(["_key"])
-    return first.union(some.where("_first is null")).select(docs.columns).union(none.select(docs.columns))
+    names = docs.columns
+    key, first = unused_name(docs), unused_name(docs, "_first")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = stage(jaccard_components(keyed.select(F.col(key).alias("doc_id"), "text")).where("n_shingles > 0")
+                   .select(F.col("doc_id").alias(key), "component_id").distinct())
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key")))["key"]
+    several = (groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id")
+               .agg(F.count("*").alias("n"), smallest.alias("smallest")).where("n > 1"))
+    copies = stage(groups.join(several, "component_id").select(key, (F.col(key) == F.col("smallest")).alias(first)))
+    some, none = split_by_keys(keyed, copies, key)
+    some = some.join(copies, key, "left")
+    one = some.where(F.col(first)).dropDuplicates([key])
+    return one.union(some.where(F.col(first).isNull())).select(names).union(none.select(names))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
