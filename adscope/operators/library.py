@@ -125,7 +125,8 @@ def assign_batches(measured_rows: DataFrame) -> DataFrame:
 
 
 def batch_medians(measured_rows: DataFrame, approx: bool = False,
-                  accuracy: int = presets.APPROX_MEDIAN_ACCURACY) -> DataFrame:
+                  accuracy: int = presets.APPROX_MEDIAN_ACCURACY,
+                  by: Sequence[str] = ("page_name", "batch_id")) -> DataFrame:
     """Per batch: its id count, first start day and the median of each measure.
 
     A null measure in any id makes that batch median null.  With ``approx``
@@ -135,7 +136,7 @@ def batch_medians(measured_rows: DataFrame, approx: bool = False,
     for m in MEASURES:
         med = approx_median(m, accuracy) if approx else strict_median(m)
         aggs.append(med.alias(m))
-    return measured_rows.groupBy("page_name", "batch_id").agg(*aggs)
+    return measured_rows.groupBy(*by).agg(*aggs)
 
 
 def weighted_totals(per_batch: DataFrame, by: Sequence[str] = ("page_name",)) -> DataFrame:

@@ -10,7 +10,7 @@ from adscope.operators.dedupe import latest_per_key
 from adscope.plans.library_marts import ARCHIVE_COLUMNS
 from adscope.session import job_folder
 from adscope.sources import versioned
-from adscope.sources.files import PAGE_SCHEMA
+from adscope.sources.files import AD_SCHEMA, PAGE_SCHEMA
 from adscope.sources.tables import LIBRARY_ADS, read_table
 
 COLUMNS = [*ARCHIVE_COLUMNS, "demographic_distribution", "region_distribution"]
@@ -23,8 +23,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     # As the only element of a list, a page that is cut off or followed by more text is no valid JSON.
     whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(PAGE_SCHEMA))
     parsed = pages.withColumn("page", F.when(F.size(whole) == 1, whole[0]))
-    reason = F.when(F.col("page").isNull(), "not one JSON object").when(F.col("page.data").isNull(), "no list of ads")
-    return parsed.select("file_name", "pulled_at", F.col("page.data").alias("ads"), reason.alias("reason"))
+    # One entry that is no object would cost the whole list, so such a list is read entry by entry.
+    entries = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<data:array<string>>>")[0]["data"]
+    ads = F.coalesce(F.col("page.data"), F.when(F.col("page").isNotNull(), F.transform(entries, lambda e: F.from_json(e, AD_SCHEMA))))
+    reason = F.when(F.col("page").isNull(), "not one JSON object").when(F.col("ads").isNull(), "no list of ads")
+    return parsed.withColumn("ads", ads).select("file_name", "pulled_at", "ads", reason.alias("reason"))
 
 
 def page_ads(parsed: DataFrame) -> DataFrame:

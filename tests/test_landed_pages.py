@@ -3,7 +3,7 @@ import json
 
 import pytest
 
-from adscope.plans.landed_pages import merge_ad_pages, parse_pages
+from adscope.plans.landed_pages import merge_ad_pages, page_ads, parse_pages
 from tests.conftest import data_dir
 
 
@@ -51,3 +51,12 @@ def test_pages_that_are_not_one_whole_object_give_a_reason(spark):
     reasons = {int(r.file_name): r.reason for r in parse_pages(pages).collect()}
     assert [i for i, r in sorted(reasons.items()) if r is None] == [0, 1]
     assert reasons[5] == "no list of ads"
+
+
+def test_entries_that_are_no_ads_cost_only_themselves(spark):
+    # Made up for the test: a list with a number, a text, a null and a list among the ads.
+    body = '{"data": [{"id": "1", "page_name": "a \\"b\\" \\u00e9"}, 5, "x", null, [], {"page_id": "9"}, {"id": "2", "spend": {"lower_bound": "3"}}]}'
+    pages = spark.createDataFrame([("a", dt.datetime(2021, 3, 1), body)], "file_name string, pulled_at timestamp, body string")
+    parsed = parse_pages(pages)
+    assert parsed.first().reason is None
+    assert [(r.id, r.place, r.page_name, r.spend and r.spend.lower_bound) for r in page_ads(parsed).collect()] == [("1", 0, 'a "b" é', None), ("2", 6, None, "3")]
