@@ -37,6 +37,15 @@ def page_ads(parsed: DataFrame) -> DataFrame:
         *[F.col("pulled_at") if c == "pulled_at" else F.col(f"ad.{c}").alias(c) for c in COLUMNS], "file_name", "place")
 
 
+def merge_pages(library_ads: DataFrame, parsed: DataFrame, archive: DataFrame | None) -> DataFrame:
+    """One row per ad over an archive, the library table and parsed pages: that of the latest pull."""
+    library = library_ads.select(*COLUMNS, F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("place"))
+    rows = library.unionByName(page_ads(parsed))
+    if archive is not None:
+        rows = rows.unionByName(archive.select(rows.columns))
+    return latest_per_key(rows, ["id"], ORDER)
+
+
 def merge_ad_pages(spark: SparkSession, root: str) -> DataFrame:
     """Merge newly landed pages and the library table into the archive, and return its new version.
 
@@ -51,13 +60,8 @@ def merge_ad_pages(spark: SparkSession, root: str) -> DataFrame:
     if taken is not None:
         pages = pages.join(taken, "file_name", "left_anti")
     parsed = parse_pages(pages)
-    library = read_table(spark, root, LIBRARY_ADS).select(
-        *COLUMNS, F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("place"))
-    rows = library.unionByName(page_ads(parsed))
     archive = versioned.read_latest(spark, f"{folder}/archive")
-    if archive is not None:
-        rows = rows.unionByName(archive.drop("refreshed_at"))
-    path = versioned.write_version(latest_per_key(rows, ["id"], ORDER), f"{folder}/archive")
+    path = versioned.write_version(merge_pages(read_table(spark, root, LIBRARY_ADS), parsed, archive), f"{folder}/archive")
     versioned.append_new(parsed.where("reason is not null").select("file_name", "reason"), f"{folder}/quarantine", ["file_name"])
     versioned.append_new(pages.select("file_name"), f"{folder}/taken", ["file_name"])
     return spark.read.parquet(path).select(COLUMNS)

@@ -29,6 +29,17 @@ def describe_report_files(files: DataFrame) -> DataFrame:
         *[F.when(~F.coalesce(header.contains(h), F.lit(False)), f"no column {h}") for h in HEADERS]))
 
 
+def typed_rows(files: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """The rows of described report files that can be used."""
+    good = files.where("reason = ''")
+    rows = parse_report_files(good).join(good.select("file_name", "report_date", "kind", "region"), "file_name")
+    amount = F.col("amount_spent_eur")
+    return rows.select(
+        "file_name", "report_date", "kind", "region", "page_id", "page_name", "disclaimer",
+        F.when(~censored_amount(amount), to_double(amount)).alias("amount_eur"), censored_amount(amount).alias("censored"),
+        rules_expression(rules, "disclaimer").alias("party"))
+
+
 def load_report_files(spark: SparkSession, root: str) -> DataFrame:
     """Add the rows of newly landed report files to the typed table, by report date, and return it.
 
@@ -37,12 +48,6 @@ def load_report_files(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = job_folder(spark, "landed_reports", root)
     files = describe_report_files(read_table(spark, root, "report_files"))
-    good = files.where("reason = ''")
-    rows = parse_report_files(good).join(good.select("file_name", "report_date", "kind", "region"), "file_name")
-    amount = F.col("amount_spent_eur")
-    typed = rows.select(
-        "file_name", "report_date", "kind", "region", "page_id", "page_name", "disclaimer",
-        F.when(~censored_amount(amount), to_double(amount)).alias("amount_eur"), censored_amount(amount).alias("censored"),
-        rules_expression(collect_rules(read_table(spark, root, PARTY_RULES)), "disclaimer").alias("party"))
+    typed = typed_rows(files, collect_rules(read_table(spark, root, PARTY_RULES)))
     versioned.append_new(files.where("reason != ''").select("file_name", "reason"), f"{folder}/quarantine", ["file_name"])
     return versioned.append_new(typed, f"{folder}/rows", ["file_name"], ["report_date"])
