@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 
 from adscope.functions.rules import collect_rules
 from adscope.operators.library import prepare_archive
+from adscope.plans import exposure
 from adscope.plans import library_marts as lib
 from adscope.plans import search_marts as search
 from adscope.plans import snap_marts as snap
 from adscope.plans import spend_marts as spend
 from adscope.plans import text_marts as text
 from adscope.plans import views
+from adscope.plans.pull_history import build_totals_as_of_each_pull
+from adscope.plans.reconciliation import build_reconciliation
 from adscope.session import checkpoint_root
 from adscope.sources import versioned
 from adscope.sources.tables import (
@@ -61,7 +64,7 @@ def marts_from_inputs(spark: SparkSession, root: str, archive: DataFrame, search
     region_rows = spend.build_region_report_rows(read(REGION_REPORTS), rules)
     # The stored archive already holds one row per id: derive the parsed
     # columns by projection instead of shuffling it again per table.
-    prepared = prepare_archive(archive, keep=lib.TEXT_KEYS + ("demographic_distribution", "region_distribution"))
+    prepared = prepare_archive(archive, keep=lib.TEXT_KEYS + ("demographic_distribution", "region_distribution", "ad_delivery_stop_time"))
     return {
         "library_pulls": lambda: lib.build_ingested_pulls(read(LIBRARY_ADS)),
         "unique_ad_batches": lambda: lib.build_unique_ad_batches(archive, archive=prepared),
@@ -71,6 +74,9 @@ def marts_from_inputs(spark: SparkSession, root: str, archive: DataFrame, search
         "audience_by_gender": lambda: lib.build_audience_by_gender(archive, archive=prepared),
         "audience_by_age": lambda: lib.build_audience_by_age(archive, archive=prepared),
         "audience_by_region": lambda: lib.build_audience_by_region(archive, read(REGIONS), archive=prepared),
+        "impressions_by_audience_group": lambda: exposure.build_impressions_by_audience_group(prepared),
+        "running_ads_by_day": lambda: exposure.build_running_ads_by_day(prepared),
+        "totals_as_of_each_pull": lambda: build_totals_as_of_each_pull(read(LIBRARY_ADS)),
         "domestic_regions": lambda: lib.build_domestic_regions(archive, archive=prepared),
         "vanished_ads": lambda: lib.build_vanished_ads(archive),
         "snapshot_coverage": lambda: lib.build_snapshot_coverage(read(LIBRARY_ADS)),
@@ -88,6 +94,7 @@ def marts_from_inputs(spark: SparkSession, root: str, archive: DataFrame, search
         "party_attribution": lambda: spend.build_party_attribution(read(LIBRARY_ADS), rules),
         "baseline_spend": lambda: spend.build_baseline_spend(report_rows),
         "daily_spend": lambda: spend.build_daily_spend(read(SPEND_REPORTS), rules),
+        "reconcile_spend_reports": lambda: build_reconciliation(report_rows),
         "regional_spend": lambda: spend.build_regional_spend(region_rows),
         "top_words": lambda: text.build_top_words(archive, rules, read(STOP_TERMS)),
         "top_bigrams": lambda: text.build_top_bigrams(archive, rules, read(STOP_TERMS)),
@@ -112,7 +119,7 @@ def marts_from_marts(stored: dict[str, DataFrame], parties: DataFrame) -> Builde
     }
 
 
-def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame, rules: list[tuple[str, str]]) -> Builders:
+def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame, regions: DataFrame, rules: list[tuple[str, str]]) -> Builders:
     """Rankings and side-by-side tables of the stored totals."""
     library = stored["unique_ad_totals"]
     by_name = stored["creative_totals"].drop("advertiser_id").dropDuplicates(["advertiser_name"])
@@ -120,6 +127,8 @@ def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame, rules: list
         "latest_reported_spend": lambda: spend.build_latest_reported_spend(stored["cumulative_spend"]),
         "reported_vs_estimated_spend": lambda: views.build_reported_vs_estimated(
             parties, spend.build_latest_reported_spend(stored["cumulative_spend"]), library),
+        "regional_spend_vs_audience": lambda: exposure.build_regional_spend_vs_audience(
+            stored["regional_budget_share"], stored["audience_by_region"], parties, regions),
         "party_platform_summary": lambda: views.build_party_platform_summary(parties, library, by_name),
         "snap_payer_totals": lambda: views.build_snap_payer_totals(stored["snap_ads"], rules, library, by_name),
         "ranked_ad_counts": lambda: views.build_ranked_ad_counts(library, by_name),
@@ -148,12 +157,12 @@ def run_refresh(spark: SparkSession, root: str, out: str, refreshed_at: dt.datet
     refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     archive, search_ads = merge_archives(spark, root, out, refreshed_at)
     bundle = f"{out}/bundles/{versioned.new_version_name(refreshed_at)}"
-    parties = read_table(spark, root, PARTIES)
+    parties, regions = read_table(spark, root, PARTIES), read_table(spark, root, REGIONS)
     rules = collect_rules(read_table(spark, root, PARTY_RULES))
     entries, stored = [], {}
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for builders in (lambda: marts_from_inputs(spark, root, archive, search_ads),
-                         lambda: marts_from_marts(stored, parties), lambda: views_of_marts(stored, parties, rules)):
+                         lambda: marts_from_marts(stored, parties), lambda: views_of_marts(stored, parties, regions, rules)):
             written = list(pool.map(lambda item: _write_mart(spark, *item, bundle, refreshed_at), builders().items()))
             stored |= {name: spark.read.parquet(path).drop("refreshed_at") for name, path, _ in written}
             entries += written
