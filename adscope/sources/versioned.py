@@ -89,7 +89,7 @@ def epoch_committed(spark: SparkSession, root: str, epoch: int) -> bool:
     return any(v.startswith(prefix) for v in list_versions(spark, root))
 
 
-def write_epoch_version(df: DataFrame, root: str, epoch: int) -> str:
+def write_epoch_version(df: DataFrame, root: str, epoch: int, partition_by: Sequence[str] = ()) -> str:
     """Write the table state after a streaming epoch as a new version.
 
     Each attempt writes under its own name, so a retried epoch never touches
@@ -100,7 +100,7 @@ def write_epoch_version(df: DataFrame, root: str, epoch: int) -> str:
     name = f"{VERSION_PREFIX}{epoch:012d}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{name}"
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    df.withColumn("refreshed_at", F.lit(now).cast("timestamp")).write.mode("errorifexists").parquet(path)
+    df.withColumn("refreshed_at", F.lit(now).cast("timestamp")).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
