@@ -81,6 +81,7 @@ def marts_from_inputs(spark: SparkSession, root: str, archive: DataFrame, search
         "vanished_ads": lambda: lib.build_vanished_ads(archive),
         "snapshot_coverage": lambda: lib.build_snapshot_coverage(read(LIBRARY_ADS)),
         "decorated_unique_ad_totals": lambda: views.build_decorated_unique_ad_totals(archive, read(PARTIES)),
+        "parties": lambda: read(PARTIES),
         "search_ads": lambda: search_ads,
         "weekly_spend": lambda: search.build_weekly_spend(read(WEEKLY_SPEND), search_ads),
         "gender_targeting_mix": lambda: search.build_targeting_mix(search_ads, "gender_targeting", search.gender_label(), False),
@@ -182,9 +183,13 @@ def latest_bundle(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     return {r["mart"]: spark.read.parquet(r["path"]) for r in manifest}
 
 
+def refresh_folder(spark: SparkSession, root: str) -> str:
+    """The shared folder that holds the archives and bundles of one data folder."""
+    tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/adscope-refresh/{tag}"
+
+
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     """Run a refresh into the shared checkpoint folder; returns the bundle manifest."""
-    tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-    out = f"{checkpoint_root(spark)}/adscope-refresh/{tag}"
-    bundle = run_refresh(spark, root, out)
+    bundle = run_refresh(spark, root, refresh_folder(spark, root))
     return spark.read.parquet(f"{bundle}/{MANIFEST}")

@@ -255,8 +255,8 @@ def test_repeated_delivery_leaves_regional_shares_as_they_are(spark, small_dir,
 def test_a_bundle_holds_every_result_table_as_its_reference_query_gives_it(spark, small_dir, scratch):
     run_refresh(spark, small_dir, os.path.join(scratch, "refresh"))
     marts, queries = latest_bundle(spark, os.path.join(scratch, "refresh")), oracle_queries()
-    # Ingest, merge and stream jobs keep tables of their own.
-    missing = {q for q in queries if not q.startswith(("ingest_", "merge_", "stream_"))} - marts.keys()
+    # Ingest, merge, stream and publishing jobs keep tables of their own.
+    missing = {q for q in queries if not q.startswith(("ingest_", "merge_", "stream_", "publish_"))} - marts.keys()
     assert not missing
     for name in marts.keys() & queries.keys():
         df, result = marts[name].drop("refreshed_at"), duck(small_dir).execute(queries[name])
