@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adscope import presets
 from adscope.functions.rules import collect_rules, rules_expression
 from adscope.operators.boxstats import box_stats
 from adscope.operators.decorate import FALLBACK_COLORS, attach_advertiser_id, attach_attribute
@@ -348,9 +349,7 @@ def build_metric_view(spark: SparkSession, root: str, platform: str, metric: str
         return keep(search.gender_targeting_mix(spark, root))
     if key == ("search", "age", "distribution"):
         mix = search.age_targeting_mix(spark, root)
-        labels = {"18-24, 25-34": "18-34", "35-44, 45-54": "35-54", "55-64, ≥65": "55+",
-                  "18-24, 25-34, 35-44, 45-54": "18-54"}
-        return keep(mix.withColumn("age_targeting", recode_values("age_targeting", labels)))
+        return keep(mix.withColumn("age_targeting", recode_values("age_targeting", presets.COMPACT_AGES)))
     if key == ("search", "geo", "distribution"):
         return keep(search.geo_targeting_mix(spark, root).where(F.col("n") != 0))
     raise ValueError(f"no view for platform={platform!r}, metric={metric!r}, view={view!r}")

@@ -77,3 +77,11 @@ APPROX_MEDIAN_ACCURACY = 10000
 
 # Attribution rules become one expression, which can't hold more than this.
 MAX_RULES = 1000
+
+# Short forms of long age-targeting labels, as charts show them.
+COMPACT_AGES = {
+    "18-24, 25-34, 35-44, 45-54, 55-64": "18-65",
+    "18-24, 35-44, 45-54, 55-64, ≥65": "18-24, 35-65+",
+    "18-24, 45-54, 55-64, ≥65": "18-24, 45-65+",
+    "25-34, 35-44, 45-54, 55-64, ≥65": "25-65+",
+}
