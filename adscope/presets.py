@@ -85,3 +85,6 @@ COMPACT_AGES = {
     "18-24, 45-54, 55-64, ≥65": "18-24, 45-65+",
     "25-34, 35-44, 45-54, 55-64, ≥65": "25-65+",
 }
+
+# Size parameter of reach summaries: quantiles are off by about 0.25% of the ranks.
+REACH_SUMMARY_SIZE = 2048
