@@ -138,8 +138,9 @@ def views_of_marts(stored: dict[str, DataFrame], parties: DataFrame, regions: Da
     }
 
 
-def _write_mart(spark: SparkSession, name: str, build: Callable[[], DataFrame], bundle: str,
-                refreshed_at: dt.datetime) -> tuple[str, str, int]:
+def write_mart(spark: SparkSession, name: str, build: Callable[[], DataFrame], bundle: str,
+               refreshed_at: dt.datetime) -> tuple[str, str, int]:
+    """Write one result table into a bundle; returns its name, path and number of rows."""
     path = f"{bundle}/{name}"
     build().withColumn("refreshed_at", F.lit(refreshed_at).cast("timestamp")).write.mode("errorifexists").parquet(path)
     # The row count comes from the Parquet footers just written.
@@ -164,7 +165,7 @@ def run_refresh(spark: SparkSession, root: str, out: str, refreshed_at: dt.datet
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for builders in (lambda: marts_from_inputs(spark, root, archive, search_ads),
                          lambda: marts_from_marts(stored, parties), lambda: views_of_marts(stored, parties, regions, rules)):
-            written = list(pool.map(lambda item: _write_mart(spark, *item, bundle, refreshed_at), builders().items()))
+            written = list(pool.map(lambda item: write_mart(spark, *item, bundle, refreshed_at), builders().items()))
             stored |= {name: spark.read.parquet(path).drop("refreshed_at") for name, path, _ in written}
             entries += written
     manifest = spark.createDataFrame(entries, "mart string, path string, n_rows bigint").withColumn(

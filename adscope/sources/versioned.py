@@ -70,17 +70,18 @@ def write_version(df: DataFrame, root: str, refreshed_at: dt.datetime | None = N
     return path
 
 
-def read_latest(spark: SparkSession, root: str, schema=None, marker: str = "_SUCCESS") -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str, schema=None, marker: str = "_SUCCESS", part: str = "") -> DataFrame | None:
     """The newest committed version, or ``None`` when there is none.
 
     With a ``schema`` a missing table reads as an empty table of that schema.
+    ``part`` is the table to read where a version holds several.
     """
     versions = list_versions(spark, root, marker)
     if not versions:
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}/{part}")
 
 
 def epoch_committed(spark: SparkSession, root: str, epoch: int) -> bool:
