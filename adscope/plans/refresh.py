@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from adscope.functions.rules import collect_rules
 from adscope.operators.library import prepare_archive
+from adscope.operators.staging import cut_lineage
 from adscope.plans import exposure
 from adscope.plans import library_marts as lib
 from adscope.plans import search_marts as search
@@ -32,8 +33,11 @@ from adscope.plans import snap_marts as snap
 from adscope.plans import spend_marts as spend
 from adscope.plans import text_marts as text
 from adscope.plans import views
+from adscope.plans.payer_networks import build_page_networks, build_payer_networks
 from adscope.plans.pull_history import build_totals_as_of_each_pull
+from adscope.plans.reach_summaries import build_reach_over_months, build_reach_summaries
 from adscope.plans.reconciliation import build_reconciliation
+from adscope.plans.term_history import build_top_terms_after_each_pull
 from adscope.session import checkpoint_root
 from adscope.sources import versioned
 from adscope.sources.tables import (
@@ -77,6 +81,9 @@ def marts_from_inputs(spark: SparkSession, root: str, archive: DataFrame, search
         "impressions_by_audience_group": lambda: exposure.build_impressions_by_audience_group(prepared),
         "running_ads_by_day": lambda: exposure.build_running_ads_by_day(prepared),
         "totals_as_of_each_pull": lambda: build_totals_as_of_each_pull(read(LIBRARY_ADS)),
+        "top_terms_after_each_pull": lambda: build_top_terms_after_each_pull(read(LIBRARY_ADS), rules, read(STOP_TERMS)),
+        "payer_networks": lambda: build_payer_networks(read(LIBRARY_ADS), cut_lineage(build_page_networks(read(LIBRARY_ADS))), rules),
+        "reach_summaries": lambda: build_reach_summaries(archive),
         "domestic_regions": lambda: lib.build_domestic_regions(archive, archive=prepared),
         "vanished_ads": lambda: lib.build_vanished_ads(archive),
         "snapshot_coverage": lambda: lib.build_snapshot_coverage(read(LIBRARY_ADS)),
@@ -115,6 +122,7 @@ def marts_from_marts(stored: dict[str, DataFrame], parties: DataFrame) -> Builde
         "gender_share_box_stats": lambda: views.build_gender_share_box_stats(stored["audience_by_gender"]),
         "age_share_box_stats": lambda: views.build_age_share_box_stats(stored["audience_by_age"]),
         "reach_box_stats": lambda: views.build_reach_box_stats(stored["reach_by_unique_ad"]),
+        "reach_over_any_period": lambda: build_reach_over_months(stored["reach_summaries"]),
         "decorated_creative_totals": lambda: views.build_decorated_creative_totals(
             stored["search_ads"], stored["weekly_spend"], parties),
     }
