@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscope.llm.components import connected_components, local_roots
-from adscope.llm.staging import split_by_keys, stage
+from adscope.llm.staging import after_input, split_by_keys, stage
 from adscope.llm.word_hashes import mix, text_slices, word_windows
 from adscope.sources.tables import read_table
 
@@ -107,6 +107,22 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"set_key": keys[several], "size": sizes[several].astype(np.int64), "hash": hashes[several].view(np.int64), "holders": holders[several].astype(np.int64)})
 
 
+def _shared_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_shared` of each hash range; the rows of a range follow each other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        part = batch["part"].to_numpy()
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and start < end and held[0]["part"][0] != batch["part"][start]:
+                yield from _shared(pa.Table.from_batches(held)).to_batches()
+                held = []
+            if start < end:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield from _shared(pa.Table.from_batches(held)).to_batches()
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for rows, _, sets, keys in _sets(batches, width):
         yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(keys), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "set_key", "shingles"])
@@ -187,8 +203,9 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
     ranges = 1 << min(16, max(4, math.ceil(math.log2(total / 1e6 + 1))))
 
     named = documents.where("doc_id is not null")
-    shared = (named.mapInArrow(lambda it: _prefixes(it, width, percent, ranges), "part int, hashes binary, counts binary, keys binary, sizes binary")
-              .groupBy("part").applyInArrow(_shared, "set_key long, size long, hash long, holders long"))
+    shared = (named.mapInArrow(lambda it: after_input(_prefixes(it, width, percent, ranges)), "part int, hashes binary, counts binary, keys binary, sizes binary")
+              .repartition("part").sortWithinPartitions("part")
+              .mapInArrow(lambda it: after_input(_shared_by_range(it)), "set_key long, size long, hash long, holders long"))
     # Of the shared hashes at least `least` are common with any partner, so one of the rarest others is too.
     least = F.greatest(F.lit(1), F.floor(F.lit(MARGIN) * F.ceil(F.col("size") * percent / 100)))
     rare = stage(shared.withColumn("rank", F.expr("row_number() over (partition by set_key order by holders, hash)"))
@@ -205,7 +222,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 75)
     members = first.join(groups.withColumnRenamed("node", "set_key"), "set_key")
     blocks = members.groupBy("component").agg(F.ceil(2 * F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = stage(members.join(blocks, "component"))
-    sets = split_by_keys(named, members, "doc_id")[0].mapInArrow(lambda it: _set_rows(it, width), "doc_id long, set_key long, shingles binary")
+    sets = split_by_keys(named, members, "doc_id")[0].mapInArrow(lambda it: after_input(_set_rows(it, width)), "doc_id long, set_key long, shingles binary")
     # Sets are dealt into blocks, and each pair of blocks is compared in a task of its own.
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(

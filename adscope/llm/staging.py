@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Iterator
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,25 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def after_input(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The results of one task, given out once its input has been read to the end.
+
+    For functions that return about as much as they take. Spark sends a worker
+    its input and takes its results over one connection. Where both ends have
+    more to send than the connection holds, they can wait for each other
+    forever. Until the input ends, results lie in a temporary file of the worker.
+    """
+    with tempfile.TemporaryFile() as file:
+        writer = None
+        for batch in results:
+            writer = writer or pa.ipc.new_stream(file, batch.schema)
+            writer.write_batch(batch)
+        if writer:
+            writer.close()
+            file.seek(0)
+            yield from pa.ipc.open_stream(file)
+
+
 def unused_name(table: DataFrame, name: str = "_key") -> str:
     """A column name that the table doesn't have."""
     while name in map(str.lower, table.columns):

@@ -1,9 +1,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from adscope.llm import jaccard_join
-from adscope.llm.jaccard_join import document_components, jaccard_components, linked_sets
+from adscope.llm.jaccard_join import _set_rows, _shared_by_range, document_components, jaccard_components, linked_sets
+from adscope.llm.staging import after_input
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, set_key string, n_shingles int"
@@ -71,3 +73,30 @@ def test_links_need_exactly_the_threshold():
     at, below = base[:75], np.concatenate([base[:74], np.array([999], np.uint64)])
     assert [len(x) for x in linked_sets([base, at], 75)] == [1, 1]
     assert [len(x) for x in linked_sets([base, below], 75)] == [0, 0]
+
+
+def test_large_results_wait_until_the_input_has_been_read():
+    read = []
+
+    def batches():
+        for i in range(3):
+            read.append(i)
+            yield pa.RecordBatch.from_pydict({"doc_id": [i], "text": [f"made up text number {i} of three"]})
+
+    found = after_input(_set_rows(batches(), 5))
+    first = next(found)
+    assert read == [0, 1, 2]
+    assert [b["doc_id"].to_pylist() for b in (first, *found)] == [[0], [1], [2]]
+    assert list(after_input(iter([]))) == []
+
+
+def test_hash_ranges_are_whole_however_their_rows_are_batched():
+    def rows(part, hashes, key):
+        return {"part": part, "hashes": np.array(hashes, np.uint64).tobytes(), "counts": np.array([len(hashes)], np.uint32).tobytes(),
+                "keys": np.array([key], np.int64).tobytes(), "sizes": np.array([9], np.int32).tobytes()}
+
+    table = pa.Table.from_pylist([rows(0, [1, 2], 10), rows(0, [2, 3], 11), rows(0, [2], 12), rows(1, [7, 8], 10), rows(1, [8], 11), rows(2, [9], 12)],
+                                 pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("hashes", "counts", "keys", "sizes"))]))
+    for size in (1, 2, 6):
+        found = [tuple(r.values()) for b in _shared_by_range(table.to_batches(size)) for r in b.to_pylist()]
+        assert found == [(10, 9, 2, 3), (11, 9, 2, 3), (12, 9, 2, 3), (10, 9, 8, 2), (11, 9, 8, 2)]
