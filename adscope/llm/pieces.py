@@ -31,8 +31,12 @@ SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Longest unit merged together with others, in characters; longer ones take the agenda one by one.
 SHORT = 48
+#: Marks a free slot in the table of merges; no pair of pieces has this number.
+FREE = np.iinfo(np.int64).min
+#: Bytes of text encoded at a time: few enough for their merges to stay in the processor's cache.
+SLICE = 1 << 17
 #: Units whose ids without a skipped merge a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def _skipped(keys: np.ndarray, spans: np.ndarray, dropout: float) -> np.ndarray:
@@ -59,19 +63,47 @@ class PieceModel:
                 self.chars[ord(name)] = i
         self.chars[ord(" ")], self.chars[ord(SPACE)] = self.chars[ord(SPACE)], -1  # a real U+2581 is written as bytes
         merges = sorted({(plain[n[:k]] << 32 | plain[n[k:]], i) for n, i in plain.items() for k in range(1, len(n)) if n[:k] in plain and n[k:] in plain})
-        self.pairs = np.array([m[0] for m in merges] + [1 << 62], np.int64)
-        self.merged = np.array([m[1] for m in merges] + [-1], np.int32)
+        self._fill_slots(np.array([m[0] for m in merges], np.int64), np.array([m[1] for m in merges], np.int32))
         order = np.argsort([-reader.get_score(i) for i in range(size)], kind="stable")
         self.rank = np.append(np.argsort(order), size).astype(np.int32)  # by id; the last is for -1
         text = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else n.replace(SPACE, " ").encode() if n in plain else b"" for i, n in enumerate(names)]
         self.text, self.text_size = np.frombuffer(b"".join(text), np.uint8), np.array([len(t) for t in text])
         self.text_start = np.cumsum(self.text_size) - self.text_size
 
+    def _fill_slots(self, pairs: np.ndarray, merged: np.ndarray) -> None:
+        """Give each pair the slot of its hash or, if that is taken, the next free one."""
+        bits = (4 * len(pairs) + 1).bit_length()
+        self.shift = np.uint64(64 - bits)
+        self.pairs, self.merged = np.full(1 << bits, FREE, np.int64), np.full(1 << bits, -1, np.int32)
+        slots = self._slots(pairs)
+        while len(pairs):
+            free = self.pairs[slots] == FREE
+            self.pairs[slots[free]] = pairs[free]
+            placed = self.pairs[slots] == pairs
+            self.merged[slots[placed]] = merged[placed]
+            pairs, merged, slots = pairs[~placed], merged[~placed], (slots[~placed] + 1) % len(self.pairs)
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).view(np.int64)
+
     def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair forms, or -1."""
-        pair = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) << 32 | right)
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.merged[at], -1)
+        pairs = left.astype(np.int64) << 32 | right  # negative where either has no piece
+        slots = self._slots(pairs)
+        found = self.pairs[slots]
+        out = self.merged[slots]
+        other = np.flatnonzero(found != pairs)
+        out[other] = -1
+        other = other[found[other] != FREE]
+        slots = slots[other]
+        while len(other):
+            slots = (slots + 1) % len(self.pairs)
+            found = self.pairs[slots]
+            same = found == pairs[other]
+            out[other[same]] = self.merged[slots[same]]
+            rest = ~same & (found != FREE)
+            other, slots = other[rest], slots[rest]
+        return out
 
     def encode_occurrences(self, units: list[str], keys: np.ndarray, dropout: float, known: dict[str, tuple[bytes, bytes]]) -> list[bytes]:
         """The same as `encode_units`, with `known` to remember units by.
@@ -213,7 +245,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout:
     """Encode the texts of rows whose last column is a hash that tells them apart."""
     pieces, known = _load(model), {}
     for batch in batches:
-        for rows in text_slices(batch, "text"):
+        for rows in text_slices(batch, "text", SLICE):
             texts = rows["text"].to_pylist()
             units = [UNIT.findall(f" {t}") if t else [] for t in texts]
             count = np.array([len(own) for own in units])

@@ -50,6 +50,14 @@ def test_remembered_units_change_nothing(model):
     assert model.encode_occurrences([], keys[:0], 0.1, known) == []
 
 
+def test_merges_are_found_by_hash(model):
+    pairs = np.flatnonzero(model.pairs != pieces.FREE)[::50]
+    left, right = (model.pairs[pairs] >> 32).astype(np.int32), (model.pairs[pairs] & 0xFFFFFFFF).astype(np.int32)
+    assert model._merge(left, right).tolist() == model.merged[pairs].tolist()
+    assert (model._merge(np.full(3, -1, np.int32), np.array([-1, 0, 300], np.int32)) == -1).all()
+    assert (model._merge(np.array([0, 300], np.int32), np.full(2, -1, np.int32)) == -1).all()
+
+
 def test_every_occurrence_is_cut_on_its_own(spark, model):
     rows = [(i, " ".join(["internationalization"] * 300), "x") for i in range(2)]
     first, second = (r.piece_ids for r in encode(spark.createDataFrame(rows, SCHEMA), model_path()).orderBy("doc_id").collect())
