@@ -20,9 +20,12 @@ def tokens(text: str | Column, pattern: str = presets.TOKEN_PATTERN) -> Column:
 
 def bigrams(toks: str | Column) -> Column:
     """Adjacent token pairs joined by one space, never across texts."""
-    a = F.col(toks) if isinstance(toks, str) else toks
-    n = F.greatest(F.size(a) - 1, F.lit(0))
-    return F.zip_with(F.slice(a, 1, n), F.slice(a, 2, n), lambda x, y: F.concat_ws(" ", x, y))
+    def pairs(words: Column) -> Column:
+        n = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda x, y: F.concat_ws(" ", x, y))
+
+    # As the only element of an array the tokens are computed once, though the pairs read them several times.
+    return F.transform(F.array(F.col(toks) if isinstance(toks, str) else toks), pairs)[0]
 
 
 def ngrams(toks: str | Column, n: int = 2) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adscope import presets
 from adscope.functions.columns import batch_key
 from adscope.functions.rules import collect_rules, rules_expression
 from adscope.functions.text import bigrams, tokens
+from adscope.operators.completion import null_safe_join
 from adscope.operators.dedupe import latest_per_key
 from adscope.operators.staging import cut_lineage
 from adscope.sources.tables import LIBRARY_ADS, PARTY_RULES, STOP_TERMS, read_table
@@ -58,10 +59,10 @@ def term_counts_by_day(library_ads: DataFrame, owners: DataFrame, stop_terms: Da
     """How often each party's texts hold each term, with the days from and until which that holds."""
     changes = owners.groupBy("text_key", "kind").agg(F.collect_list(F.struct("party", "day", "sign")).alias("changes"))
     texts = (library_ads.where("ad_creative_body is not null")
-             .select(batch_key("ad_creative_body").alias("text_key"), "ad_creative_body").dropDuplicates(["text_key"]))
-    words = tokens("ad_creative_body")
+             .select(batch_key("ad_creative_body").alias("text_key"), "ad_creative_body").dropDuplicates(["text_key"])
+             .select("text_key", tokens("ad_creative_body").alias("words")))
     terms = texts.join(changes, "text_key").select(
-        "kind", "changes", F.explode(F.when(F.col("kind") == "word", words).otherwise(bigrams(words))).alias("term"))
+        "kind", "changes", F.explode(F.when(F.col("kind") == "word", F.col("words")).otherwise(bigrams("words"))).alias("term"))
     stop = stop_terms.select(F.when(F.col("kind") == "phrase", "pair").otherwise(F.col("kind")).alias("kind"), "term")
     steps = (terms.join(stop, ["kind", "term"], "left_anti").select("kind", "term", F.inline("changes"))
              .groupBy("party", "kind", "term", "day").agg(F.sum("sign").alias("step")).where("step != 0"))
@@ -70,6 +71,23 @@ def term_counts_by_day(library_ads: DataFrame, owners: DataFrame, stop_terms: Da
                         F.sum("step").over(by_day).alias("n")).where("n > 0")
 
 
+def least_counts(counts: DataFrame, every: Column, k: int) -> DataFrame:
+    """Per party and kind, for each pull day the count that a term needs to be among the ``k`` most frequent.
+
+    Terms with equal counts are added up first, so this takes as many rows as
+    there are different counts, not terms.
+    """
+    changes = (counts.select("party", "kind", "n", F.explode(F.array(
+        F.struct(F.col("from").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign")))).alias("step"))
+               .where("step.day is not null").groupBy("party", "kind", "n", "step.day").agg(F.sum("step.sign").alias("terms")))
+    held = (changes.withColumn("every", every).withColumn("pull_day", F.explode(F.filter("every", lambda d: d >= F.col("day"))))
+            .groupBy("party", "kind", "pull_day", "n").agg(F.sum("terms").alias("terms")).where("terms > 0"))
+    above = Window.partitionBy("party", "kind", "pull_day").orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (held.withColumn("above", F.coalesce(F.sum("terms").over(above), F.lit(0))).where(F.col("above") < k)
+            .groupBy("party", "kind", "pull_day").agg(F.min("n").alias("least"))
+            .groupBy("party", "kind").agg(F.collect_list(F.struct("pull_day", "least")).alias("days"), F.min("least").alias("lowest")))
+
+
 def build_top_terms_after_each_pull(library_ads: DataFrame, rules: list[tuple[str, str]], stop_terms: DataFrame,
                                     k: int = presets.TOP_TERMS, excluded=presets.TEXT_EXCLUDED_PARTIES) -> DataFrame:
     """The ``k`` most frequent words and word pairs per party after each pull day; `is_new` marks those not there the day before.
@@ -78,10 +96,14 @@ def build_top_terms_after_each_pull(library_ads: DataFrame, rules: list[tuple[st
     count for a party and falls when it ceases to, so no day is counted from the start.
     """
     versions = cut_lineage(text_versions(library_ads, rules))
-    counts = term_counts_by_day(library_ads, text_owners(versions, excluded), stop_terms)
+    # Both the least counts and the terms themselves are read from here, so the texts are split once.
+    counts = cut_lineage(term_counts_by_day(library_ads, text_owners(versions, excluded), stop_terms))
     every = library_ads.select(F.collect_set(F.to_date("pulled_at"))).scalar()
-    held = counts.withColumn("every", every).withColumn("pull_day", F.explode(F.filter(
-        "every", lambda d: (d >= F.col("from")) & (F.col("until").isNull() | (d < F.col("until"))))))
+    # Most terms are rare: those that can't be among the best are left out before any are sorted.
+    # The least counts are few, one row per party of the rules and kind.
+    held = null_safe_join(counts, F.broadcast(least_counts(counts, every, k)), ["party", "kind"], "inner").where("n >= lowest").withColumn(
+        "pull_day", F.explode(F.transform(F.filter("days", lambda d: (d["pull_day"] >= F.col("from")) & (
+            F.col("until").isNull() | (d["pull_day"] < F.col("until"))) & (F.col("n") >= d["least"])), lambda d: d["pull_day"])))
     best = Window.partitionBy("pull_day", "party", "kind").orderBy(F.col("n").desc(), "term")
     top = (held.select("pull_day", "party", "kind", "term", "n").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
            .withColumn("every", every).withColumn("before", F.array_max(F.filter("every", lambda d: d < F.col("pull_day")))))
