@@ -23,10 +23,13 @@ def build_impressions_by_audience_group(archive: DataFrame) -> DataFrame:
         to_fraction(c["percentage"]), F.lit(0.0)).alias("share")))
     none = F.lit(None).cast("string")
     whole = F.array(F.struct(none.alias("gender"), none.alias("age"), F.lit(1.0).alias("share")))
+    groups = F.transform("cells", lambda c: F.struct(c["gender"], c["age"]))
+    # Few ads have several cells of one group; only theirs are compared with each other.
+    alike = F.size(F.array_distinct(F.transform("cells", lambda c: F.xxhash64(c["gender"], c["age"])))) < F.size("cells")
     cells = (measured(archive).select("page_name", "impressions_lower", "impressions_upper", F.when(F.size("demographic_distribution") > 0, own).otherwise(whole).alias("cells"))
-             .select("page_name", "impressions_lower", "impressions_upper", "cells", F.posexplode("cells").alias("at", "cell")))
+             .select("page_name", "impressions_lower", "impressions_upper", F.when(alike, groups).alias("alike"), F.posexplode("cells").alias("at", "cell")))
     # An ad with several cells of one group counts once: at the first.
-    first = F.array_position(F.transform("cells", lambda c: F.struct(c["gender"], c["age"])), F.struct("cell.gender", "cell.age")) == F.col("at") + 1
+    first = F.col("alike").isNull() | (F.array_position("alike", F.struct("cell.gender", "cell.age")) == F.col("at") + 1)
     return cells.groupBy(F.col("page_name").alias("advertiser_name"), F.col("cell.gender").alias("gender"), F.col("cell.age").alias("age")).agg(
         F.count_if(first).alias("n_ads"), F.sum(F.col("impressions_lower") * F.col("cell.share")).alias("impressions_min"),
         F.sum(F.col("impressions_upper") * F.col("cell.share")).alias("impressions_max"))

@@ -15,13 +15,13 @@ from adscope.sources import versioned
 from adscope.sources.tables import LIBRARY_ADS, read_table
 
 
-def build_reach_summaries(library_ads: DataFrame, size: int = presets.REACH_SUMMARY_SIZE) -> DataFrame:
+def build_reach_summaries(library_ads: DataFrame, size: int = presets.REACH_SUMMARY_SIZE, archive: DataFrame | None = None) -> DataFrame:
     """One quantile sketch per advertiser and day of the potential reach of the unique ads that began then.
 
     A sketch holds a few times ``size`` values at most, however many ads it stands
     for, and sketches can be merged. Unique ads without a potential reach are left out.
     """
-    reach = (measured(ad_archive(library_ads)).groupBy("page_name", "batch_id")
+    reach = (measured(ad_archive(library_ads) if archive is None else archive).groupBy("page_name", "batch_id")
              .agg(strict_median("reach_lower").alias("reach"), F.min("start_day").alias("day")).where("reach is not null"))
     return (reach.groupBy(F.col("page_name").alias("advertiser_name"), "day")
             .agg(F.kll_sketch_agg_double("reach", F.lit(size)).alias("reach")))

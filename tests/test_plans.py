@@ -61,3 +61,17 @@ def test_box_statistics_do_not_shuffle_ad_texts(spark, small_dir, job):
     nodes = query.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
     shuffled = [n for n in nodes if ") Exchange" in n or ") Scan ExistingRDD" in n]
     assert shuffled and not [n for n in shuffled if "ad_creative_body" in n]
+
+
+def test_stored_archive_gives_batches_without_reading_texts(spark, small_dir, scratch):
+    from adscope.operators.library import derived_columns, prepare_archive
+    from adscope.plans import library_marts as lib
+    from adscope.sources.tables import LIBRARY_ADS, read_table
+
+    pulls = read_table(spark, small_dir, LIBRARY_ADS)
+    archive = lib.update_ad_archive(pulls, scratch, derived=derived_columns())
+    batches = lib.build_unique_ad_batches(archive, archive=prepare_archive(archive))
+    assert "ad_creative_body" not in batches._jdf.queryExecution().executedPlan().toString()
+    assert sorted(batches.collect()) == sorted(lib.build_unique_ad_batches(pulls).collect())
+    again = lib.update_ad_archive(pulls, scratch, derived=derived_columns())
+    assert again.columns == archive.columns and again.count() == archive.count()
