@@ -12,9 +12,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,62 @@ UNIT = re.compile(r" *[^ \n]+| +|\n")
 SHORT = 48
 #: Marks a free slot in the table of merges; no pair of pieces has this number.
 FREE = np.iinfo(np.int64).min
-#: Units whose ids without a skipped merge a task remembers.
-REMEMBERED = 300_000
+#: Cuts of units that a worker remembers.
+REMEMBERED = 150_000
+#: Occurrences in one call from which on a cut with one more skipped merge is remembered.
+OFTEN = 3
 
 
-def _skipped(keys: np.ndarray, spans: np.ndarray, dropout: float) -> np.ndarray:
+def _skipped(keys: np.ndarray, start: np.ndarray, end: np.ndarray, dropout: float) -> np.ndarray:
     """Whether the merges that form these spans of characters are skipped (`keys` are mixed once already)."""
-    return mix(keys + spans) < np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+    return mix(keys + (start.astype(np.uint64) << np.uint64(32) | end.astype(np.uint64))) < np.uint64(min(int(dropout * 2**64), 2**64 - 1))
+
+
+class Cuts:
+    """Remembered ways to cut short units, each by the merges that it skips.
+
+    A cut is found by its unit if it skips none, and otherwise by the number of the cut
+    that skips one merge less together with the span of that merge.
+    """
+
+    def __init__(self):
+        self.numbers: dict[str | int, int] = {}
+        self.units: list[str] = []
+        self.skips: list[bytes] = []  #: spans of the skipped merges
+        self.ids: list[bytes] = []
+        self.ends, self.spans = array("q", [0]), array("H")  #: spans of all other candidates on the way
+        self.met = np.zeros(1 << 20, bool)  #: by hash, the units met since some were forgotten
+
+    def add(self, names: list, units: list[str], skips: list[bytes], ids: list[bytes], counts: np.ndarray, spans: np.ndarray) -> None:
+        self.numbers.update(zip(names, range(len(self.ids), len(self.ids) + len(names))))
+        self.units += units
+        self.skips += skips
+        self.ids += ids
+        self.ends.frombytes((self.ends[-1] + np.cumsum(counts)).tobytes())
+        self.spans.frombytes(spans.tobytes())
+
+    def met_before(self, units: list[tuple[int, str]]) -> list[int]:
+        """The numbers of the units that were met in an earlier call (or share their hash with one)."""
+        places = np.array([hash(u) & 0xFFFFF for _, u in units], np.int64)
+        again = self.met[places]
+        self.met[places] = True
+        return [units[i][0] for i in np.flatnonzero(again).tolist()]
+
+    def forget(self, kept: int) -> None:
+        """Keep the first ones: frequent units came early, and a cut comes after the one it's found by."""
+        self.numbers = {name: i for name, i in self.numbers.items() if i < kept}
+        self.met[:] = False
+        del self.units[kept:], self.skips[kept:], self.ids[kept:], self.spans[self.ends[kept] :], self.ends[kept + 1 :]
+
+    def first_skipped(self, at: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places in `at` whose occurrence skips a candidate of its cut, and the span of the first one."""
+        ends, spans = np.frombuffer(self.ends, np.int64), np.frombuffer(self.spans, np.uint16) if self.spans else np.zeros(0, np.uint16)
+        count = ends[at + 1] - ends[at]
+        until = np.cumsum(count)
+        own = spans[np.repeat(ends[at + 1] - until, count) + np.arange(count.sum())]
+        skipped = np.flatnonzero(_skipped(np.repeat(keys, count), own >> 8, own & 0xFF, dropout))
+        which, first = np.unique(np.searchsorted(until, skipped, "right"), return_index=True)
+        return which, own[skipped[first]].astype(np.int64)
 
 
 class PieceModel:
@@ -67,6 +116,7 @@ class PieceModel:
         text = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else n.replace(SPACE, " ").encode() if n in plain else b"" for i, n in enumerate(names)]
         self.text, self.text_size = np.frombuffer(b"".join(text), np.uint8), np.array([len(t) for t in text])
         self.text_start = np.cumsum(self.text_size) - self.text_size
+        self.known: dict[str, Cuts] = {}  # lasts from task to task of a worker
 
     def _fill_slots(self, pairs: np.ndarray, merged: np.ndarray) -> None:
         """Give each pair the slot of its hash or, if that is taken, the next free one."""
@@ -103,52 +153,81 @@ class PieceModel:
             other, slots = other[rest], slots[rest]
         return out
 
-    def encode_occurrences(self, units: list[str], keys: np.ndarray, dropout: float, known: dict[str, tuple[bytes, bytes]]) -> list[bytes]:
-        """The same as `encode_units`, with `known` to remember units by.
+    def encode_occurrences(self, units: list[str], keys: np.ndarray, dropout: float, known: dict[str, Cuts]) -> list[bytes]:
+        """The same as `encode_units`, with `known` to remember by, from call to call, how units are cut.
 
-        It holds the ids of short units without dropout, and the candidate merges on
-        the way there. An occurrence for which none of these is skipped has these ids.
+        An occurrence starts from the cut of its unit without a skipped merge. If it skips one
+        of the candidates on the way there, it goes on to the cut that skips this one, until
+        it skips no other. Where such a cut is neither known nor often needed, the occurrence
+        is merged on its own.
         """
-        names = {u: i for i, u in enumerate(dict.fromkeys(units))}
-        new = [u for u in names if u not in known]
-        tried: list[tuple[np.ndarray, np.ndarray]] = []
-        plain = self.encode_units([u if len(u) <= SHORT else "" for u in new], 0, 0.0, tried)
-        owner, spans = (np.concatenate(x) for x in zip(*tried)) if tried else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-        data, ends = spans[np.argsort(owner, kind="stable")].tobytes(), (8 * np.cumsum(np.bincount(owner, minlength=len(new)))).tolist()
-        known.update(zip(new, zip(plain, map(data.__getitem__, map(slice, [0, *ends], ends)))))
-        # Each unit's candidates once, and for every occurrence the places of its own.
-        found = list(map(known.__getitem__, names))
-        at = np.fromiter(map(names.__getitem__, units), np.int64, len(units))
-        size = np.array([len(s) // 8 for _, s in found], np.int64)
-        first, count = np.cumsum(size) - size, size[at]
-        ends = np.cumsum(count)
-        spans = np.frombuffer(b"".join([s for _, s in found]), np.uint64)[np.repeat(first[at] - ends + count, count) + np.arange(count.sum())]
-        skipped = np.flatnonzero(_skipped(np.repeat(mix(keys), count), spans, dropout))
-        again = np.array([not ids for ids, _ in found], bool)[at]  # long units aren't remembered
-        again[np.searchsorted(ends, skipped, "right")] = True
-        again, out = np.flatnonzero(again), [found[i][0] for i in at.tolist()]
-        for i, ids in zip(again.tolist(), self.encode_units([units[i] for i in again.tolist()], keys[again], dropout)):
+        cuts = known.setdefault("cuts", Cuts())
+        if len(cuts.ids) > REMEMBERED:
+            cuts.forget(REMEMBERED // 3)
+        find, mixed = cuts.numbers.get, mix(keys)
+        at = np.array([find(u, -1) for u in units], np.int64)
+        new = cuts.met_before([(i, units[i]) for i in np.flatnonzero(at < 0).tolist() if len(units[i]) <= SHORT])
+        names = list(dict.fromkeys([units[i] for i in new]))
+        cuts.add(names, names, [b""] * len(names), *self._merge_all(names))
+        at[new] = [find(units[i]) for i in new]
+        own = np.flatnonzero(at >= 0)
+        while len(own):
+            often = np.bincount(at[own]) >= OFTEN
+            which, spans = cuts.first_skipped(at[own], mixed[own], dropout)
+            own = own[which]
+            ways = at[own] << 16 | spans
+            numbers = np.array([find(w, -1) for w in ways.tolist()], np.int64)
+            missing = np.flatnonzero((numbers < 0) & often[at[own]])
+            names = np.unique(ways[missing]).tolist()
+            before = [w >> 16 for w in names]
+            texts, skips = [cuts.units[i] for i in before], [cuts.skips[i] + (w & 0xFFFF).to_bytes(2, "little") for i, w in zip(before, names)]
+            cuts.add(names, texts, skips, *self._merge_all(texts, skips))
+            numbers[missing] = [find(w) for w in ways[missing].tolist()]
+            at[own] = numbers
+            own = own[numbers >= 0]
+        ids = cuts.ids
+        out = [ids[i] if i >= 0 else b"" for i in at.tolist()]
+        alone = np.flatnonzero(at < 0)
+        for i, ids in zip(alone.tolist(), self.encode_units([units[i] for i in alone.tolist()], keys[alone], dropout)):
             out[i] = ids
         return out
 
-    def encode_units(self, units: list[str], key: int | np.ndarray, dropout: float, tried: list | None = None) -> list[bytes]:
-        """The ids of each unit, as bytes of 32-bit integers.
+    def encode_units(self, units: list[str], key: int | np.ndarray, dropout: float) -> list[bytes]:
+        """The ids of each unit, as bytes of 32-bit integers. `key` is one for all units or one for each."""
+        keys = np.broadcast_to(mix(np.atleast_1d(np.asarray(key, np.uint64))), len(units))
+        out = self._merge_short([u if len(u) <= SHORT else "" for u in units], lambda own, start, end: _skipped(keys[own], start, end, dropout))
+        for i, unit in enumerate(units):
+            if len(unit) > SHORT:
+                out[i] = self._spell(*self._agenda(unit, keys[i], dropout)).tobytes()
+        return out
+
+    def _merge_all(self, units: list[str], skips: list[bytes] | None = None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids of short units if just the merges in `skips` are skipped, and the other candidates.
 
-        `key` is one for all units or one for each. The candidate merges of short units
-        are added to `tried`, as numbers of units and spans of characters.
+        These are the number of each unit's candidates and their spans of characters.
         """
-        out, keys = [b""] * len(units), np.broadcast_to(mix(np.atleast_1d(np.asarray(key, np.uint64))), len(units))
+        tried = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        sizes = [len(s) // 2 for s in skips or ()]
+        table = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 16 | np.frombuffer(b"".join(skips or ()), np.uint16)) if skips else np.array([-1])
+
+        def skipped(own: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            span = start << 8 | end
+            place = own << 16 | span
+            found = table[np.minimum(np.searchsorted(table, place), len(table) - 1)] == place
+            tried.append((own[~found], span[~found]))
+            return found
+
+        ids = self._merge_short(units, skipped)
+        own, spans = (np.concatenate(x) for x in zip(*tried))
+        return ids, np.bincount(own, minlength=len(units)), spans[np.argsort(own, kind="stable")].astype(np.uint16)
+
+    def _merge_short(self, units: list[str], skipped: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> list[bytes]:
+        """Merge many units at once; `skipped` gets numbers of units, and the first and last places of candidate merges."""
+        out = [b""] * len(units)
         sizes = np.fromiter(map(len, units), np.int64, len(units))
-        for i in np.flatnonzero(sizes > SHORT).tolist():
-            out[i] = self._spell(*self._agenda(units[i], keys[i], dropout)).tobytes()
-        number = np.flatnonzero((sizes > 0) & (sizes <= SHORT))
-        if not len(number):
-            return out
-        short, sizes = number.tolist(), sizes[number]
-        points = np.frombuffer("".join([units[i] for i in short]).encode("utf-32-le"), np.uint32)
-        unit, first = np.repeat(np.arange(len(short)), sizes), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        points = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
+        unit, first = np.repeat(np.arange(len(units)), sizes), np.cumsum(sizes) - sizes
         place = np.arange(len(points)) - first[unit]
-        keys = keys[number]
         ids, end = self.chars[points], place + 1
 
         def candidates(i: np.ndarray) -> np.ndarray:
@@ -156,10 +235,7 @@ class PieceModel:
             j = np.minimum(i + 1, len(ids) - 1)
             piece = np.where((unit[i] == unit[j]) & (i != j), self._merge(ids[i], ids[j]), -1)
             some = np.flatnonzero(piece >= 0)
-            own, span = unit[i[some]], (place[i[some]] << 32 | end[j[some]]).astype(np.uint64)
-            if tried is not None:
-                tried.append((number[own], span))
-            piece[some[_skipped(keys[own], span, dropout)]] = -1
+            piece[some[skipped(unit[i[some]], place[i[some]], end[j[some]])]] = -1
             return piece
 
         def finish(which: np.ndarray) -> None:
@@ -170,10 +246,10 @@ class PieceModel:
             names, data = unit[own[cuts]].tolist(), ids[own].tobytes()
             cuts = np.append(cuts, len(own))
             for name, start, stop in zip(names, (4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist()):
-                out[short[name]] = data[start:stop]
+                out[name] = data[start:stop]
             for k in np.unique(np.searchsorted(cuts, np.flatnonzero(ids[own] < 0), "right") - 1).tolist():
                 part = own[cuts[k] : cuts[k + 1]]
-                out[short[names[k]]] = self._spell(ids[part], points[first[names[k]] + place[part]]).tobytes()
+                out[names[k]] = self._spell(ids[part], points[first[names[k]] + place[part]]).tobytes()
 
         piece = candidates(np.arange(len(ids)))
         while len(ids):
@@ -181,7 +257,7 @@ class PieceModel:
             order = self.rank[piece].astype(np.int64) << 32 | np.arange(len(ids))
             best = np.minimum.reduceat(order, starts)
             at = (best & 0xFFFFFFFF)[piece[best & 0xFFFFFFFF] >= 0]
-            busy = np.zeros(len(short), bool)
+            busy = np.zeros(len(units), bool)
             busy[unit[at]] = True
             finish(~busy[unit])
             ids[at], end[at] = piece[at], end[at + 1]
@@ -207,7 +283,7 @@ class PieceModel:
             j = np.array([after[x] for x in i.tolist()], np.int64)
             stop = np.array([after[x] for x in j.tolist()], np.int64)
             piece = self._merge(np.array([ids[x] for x in i.tolist()], np.int32), np.array([ids[x] for x in j.tolist()], np.int32))
-            skipped = _skipped(np.full(len(i), key), (i << 32 | stop).astype(np.uint64), dropout)
+            skipped = _skipped(np.full(len(i), key), i, stop, dropout)
             for k in np.flatnonzero((piece >= 0) & ~skipped).tolist():
                 heapq.heappush(queue, (int(self.rank[piece[k]]), int(i[k]), int(j[k]), int(stop[k]), int(piece[k])))
 
@@ -241,7 +317,7 @@ def _load(model: bytes) -> PieceModel:
 
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout: float) -> Iterator[pa.RecordBatch]:
     """Encode the texts of rows whose last column is a hash that tells them apart."""
-    pieces, known = _load(model), {}
+    pieces = _load(model)
     for batch in batches:
         for rows in text_slices(batch, "text"):
             texts = rows["text"].to_pylist()
@@ -250,9 +326,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout:
             cuts = np.concatenate([[0], np.cumsum(count)])
             row = mix(rows[-1].to_numpy().view(np.uint64) ^ mix(np.array([seed], np.int64).view(np.uint64)))
             keys = np.repeat(row, count) + (np.arange(cuts[-1]) - np.repeat(cuts[:-1], count)).astype(np.uint64)
-            if len(known) > REMEMBERED:
-                known = dict(islice(known.items(), REMEMBERED // 3))  # frequent ones came first
-            cut = pieces.encode_occurrences([u for own in units for u in own], keys, dropout, known)
+            cut = pieces.encode_occurrences([u for own in units for u in own], keys, dropout, pieces.known)
             ids = [b"".join(cut[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
             flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])

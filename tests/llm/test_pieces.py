@@ -50,6 +50,18 @@ def test_remembered_units_change_nothing(model):
     assert model.encode_occurrences([], keys[:0], 0.1, known) == []
 
 
+def test_frequent_cuts_are_remembered_and_their_number_stays_bounded(model, monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 100)
+    known, sizes = {}, []
+    for call in range(12):
+        words = [" internationalization", "  über"] * 40 + [f"{stem}{call // 2}" for stem in ("ththe", "tionand", "é▁x") for _ in range(9)]
+        keys = np.arange(call * 1000, call * 1000 + len(words), dtype=np.uint64)
+        assert model.encode_occurrences(words, keys, 0.2, known) == model.encode_units(words, keys, 0.2)
+        sizes.append(len(known["cuts"].ids))
+    assert sizes[0] == 0 < sizes[1] and any(b < a for a, b in zip(sizes, sizes[1:]))
+    assert any(known["cuts"].skips)
+
+
 def test_merges_are_found_by_hash(model):
     pairs = np.flatnonzero(model.pairs != pieces.FREE)[::50]
     left, right = (model.pairs[pairs] >> 32).astype(np.int32), (model.pairs[pairs] & 0xFFFFFFFF).astype(np.int32)
