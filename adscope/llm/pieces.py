@@ -33,7 +33,7 @@ UNIT = re.compile(r" *[^ \n]+| +|\n")
 SHORT = 48
 #: Marks a free slot in the table of merges; no pair of pieces has this number.
 FREE = np.iinfo(np.int64).min
-#: Cuts of units that a worker remembers.
+#: Cuts of units that a task remembers.
 REMEMBERED = 150_000
 #: Occurrences in one call from which on a cut with one more skipped merge is remembered.
 OFTEN = 3
@@ -116,7 +116,6 @@ class PieceModel:
         text = [bytes([int(n[3:5], 16)]) if reader.is_byte(i) else n.replace(SPACE, " ").encode() if n in plain else b"" for i, n in enumerate(names)]
         self.text, self.text_size = np.frombuffer(b"".join(text), np.uint8), np.array([len(t) for t in text])
         self.text_start = np.cumsum(self.text_size) - self.text_size
-        self.known: dict[str, Cuts] = {}  # lasts from task to task of a worker
 
     def _fill_slots(self, pairs: np.ndarray, merged: np.ndarray) -> None:
         """Give each pair the slot of its hash or, if that is taken, the next free one."""
@@ -317,7 +316,7 @@ def _load(model: bytes) -> PieceModel:
 
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout: float) -> Iterator[pa.RecordBatch]:
     """Encode the texts of rows whose last column is a hash that tells them apart."""
-    pieces = _load(model)
+    pieces, known = _load(model), {}
     for batch in batches:
         for rows in text_slices(batch, "text"):
             texts = rows["text"].to_pylist()
@@ -326,7 +325,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: bytes, seed: int, dropout:
             cuts = np.concatenate([[0], np.cumsum(count)])
             row = mix(rows[-1].to_numpy().view(np.uint64) ^ mix(np.array([seed], np.int64).view(np.uint64)))
             keys = np.repeat(row, count) + (np.arange(cuts[-1]) - np.repeat(cuts[:-1], count)).astype(np.uint64)
-            cut = pieces.encode_occurrences([u for own in units for u in own], keys, dropout, pieces.known)
+            cut = pieces.encode_occurrences([u for own in units for u in own], keys, dropout, known)
             ids = [b"".join(cut[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
             flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])

@@ -1,3 +1,5 @@
+import pyarrow as pa
+
 import corpus_pipeline
 from adscope.llm.decontamination import contamination
 from adscope.llm.jaccard_join import jaccard_components
@@ -29,3 +31,21 @@ def test_one_row_of_each_group_stays(spark):
 def test_columns_with_any_name_stay(spark):
     docs = spark.createDataFrame([(1, "one two", 5, 6), (2, "one two", 7, 8), (3, "three", 9, 9)], "doc_id long, text string, _key int, _first int")
     assert sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect())) == [(1, "one two", 5, 6), (3, "three", 9, 9)]
+
+
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    before = spark.conf.get(corpus_pipeline.BATCH_BYTES, None)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    try:
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+        corpus_pipeline.encode_pieces(spark, docs, "")
+        found = [r.size for r in docs.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) > 15_000_000 and max(found) < 5_000_000
+        spark.conf.set(corpus_pipeline.BATCH_BYTES, "1m")
+        corpus_pipeline.encode_pieces(spark, docs, "")
+        assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == "1m"
+    finally:
+        spark.conf.unset(corpus_pipeline.BATCH_BYTES)
+        if before is not None:
+            spark.conf.set(corpus_pipeline.BATCH_BYTES, before)

@@ -1,4 +1,7 @@
+import gc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -62,6 +65,15 @@ def test_frequent_cuts_are_remembered_and_their_number_stays_bounded(model, monk
     assert any(known["cuts"].skips)
 
 
+def test_a_worker_keeps_no_cuts_after_a_task():
+    with open(model_path(), "rb") as f:
+        data = f.read()
+    batch = pa.RecordBatch.from_pydict({"text": ["some words", "some words"], "key": pa.array([1, 2], pa.int64())})
+    assert sum(len(b) for b in pieces._encode(iter([batch, batch]), data, 1, 0.1)) == 4
+    gc.collect()
+    assert not any(isinstance(x, pieces.Cuts) for x in gc.get_objects())
+
+
 def test_merges_are_found_by_hash(model):
     pairs = np.flatnonzero(model.pairs != pieces.FREE)[::50]
     left, right = (model.pairs[pairs] >> 32).astype(np.int32), (model.pairs[pairs] & 0xFFFFFFFF).astype(np.int32)
